@@ -9,6 +9,8 @@ that the corpus already has.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,7 +75,8 @@ def linked_pairs(nodes: DataFrame, w: int = 5) -> DataFrame:
         cands.append(F.struct(F.lead("node", k).over(win).alias("node2"),
                               F.lead("term_id", k).over(win).alias("term2"),
                               (F.lead("pos", k).over(win) - F.col("pos")).alias("d")))
-    near = (occ.select("doc_id", "node", "term_id", F.explode(F.array(*cands)).alias("c"))
+    near = (occ.select("doc_id", "node", "term_id", F.array(*cands).alias("cs"))
+            .select("doc_id", "node", "term_id", F.explode("cs").alias("c"))
             .filter(F.col("c.node2").isNotNull() & (F.col("c.d") <= w)
                     & (F.col("c.node2") != F.col("node"))))
     lo = F.col("node") < F.col("c.node2")
@@ -154,21 +157,26 @@ def sparsify_edges(edges: DataFrame, budget: int = 1500, k: int = 10) -> DataFra
 
     Rows are ranked by weight rounded to nine decimals (descending), then
     ``dst``; the row that crosses ``k`` keeps the remainder of its ``mult``.
-    Documents within budget pass unchanged.
+    Documents within budget pass unchanged.  A ``_total`` column, when
+    present, gives each document's entry count in place of Σ mult over its
+    rows (used when only the candidate rows of a large graph are built).
     """
-    total = F.sum("mult").over(Window.partitionBy("doc_id"))
-    marked = edges.withColumn("_total", total)
-    keep = marked.filter(F.col("_total") <= budget).select(*EDGE_COLUMNS)
-    over = marked.filter(F.col("_total") > budget)
+    if "_total" not in edges.columns:
+        edges = edges.withColumn("_total", F.sum("mult").over(Window.partitionBy("doc_id")))
+    keep = edges.filter(F.col("_total") <= budget).select(*EDGE_COLUMNS)
+    over = edges.filter(F.col("_total") > budget)
+    return keep.unionByName(_prune(over, k))
+
+
+def _prune(over: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("doc_id", "src").orderBy(
         F.round("weight", 9).desc(), F.col("dst").asc(), F.col("kind").asc())
     before = F.coalesce(F.sum("mult").over(order.rowsBetween(Window.unboundedPreceding, -1)),
                         F.lit(0))
-    pruned = (over.withColumn("_before", before)
-              .filter(F.col("_before") < k)
-              .withColumn("mult", F.least(F.col("mult"), F.lit(k) - F.col("_before")).cast("int"))
-              .select(*EDGE_COLUMNS))
-    return keep.unionByName(pruned)
+    return (over.withColumn("_before", before)
+            .filter(F.col("_before") < k)
+            .withColumn("mult", F.least(F.col("mult"), F.lit(k) - F.col("_before")).cast("int"))
+            .select(*EDGE_COLUMNS))
 
 
 def virtual_node_edges(counts: DataFrame) -> DataFrame:
@@ -232,3 +240,62 @@ def graph_preview(edges: DataFrame, nodes: DataFrame, vocab: DataFrame,
     tb = terms.select("doc_id", F.col("node").alias("node_b"), F.col("term").alias("term_b"))
     return (und.join(ta, ["doc_id", "node_a"], "left").join(tb, ["doc_id", "node_b"], "left")
             .select("doc_id", "node_a", "node_b", "term_a", "term_b", "weight"))
+
+
+def _fallback_candidates(counts: DataFrame, k: int) -> DataFrame:
+    """Softmaxed fallback rows of cliques too large to build whole.
+
+    In an ``n``-node clique loops weigh ``e / Z`` and other pairs ``1 / Z`` after
+    the first softmax, ``Z = n·e + n(n−1)``.  Pruning keeps at most ``k``
+    entries per source, ranked by weight then ``dst``, so only each loop and
+    the ``k`` lowest other destinations can survive; only those are made.
+    """
+    z = F.col("n") * F.lit(math.e) + F.col("n") * (F.col("n") - 1)
+    src = counts.select("doc_id", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("src"))
+    low = F.filter(F.sequence(F.lit(0), F.least(F.col("n") - 1, F.lit(k))),
+                   lambda d: d != F.col("src"))
+    cands = F.array_union(F.array(F.col("src")), F.slice(low, 1, k))
+    return (src.select("doc_id", "n", "src", F.explode(cands).alias("dst"))
+            .select("doc_id", F.col("src").cast("int"), F.col("dst").cast("int"),
+                    F.lit("fallback").alias("kind"), F.lit(1).alias("mult"),
+                    F.when(F.col("src") == F.col("dst"), F.lit(math.e) / z)
+                    .otherwise(F.lit(1.0) / z).alias("weight"),
+                    (F.col("n") * F.col("n")).cast("long").alias("_total")))
+
+
+def build_graphs(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, w: int = 5,
+                 min_pmi: float = 0.1, budget: int = 1500, k: int = 10):
+    """``(nodes, edges)`` of every document.
+
+    PMI and fallback edges are softmaxed; graphs over ``budget`` entries are
+    pruned and softmaxed again; graphs with more than one node get the
+    virtual node and a last softmax.  A document without nodes gets one
+    placeholder node and no edges.
+    """
+    nodes = graph_nodes(tokens, vocab)
+    feats = node_features(nodes, vocab)
+    counts = node_counts(nodes)
+    linked = pmi_edges(nodes, pmi, w, min_pmi)
+    lonely = counts.join(linked.select("doc_id").distinct(), "doc_id", "left_anti")
+    side = int(math.isqrt(budget))
+    small = (_square(lonely.filter(F.col("n") <= side))
+             .select("doc_id", F.col("src").cast("int"), F.col("dst").cast("int"),
+                     F.lit("fallback").alias("kind"), F.lit(1).alias("mult"),
+                     F.when(F.col("src") == F.col("dst"), 1.0).otherwise(0.0).alias("weight")))
+    first = softmax_edges(linked.unionByName(small))
+    first = first.withColumn("_total", F.sum("mult").over(Window.partitionBy("doc_id")))
+    big = _fallback_candidates(lonely.filter(F.col("n") > side), k)
+    once = first.unionByName(big)
+    within = once.filter(F.col("_total") <= budget).select(*EDGE_COLUMNS)
+    pruned = softmax_edges(_prune(once.filter(F.col("_total") > budget), k))
+    second = within.unionByName(pruned)
+    multi = counts.filter(F.col("n") > 1).select("doc_id")
+    single = second.join(multi, "doc_id", "left_anti")
+    boosted = softmax_edges(second.join(multi, "doc_id", "left_semi")
+                            .unionByName(virtual_node_edges(counts)))
+    edges = single.unionByName(boosted)
+    empty = (tokens.select("doc_id").join(counts, "doc_id", "left_anti")
+             .select("doc_id", F.lit(0).alias("node"), F.lit(None).cast("int").alias("term_id"),
+                     F.lit(0.0).alias("x")))
+    all_nodes = feats.unionByName(virtual_nodes(counts)).unionByName(empty)
+    return all_nodes, edges

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph import tables
+from lexigraph.session import checkpoint_root
 from lexigraph.operators import vocab as vb
 from lexigraph.sources import corpora
 
@@ -56,9 +57,18 @@ class Inputs:
         docs, _ = lb.index_labels(self.reviews)
         return docs
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+        Tokens and fitted tables feed several branches of one plan; without
+        this each branch would tokenize and fit again.
+        """
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def tokens(self) -> DataFrame:
-        return vb.tokenize(self.news, self.stops)
+        return self.keep(vb.tokenize(self.news, self.stops))
 
     @cached_property
     def train_tokens(self) -> DataFrame:
@@ -66,12 +76,12 @@ class Inputs:
 
     @cached_property
     def vocab(self) -> DataFrame:
-        return vb.build_vocab(vb.term_counts(self.train_tokens), MIN_FREQ, MAX_SIZE)
+        return self.keep(vb.build_vocab(vb.term_counts(self.train_tokens), MIN_FREQ, MAX_SIZE))
 
     @cached_property
     def cooc(self) -> DataFrame:
-        return vb.cooccurrence(self.train_tokens, self.vocab, WINDOW)
+        return self.keep(vb.cooccurrence(self.train_tokens, self.vocab, WINDOW))
 
     @cached_property
     def pmi(self) -> DataFrame:
-        return vb.pmi(self.cooc, self.vocab)
+        return self.keep(vb.pmi(self.cooc, self.vocab))

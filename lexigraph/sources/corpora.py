@@ -17,9 +17,25 @@ from lexigraph.functions import text as tx
 MAX_INLINE_TERMS = 50_000
 
 
+def by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` into the session's shuffle partitions.
+
+    An explicit partition count keeps adaptive execution from merging the
+    partitions of a small but CPU-heavy text table into one task; the same
+    partitioning then serves the de-duplication and every per-document step.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key)
+
+
+def dedup(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` (copies of a key are identical)."""
+    return by_key(df, key).dropDuplicates([key])
+
+
 def news_corpus(posts: DataFrame) -> DataFrame:
     """Forum posts as a corpus: one row per post_id, null text as ''."""
-    return (posts.dropDuplicates(["post_id"])
+    return (dedup(posts, "post_id")
             .select(F.col("post_id").alias("doc_id"),
                     tx.text_or_empty(F.col("raw_text")).alias("text"),
                     F.col("group_name").alias("label"),
@@ -36,7 +52,7 @@ def review_corpus(rows: DataFrame) -> DataFrame:
     Rows whose text is null or blank, or whose label is null, are dropped;
     labels are trimmed and lower-cased.
     """
-    return (rows.dropDuplicates(["row_id"])
+    return (dedup(rows, "row_id")
             .filter(~tx.is_blank(F.col("text")) & F.col("label").isNotNull())
             .select(F.col("row_id").alias("doc_id"), "text",
                     normalized_label(F.col("label")).alias("label"),
