@@ -87,13 +87,16 @@ def classification_report(scored: DataFrame) -> DataFrame:
         F.sum(F.col("f1") * F.col("n_true")).alias("wf"))
     acc = F.col("tp") / F.col("n")
     null = F.lit(None).cast("double")
+    def row(name, p, r, f):
+        return F.struct(F.lit(name).alias("name"), p.alias("precision"),
+                        r.alias("recall"), f.alias("f1"))
+
+    n = F.col("n")
     rows = F.explode(F.array(
-        F.struct(F.lit("accuracy").alias("name"), null.alias("precision"),
-                 null.alias("recall"), acc.alias("f1")),
-        F.struct(F.lit("micro avg"), acc, acc, acc),
-        F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf")),
-        F.struct(F.lit("weighted avg"), F.col("wp") / F.col("n"), F.col("wr") / F.col("n"),
-                 F.col("wf") / F.col("n"))))
+        row("accuracy", null, null, acc),
+        row("micro avg", acc, acc, acc),
+        row("macro avg", F.col("mp"), F.col("mr"), F.col("mf")),
+        row("weighted avg", F.col("wp") / n, F.col("wr") / n, F.col("wf") / n)))
     summary = agg.select("run_id", F.col("n").alias("support"), rows.alias("s")).select(
         "run_id", "s.name", "s.precision", "s.recall", "s.f1", "support")
     return per_class.unionByName(summary)

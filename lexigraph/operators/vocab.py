@@ -105,9 +105,12 @@ def _window_pairs(ids, w: int):
         length = F.greatest(n - k, F.lit(0))
         left = F.slice(ids, 1, length)
         right = F.slice(ids, k + 1, length)
-        parts.append(F.zip_with(left, right, lambda x, y: F.struct(
-            F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))))
-    return F.flatten(F.array(*parts))
+        # least/greatest skip nulls, so a pair with an unknown term is nulled
+        # explicitly and removed below.
+        parts.append(F.zip_with(left, right, lambda x, y: F.when(
+            x.isNotNull() & y.isNotNull(),
+            F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")))))
+    return F.filter(F.flatten(F.array(*parts)), lambda p: p.isNotNull())
 
 
 def _mirror(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -144,7 +147,6 @@ def doc_cooccurrence(tokens: DataFrame, vocab: DataFrame, w: int = 5) -> DataFra
     """
     ids = id_arrays(tokens, vocab, keep_unknown=True)
     pairs = (ids.select("doc_id", F.explode(_window_pairs(F.col("ids"), w)).alias("p"))
-             .filter(F.col("p.a").isNotNull() & F.col("p.b").isNotNull())
              .groupBy("doc_id", F.col("p.a").alias("a"), F.col("p.b").alias("b"))
              .agg(F.count(F.lit(1)).alias("c")))
     return _mirror(pairs, ["doc_id"])

@@ -14,6 +14,7 @@ from lexigraph.operators import labels as lb
 from lexigraph.operators import vocab as vb
 from lexigraph.operators.ranking import ordered_rank, seeded_key
 from lexigraph.plans.inputs import BUDGET, MAX_SIZE, MIN_FREQ, MIN_PMI, TOP_K, WINDOW, Inputs
+from lexigraph.plans.sql_common import COOC_CTE, NODES_CTE
 
 
 class GraphInputs(Inputs):
@@ -160,7 +161,9 @@ def top_pmi_pairs_per_group(spark: SparkSession, root: str, top: int = 20) -> Da
              .filter(F.col("term_a") < F.col("term_b"))
              .join(inp.news.select("doc_id", "label"), "doc_id"))
     totals = named.groupBy("label", "term_a", "term_b").agg(F.sum("weight").alias("total"))
-    win = Window.partitionBy("label").orderBy(F.col("total").desc(), "term_a", "term_b")
+    # Sums of doubles differ in their last bits with summation order, so
+    # ranks compare totals rounded to nine decimals before the term names.
+    win = Window.partitionBy("label").orderBy(F.round("total", 9).desc(), "term_a", "term_b")
     return (totals.withColumn("rank", F.row_number().over(win).cast("int"))
             .filter(F.col("rank") <= top)
             .select("label", "rank", "term_a", "term_b", "total"))
@@ -207,3 +210,77 @@ def build_document_graphs(spark: SparkSession, root: str) -> DataFrame:
     nodes.write.mode("overwrite").parquet(f"{folder}/nodes")
     edges.write.mode("overwrite").parquet(f"{folder}/edges")
     return spark.read.parquet(f"{folder}/edges")
+
+
+GRAPH_NODES_SQL = f"""WITH {NODES_CTE}
+SELECT doc_id, node, term_id, positions::INTEGER[] AS positions, count FROM nodes"""
+
+NODE_FEATURES_SQL = f"""WITH {NODES_CTE}
+SELECT n.doc_id, n.node, n.term_id,
+       (n.count / len(t.tokens)) * ln(v.V / (r.freq + 1)) AS x
+FROM nodes n JOIN tok t USING (doc_id) JOIN real r USING (term_id), vsize v"""
+
+PMI_EDGES_SQL = f"""WITH {NODES_CTE}
+SELECT * FROM pmi_edges"""
+
+FALLBACK_EDGES_SQL = f"""WITH {NODES_CTE}
+SELECT * FROM fallback"""
+
+SOFTMAX_EDGES_SQL = f"""WITH {NODES_CTE}
+SELECT * FROM soft"""
+
+SPARSIFY_EDGES_SQL = f"""WITH {NODES_CTE},
+tot AS (SELECT *, sum(mult) OVER (PARTITION BY doc_id) AS total FROM soft),
+ranked AS (
+  SELECT *, coalesce(sum(mult) OVER (PARTITION BY doc_id, src
+                       ORDER BY round(weight, 9) DESC, dst, kind
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM tot WHERE total > 1500)
+SELECT doc_id, src, dst, kind, mult, weight FROM tot WHERE total <= 1500
+UNION ALL
+SELECT doc_id, src, dst, kind, least(mult, 10 - before)::INTEGER, weight FROM ranked
+WHERE before < 10"""
+
+ADD_VIRTUAL_NODE_SQL = f"""WITH {NODES_CTE}
+SELECT doc_id, i::INTEGER AS src, i::INTEGER AS dst, 'virtual' AS kind,
+       CASE WHEN i = n THEN n ELSE 1 END::INTEGER AS mult, 0.5 AS weight
+FROM (SELECT doc_id, n, unnest(range(n + 1)) AS i FROM ncount WHERE n > 1)"""
+
+GRAPH_STATISTICS_SQL = f"""WITH {NODES_CTE},
+pe AS (SELECT doc_id, count(*) AS r, sum(mult) AS m FROM pmi_edges GROUP BY doc_id),
+fe AS (SELECT doc_id, sum(mult) AS m FROM fallback GROUP BY doc_id)
+SELECT t.doc_id, len(t.tokens)::INTEGER AS n_tokens, coalesce(c.n, 0)::INTEGER AS n_nodes,
+       (coalesce(pe.r, 0) // 2)::BIGINT AS linked_pairs,
+       (coalesce(pe.m, 0) + coalesce(fe.m, 0))::BIGINT AS entries,
+       coalesce(pe.m, 0) + coalesce(fe.m, 0) > 1500 AS over_budget,
+       fe.m IS NOT NULL AS fallback, coalesce(c.n, 0) > 1 AS virtual, coalesce(c.n, 0) = 0 AS empty
+FROM tok t LEFT JOIN ncount c USING (doc_id) LEFT JOIN pe USING (doc_id)
+     LEFT JOIN fe USING (doc_id)"""
+
+TOP_PMI_PAIRS_PER_GROUP_SQL = f"""WITH {NODES_CTE},
+named AS (
+  SELECT e.doc_id, ra.term AS term_a, rb.term AS term_b, e.weight
+  FROM pmi_edges e
+  JOIN nodes na ON na.doc_id = e.doc_id AND na.node = e.src
+  JOIN nodes nb ON nb.doc_id = e.doc_id AND nb.node = e.dst
+  JOIN real ra ON ra.term_id = na.term_id JOIN real rb ON rb.term_id = nb.term_id
+  WHERE ra.term < rb.term),
+tot AS (SELECT t.label, term_a, term_b, sum(weight) AS total
+        FROM named JOIN tok t USING (doc_id) GROUP BY ALL)
+SELECT label, rank::INTEGER AS rank, term_a, term_b, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY round(total, 9) DESC, term_a, term_b) AS rank
+  FROM tot) WHERE rank <= 20"""
+
+GRAPH_PREVIEW_SQL = f"""WITH {NODES_CTE},
+kept AS (SELECT doc_id, least(src, dst) AS node_a, greatest(src, dst) AS node_b, weight
+         FROM soft WHERE src < 20 AND dst < 20),
+und AS (SELECT doc_id, node_a, node_b, max(weight) AS weight FROM kept GROUP BY ALL),
+terms AS (SELECT n.doc_id, n.node, r.term FROM nodes n JOIN real r USING (term_id))
+SELECT u.doc_id, u.node_a, u.node_b, ta.term AS term_a, tb.term AS term_b, u.weight
+FROM und u LEFT JOIN terms ta ON ta.doc_id = u.doc_id AND ta.node = u.node_a
+LEFT JOIN terms tb ON tb.doc_id = u.doc_id AND tb.node = u.node_b"""
+
+FIT_CORPUS_STATISTICS_SQL = f"""WITH {COOC_CTE}
+SELECT ra.term AS term_a, rb.term AS term_b, c.n, p.pmi
+FROM cooc c JOIN pmi p USING (term_a, term_b)
+JOIN real ra ON ra.term_id = c.term_a JOIN real rb ON rb.term_id = c.term_b"""

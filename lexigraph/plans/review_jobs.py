@@ -9,6 +9,7 @@ from lexigraph import session
 from lexigraph.functions import text as tx
 from lexigraph.operators import labels as lb
 from lexigraph.plans.inputs import Inputs
+from lexigraph.plans.sql_common import REVIEWS_CTE, SQL_WS, sql_lower
 from lexigraph.sources import csv_io, ingest
 from lexigraph.sources.corpora import normalized_label
 
@@ -83,3 +84,48 @@ def ingest_polarity_files(spark: SparkSession, root: str) -> DataFrame:
     """Labelled corpus from raw Latin-1 class-file lines."""
     docs = ingest.ingest_polarity(Inputs(spark, root).table("polarity_lines"))
     return ingest.write_table(docs, f"{session.run_folder(spark, 'polarity')}/corpus")
+
+
+INDEX_LABELS_SQL = f"""WITH {REVIEWS_CTE}
+SELECT doc_id, label, label_id FROM reviews JOIN classes USING (label)"""
+
+BINARIZE_LABELS_SQL = f"""WITH {REVIEWS_CTE},
+facts AS (SELECT count(DISTINCT label) AS k, arg_min(label, doc_id) AS first FROM reviews)
+SELECT doc_id, label,
+       CASE WHEN k = 2 THEN CASE WHEN label = first THEN 0 ELSE 1 END END::INTEGER AS label_bin
+FROM reviews, facts"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {REVIEWS_CTE},
+c AS (SELECT label_id, count(*) AS n FROM reviews JOIN classes USING (label) GROUP BY label_id)
+SELECT label_id, n::BIGINT AS n, sum(n) OVER () / (count(*) OVER () * n) AS weight FROM c"""
+
+POSITIONAL_SPLIT_SQL = f"""WITH {REVIEWS_CTE}
+SELECT doc_id, CASE WHEN row_number() OVER (ORDER BY doc_id) <= 5485 THEN 'train'
+                    ELSE 'test' END AS split
+FROM reviews"""
+
+DUPLICATE_TEXTS_SQL = f"""WITH r AS (
+  SELECT DISTINCT row_id, trim(regexp_replace({sql_lower('text')}, '{SQL_WS}', ' ', 'g'), ' ') AS norm,
+         lower(regexp_replace(label, '^{SQL_WS}|{SQL_WS}$', '', 'g')) AS label
+  FROM review_rows WHERE text IS NOT NULL)
+SELECT norm, count(*)::BIGINT AS n_ids, min(row_id) AS first_id,
+       count(DISTINCT label)::BIGINT AS n_labels
+FROM r WHERE norm <> '' GROUP BY norm HAVING count(*) >= 2"""
+
+SPLIT_PACKED_LABEL_SQL = """SELECT DISTINCT row_id,
+       CASE WHEN strpos(text, chr(9)) > 0 THEN substr(text, 1, strpos(text, chr(9)) - 1)
+            ELSE text END AS part1,
+       CASE WHEN strpos(text, chr(9)) > 0 THEN substr(text, strpos(text, chr(9)) + 1) END AS part2
+FROM review_rows"""
+
+INGEST_REVIEW_CSV_SQL = f"""WITH r AS (
+  SELECT DISTINCT row_id, site, source_file,
+         regexp_replace(text, '^{SQL_WS}|{SQL_WS}$', '', 'g') AS text,
+         lower(regexp_replace(label, '^{SQL_WS}|{SQL_WS}$', '', 'g')) AS label
+  FROM review_rows)
+SELECT row_id AS doc_id, text, label,
+       CASE WHEN label = 'positive' THEN 1 ELSE 0 END::INTEGER AS label_id, site, source_file
+FROM r WHERE text <> '' AND label IN ('negative', 'positive')"""
+
+EXPORT_CORPUS_CSV_SQL = f"""WITH c AS ({INGEST_REVIEW_CSV_SQL})
+SELECT text, label FROM c"""
