@@ -149,3 +149,58 @@ REVIEWS_CTE = f"""reviews AS (
     AND label IS NOT NULL),
 classes AS (SELECT label, (row_number() OVER (ORDER BY label) - 1)::INTEGER AS label_id
             FROM (SELECT DISTINCT label FROM reviews))"""
+
+# Final edge set of the layer probes: pruned edges plus virtual-node loops,
+# and node states from the probe embedding of width 4.
+LAYER_CTE = NODES_CTE + """,
+tot AS (SELECT *, sum(mult) OVER (PARTITION BY doc_id) AS total FROM soft),
+ranked AS (
+  SELECT *, coalesce(sum(mult) OVER (PARTITION BY doc_id, src
+                       ORDER BY round(weight, 9) DESC, dst, kind
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM tot WHERE total > 1500),
+sparse AS (
+  SELECT doc_id, src, dst, mult FROM tot WHERE total <= 1500
+  UNION ALL
+  SELECT doc_id, src, dst, least(mult, 10 - before) FROM ranked WHERE before < 10),
+edges AS (
+  SELECT * FROM sparse
+  UNION ALL
+  SELECT doc_id, i, i, CASE WHEN i = n THEN n ELSE 1 END
+  FROM (SELECT doc_id, n, unnest(range(n + 1)) AS i FROM ncount WHERE n > 1)),
+feat AS (
+  SELECT n.doc_id, n.node, n.term_id, (n.count / len(t.tokens)) * ln(v.V / (r.freq + 1)) AS x
+  FROM nodes n JOIN tok t USING (doc_id) JOIN real r USING (term_id), vsize v
+  UNION ALL SELECT doc_id, n::INTEGER, NULL, 0.0 FROM ncount WHERE n > 1),
+h0 AS (
+  SELECT doc_id, node, k,
+         CASE WHEN term_id IS NULL THEN k / 10
+              ELSE x * ((((3 * term_id + 7 * k) % 11) - 5) / 10) + k / 10 END AS v
+  FROM feat, (SELECT unnest(range(4)) AS k)),
+nl AS (SELECT doc_id, src, dst, mult FROM edges WHERE src <> dst),
+deg AS (
+  SELECT f.doc_id, f.node, 1 + coalesce(sum(nl.mult), 0) AS d
+  FROM feat f LEFT JOIN nl ON nl.doc_id = f.doc_id AND nl.dst = f.node
+  GROUP BY f.doc_id, f.node)"""
+
+
+def gcn_step(src: str, dst: str) -> str:
+    """A CTE ``dst`` holding one identity-weight convolution of long states ``src``."""
+    return f"""{dst} AS (
+  SELECT doc_id, node, k, sum(c) AS v FROM (
+    SELECT h.doc_id, h.node, h.k, h.v / d.d AS c FROM {src} h JOIN deg d USING (doc_id, node)
+    UNION ALL
+    SELECT e.doc_id, e.dst, h.k, e.mult * h.v / sqrt(ds.d * dd.d)
+    FROM nl e JOIN {src} h ON h.doc_id = e.doc_id AND h.node = e.src
+    JOIN deg ds ON ds.doc_id = e.doc_id AND ds.node = e.src
+    JOIN deg dd ON dd.doc_id = e.doc_id AND dd.node = e.dst)
+  GROUP BY doc_id, node, k)"""
+
+
+def as_vectors(src: str) -> str:
+    return f"SELECT doc_id, node, list(v ORDER BY k) AS h FROM {src} GROUP BY doc_id, node"
+
+
+def pooled(src: str) -> str:
+    return (f"SELECT doc_id, list(v ORDER BY k) AS g FROM "
+            f"(SELECT doc_id, k, avg(v) AS v FROM {src} GROUP BY doc_id, k) GROUP BY doc_id")
