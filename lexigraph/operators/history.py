@@ -53,3 +53,34 @@ def training_curves(history: DataFrame, patience: DataFrame) -> DataFrame:
     return kept.select("run_id", "epoch", "loss", "accuracy", "f1", "improved",
                        F.coalesce(F.col("_i") == sel, F.lit(False)).alias("selected"),
                        F.coalesce(F.col("_i") == F.col("_stop"), F.lit(False)).alias("stopped"))
+
+
+def walk_validation(history, patience: int):
+    """The early-stopping walk over one run's validation epochs, in order.
+
+    ``history`` holds ``(loss, accuracy, f1)`` per epoch; NaN and None never
+    improve or count as best.  Returns ``(improved, selected, stopped)`` for
+    each epoch up to and including the stop epoch.  Used where a run's
+    history is already in one place, such as the state of a stream.
+    """
+    def ok(v):
+        return v is not None and v == v
+
+    best_loss, best_acc, best_f1 = float("inf"), 0.0, 0.0
+    improved, streak, stop = [], 0, None
+    for i, (loss, acc, f1) in enumerate(history):
+        imp = ((ok(loss) and loss < best_loss) or (ok(acc) and acc > best_acc)
+               or (ok(f1) and f1 > best_f1))
+        if ok(loss):
+            best_loss = min(best_loss, loss)
+        if ok(acc):
+            best_acc = max(best_acc, acc)
+        if ok(f1):
+            best_f1 = max(best_f1, f1)
+        improved.append(imp)
+        streak = 0 if imp else streak + 1
+        if streak >= patience:
+            stop = i
+            break
+    last = max((i for i, v in enumerate(improved) if v), default=None)
+    return [(imp, i == last, i == stop) for i, imp in enumerate(improved)]

@@ -35,12 +35,18 @@ news AS (
          group_name AS label, subset AS split
   FROM news_posts)"""
 
+
+
+def sql_tokens(expr: str) -> str:
+    """The graph tokenizer of ``expr``; needs the stop list ``sl`` in scope."""
+    return (f"list_filter(list_transform(regexp_split_to_array({sql_lower(expr)}, '{SQL_WS}'), "
+            f"lambda p: trim(p, {SQL_PUNCT})), "
+            f"lambda t: length(t) >= 2 AND NOT list_contains(sl, t))")
+
+
 TOKENS_CTE = NEWS_CTE + f""",
 tok AS (
-  SELECT doc_id, label, split,
-         list_filter(list_transform(regexp_split_to_array({sql_lower('text')}, '{SQL_WS}'),
-                                    lambda p: trim(p, {SQL_PUNCT})),
-                     lambda t: length(t) >= 2 AND NOT list_contains(sl, t)) AS tokens
+  SELECT doc_id, label, split, {sql_tokens('text')} AS tokens
   FROM news, stops),
 pos AS (
   SELECT doc_id, split, unnest(tokens) AS term,
