@@ -1,0 +1,242 @@
+"""The three graph classifiers, their loss and one optimiser step, in NumPy.
+
+``Model`` holds a model kind and its sizes; parameters and running
+statistics are plain dicts of arrays so that they can be broadcast,
+averaged across shards and stored as tables.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+from lexigraph.operators import gnn
+
+
+@dataclass(frozen=True)
+class Model:
+    kind: str            # 'gcn', 'gat' or 'sage'
+    vocab_size: int      # V real terms
+    num_classes: int
+    hidden: int = 256
+    heads: int = 8
+    dropout: float = 0.3
+    layers: int = 2      # GraphSAGE layers (at least 2)
+    aggr: str = "mean"   # GraphSAGE aggregation
+
+    def __post_init__(self):
+        if self.kind not in ("gcn", "gat", "sage"):
+            raise ValueError(f"unknown model kind {self.kind!r}")
+        if self.kind == "gat" and (self.heads < 2 or self.hidden % self.heads
+                                   or self.hidden % (self.heads // 2)):
+            raise ValueError("gat needs heads >= 2 dividing the hidden width, as does heads // 2")
+
+
+def _kaiming(rng, fan_in, fan_out):
+    return rng.normal(0.0, math.sqrt(2.0 / fan_in), (fan_in, fan_out))
+
+
+def _xavier(rng, fan_in, fan_out):
+    a = math.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-a, a, (fan_in, fan_out))
+
+
+def init_params(m: Model, seed: int):
+    """``(params, stats)``: initial weights and batch-norm running statistics."""
+    rng = np.random.default_rng(seed)
+    H, C, V = m.hidden, m.num_classes, m.vocab_size
+    p, s = {}, {}
+
+    def lin(name, i, o, init):
+        p[f"{name}.w"] = init(rng, i, o)
+        p[f"{name}.b"] = np.zeros(o)
+
+    def bn(name, n):
+        p[f"{name}.gamma"], p[f"{name}.beta"] = np.ones(n), np.zeros(n)
+        s[f"{name}.mean"], s[f"{name}.var"] = np.zeros(n), np.ones(n)
+
+    if m.kind == "gcn":
+        p["embed.w"], p["embed.b"] = _kaiming(rng, V, H), np.zeros(H)
+        bn("bn0", H)
+        for i in (1, 2, 3):
+            lin(f"conv{i}", H, H, _xavier)
+            bn(f"bn{i}", H)
+        lin("head1", H, H // 2, _kaiming)
+        lin("head2", H // 2, C, _kaiming)
+    elif m.kind == "gat":
+        p["embed.w"], p["embed.b"] = _xavier(rng, V, H), np.zeros(H)
+        for i, heads in ((1, m.heads), (2, m.heads // 2)):
+            d = H // heads
+            lin(f"att{i}", H, H, _xavier)
+            p[f"att{i}.att_src"] = _xavier(rng, heads, d).reshape(1, heads, d)
+            p[f"att{i}.att_dst"] = _xavier(rng, heads, d).reshape(1, heads, d)
+            p[f"ln{i}.gamma"], p[f"ln{i}.beta"] = np.ones(H), np.zeros(H)
+        lin("mix", 2 * H, H, _xavier)
+        lin("head1", H, H // 2, _xavier)
+        lin("head2", H // 2, C, _xavier)
+    else:
+        p["embed.w"], p["embed.b"] = _xavier(rng, V, H), np.zeros(H)
+        for i in range(max(m.layers, 2)):
+            p[f"sage{i}.wn"] = _xavier(rng, H, H)
+            p[f"sage{i}.ws"] = _xavier(rng, H, H)
+            p[f"sage{i}.b"] = np.zeros(H)
+            if i < max(m.layers, 2) - 1:
+                bn(f"sbn{i}", H)
+        lin("pool", H, H, _xavier)
+        lin("head1", H, H // 2, _xavier)
+        lin("head2", H // 2, C, _xavier)
+    return p, s
+
+
+def forward(m: Model, p, s, batch: gnn.Batch, train: bool, rng, node_level: bool = False):
+    """``(log_probs, cache)`` of a batch; ``s`` is updated in training."""
+    c, r = {}, m.dropout
+    if m.kind == "gcn":
+        z0 = gnn.embed(p, batch)
+        b0 = gnn.batch_norm(p, s, "bn0", z0, train, c)
+        h0 = gnn.gelu(b0)
+        u1 = gnn.batch_norm(p, s, "bn1", gnn.gcn_conv(p, "conv1", h0, batch, c), train, c)
+        h1 = gnn.dropout(gnn.gelu(u1), r, rng, train, c, "d1")
+        u2 = gnn.batch_norm(p, s, "bn2", gnn.gcn_conv(p, "conv2", h0 + h1, batch, c), train, c)
+        h2 = gnn.dropout(gnn.gelu(u2), r, rng, train, c, "d2")
+        u3 = gnn.batch_norm(p, s, "bn3", gnn.gcn_conv(p, "conv3", h1 + h2, batch, c), train, c)
+        h3 = gnn.gelu(u3)
+        g = gnn.mean_pool(h3, batch)
+        v = gnn.linear(p, "head1", g, c)
+        a = gnn.dropout(gnn.gelu(v), r, rng, train, c, "d3")
+        logits = gnn.linear(p, "head2", a, c)
+        c.update(b0=b0, u1=u1, u2=u2, u3=u3, v=v)
+    elif m.kind == "gat":
+        h0 = gnn.embed(p, batch)
+        a1 = gnn.gat_conv(p, "att1", h0, batch, m.heads, train, r, rng, c)
+        e1 = gnn.dropout(gnn.elu(a1), r, rng, train, c, "d1")
+        h1 = gnn.layer_norm(p, "ln1", h0 + e1, c)
+        a2 = gnn.gat_conv(p, "att2", h1, batch, m.heads // 2, train, r, rng, c)
+        e2 = gnn.dropout(gnn.elu(a2), r, rng, train, c, "d2")
+        h2 = gnn.layer_norm(p, "ln2", h1 + e2, c)
+        cat = np.concatenate([gnn.mean_pool(h2, batch), gnn.mean_pool(h0, batch)], axis=1)
+        v = gnn.linear(p, "mix", cat, c)
+        g = gnn.dropout(np.maximum(v, 0), r, rng, train, c, "d3")
+        u = gnn.linear(p, "head1", g, c)
+        a = gnn.dropout(np.maximum(u, 0), r, rng, train, c, "d4")
+        logits = gnn.linear(p, "head2", a, c)
+        c.update(a1=a1, a2=a2, v=v, u=u)
+    else:
+        h = gnn.embed(p, batch)
+        n = max(m.layers, 2)
+        pre = []
+        for i in range(n):
+            h = gnn.sage_conv(p, f"sage{i}", h, batch, m.aggr, c)
+            if i < n - 1:
+                b = gnn.batch_norm(p, s, f"sbn{i}", h, train, c)
+                pre.append(b)
+                h = gnn.dropout(np.maximum(b, 0), r, rng, train, c, f"sd{i}")
+        c["pre"] = pre
+        if node_level:
+            g = h
+        else:
+            g = gnn.mean_pool(h, batch)
+        v = gnn.linear(p, "pool", g, c)
+        gg = np.maximum(v, 0)
+        u = gnn.linear(p, "head1", gg, c)
+        a = gnn.dropout(np.maximum(u, 0), r, rng, train, c, "d4")
+        logits = gnn.linear(p, "head2", a, c)
+        c.update(v=v, u=u)
+    return gnn.log_softmax(logits), c
+
+
+def backward(m: Model, p, batch: gnn.Batch, c, dlogits):
+    """Gradients of every parameter given the gradient of the logits."""
+    grads = {k: np.zeros_like(v) for k, v in p.items()}
+    if m.kind == "gcn":
+        da = gnn.linear_back(p, grads, "head2", dlogits, c)
+        dv = gnn.dropout_back(da, c, "d3") * gnn.gelu_grad(c["v"])
+        dh3 = gnn.mean_pool_back(gnn.linear_back(p, grads, "head1", dv, c), batch)
+        du3 = gnn.batch_norm_back(p, grads, "bn3", dh3 * gnn.gelu_grad(c["u3"]), c)
+        dsum3 = gnn.gcn_conv_back(p, grads, "conv3", du3, batch, c)      # d(h1 + h2)
+        dh2 = dsum3
+        du2 = gnn.batch_norm_back(p, grads, "bn2", gnn.dropout_back(dh2, c, "d2")
+                                  * gnn.gelu_grad(c["u2"]), c)
+        dsum2 = gnn.gcn_conv_back(p, grads, "conv2", du2, batch, c)      # d(h0 + h1)
+        dh1 = dsum3 + dsum2
+        du1 = gnn.batch_norm_back(p, grads, "bn1", gnn.dropout_back(dh1, c, "d1")
+                                  * gnn.gelu_grad(c["u1"]), c)
+        dh0 = dsum2 + gnn.gcn_conv_back(p, grads, "conv1", du1, batch, c)
+        dz0 = gnn.batch_norm_back(p, grads, "bn0", dh0 * gnn.gelu_grad(c["b0"]), c)
+        gnn.embed_back(grads, batch, dz0)
+    elif m.kind == "gat":
+        da = gnn.linear_back(p, grads, "head2", dlogits, c)
+        du = gnn.dropout_back(da, c, "d4") * (c["u"] > 0)
+        dg = gnn.linear_back(p, grads, "head1", du, c)
+        dv = gnn.dropout_back(dg, c, "d3") * (c["v"] > 0)
+        dcat = gnn.linear_back(p, grads, "mix", dv, c)
+        H = dcat.shape[1] // 2
+        dh2 = gnn.mean_pool_back(dcat[:, :H], batch)
+        dh0 = gnn.mean_pool_back(dcat[:, H:], batch)
+        dpre2 = gnn.layer_norm_back(p, grads, "ln2", dh2, c)
+        da2 = gnn.dropout_back(dpre2, c, "d2") * gnn.elu_grad(c["a2"])
+        dh1 = dpre2 + gnn.gat_conv_back(p, grads, "att2", da2, batch, c)
+        dpre1 = gnn.layer_norm_back(p, grads, "ln1", dh1, c)
+        da1 = gnn.dropout_back(dpre1, c, "d1") * gnn.elu_grad(c["a1"])
+        dh0 = dh0 + dpre1 + gnn.gat_conv_back(p, grads, "att1", da1, batch, c)
+        gnn.embed_back(grads, batch, dh0)
+    else:
+        da = gnn.linear_back(p, grads, "head2", dlogits, c)
+        du = gnn.dropout_back(da, c, "d4") * (c["u"] > 0)
+        dgg = gnn.linear_back(p, grads, "head1", du, c)
+        dg = gnn.linear_back(p, grads, "pool", dgg * (c["v"] > 0), c)
+        dh = gnn.mean_pool_back(dg, batch)
+        n = max(m.layers, 2)
+        for i in reversed(range(n)):
+            if i < n - 1:
+                dh = gnn.dropout_back(dh, c, f"sd{i}") * (c["pre"][i] > 0)
+                dh = gnn.batch_norm_back(p, grads, f"sbn{i}", dh, c)
+            dh = gnn.sage_conv_back(p, grads, f"sage{i}", dh, batch, m.aggr, c)
+        gnn.embed_back(grads, batch, dh)
+    return grads
+
+
+def smoothed_nll(logp, labels, eps: float):
+    """Per-row label-smoothed negative log-likelihood and its logit gradient.
+
+    The loss is applied to log-probabilities; as log-softmax is idempotent
+    the gradient with respect to the logits is ``softmax − target``.
+    """
+    n, k = logp.shape
+    target = np.full((n, k), eps / k)
+    target[np.arange(n), labels] += 1.0 - eps
+    loss = -(target * logp).sum(1)
+    return loss, (np.exp(logp) - target) / n
+
+
+@dataclass
+class Optimiser:
+    """AdamW with global gradient-norm clipping."""
+    lr: float = 1e-3
+    weight_decay: float = 1e-4
+    beta1: float = 0.9
+    beta2: float = 0.999
+    eps: float = 1e-8
+    clip: float = 1.0
+
+    def step(self, p, grads, moments, t: int, lr: float):
+        norm = math.sqrt(sum(float((g * g).sum()) for g in grads.values()))
+        scale = min(1.0, self.clip / (norm + 1e-6))
+        b1, b2 = self.beta1, self.beta2
+        for k, g in grads.items():
+            g = g * scale
+            m1 = moments.setdefault(f"m1.{k}", np.zeros_like(g))
+            m2 = moments.setdefault(f"m2.{k}", np.zeros_like(g))
+            m1 *= b1
+            m1 += (1 - b1) * g
+            m2 *= b2
+            m2 += (1 - b2) * g * g
+            p[k] *= 1 - lr * self.weight_decay
+            p[k] -= lr * (m1 / (1 - b1 ** t)) / (np.sqrt(m2 / (1 - b2 ** t)) + self.eps)
+
+
+def cosine_lr(base: float, epoch: int, epochs: int, floor: float = 1e-5) -> float:
+    """Learning rate of 0-based ``epoch`` under cosine decay to ``floor``."""
+    return floor + (base - floor) * (1 + math.cos(math.pi * epoch / max(epochs, 1))) / 2

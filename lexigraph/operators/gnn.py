@@ -1,0 +1,327 @@
+"""NumPy kernels of the graph classifiers: forward and backward passes.
+
+A batch is the disjoint union of several document graphs.  Node features
+are one value per node with the node's term id (at most one non-zero per
+row of the reference's dense matrix), so the input layer is a row lookup.
+Messages flow along ``src → dst`` and an edge row counts ``mult`` times.
+
+Three models (per-layer formulas follow the published layers: Kipf and
+Welling 2017, Veličković et al. 2018, Hamilton et al. 2017):
+
+``gcn``  h0 = gelu(bn0(lin(x))); h1 = drop(gelu(bn1(conv1(h0))));
+         h2 = drop(gelu(bn2(conv2(h0 + h1)))); h3 = gelu(bn3(conv3(h1 + h2)));
+         logits = lin[H/2→C](drop(gelu(lin[H→H/2](mean(h3)))))
+``gat``  h0 = lin(x); h1 = ln(h0 + drop(elu(att(h0, heads))));
+         h2 = ln(h1 + drop(elu(att(h1, heads/2)))); g = drop(relu(lin[2H→H](
+         [mean(h2), mean(h0)]))); logits = lin[H/2→C](drop(relu(lin[H→H/2](g))))
+``sage`` h_{l+1} = drop(relu(bn(sage_l(h_l)))) for all but the last layer;
+         logits = lin[H/2→C](drop(relu(lin[H→H/2](g)))), g = relu(lin[H→H](mean(h)))
+
+Every model ends in log-softmax.  GELU uses the Abramowitz-Stegun 7.1.26
+form of erf (absolute error below 1.5e-7), as NumPy has no erf.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+EPS_BN = 1e-5
+SQRT2 = math.sqrt(2.0)
+INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
+
+
+# ---------------------------------------------------------------- structure
+
+class Segments:
+    """Sums of rows grouped by a segment id in ``0..n-1`` (empty segments give 0)."""
+
+    def __init__(self, seg: np.ndarray, n: int):
+        self.n = n
+        self.order = np.argsort(seg, kind="stable")
+        s = seg[self.order]
+        self.ids, self.starts = np.unique(s, return_index=True)
+
+    def sum(self, values: np.ndarray) -> np.ndarray:
+        out = np.zeros((self.n,) + values.shape[1:], dtype=values.dtype)
+        if len(self.ids):
+            out[self.ids] = np.add.reduceat(values[self.order], self.starts, axis=0)
+        return out
+
+    def max(self, values: np.ndarray) -> np.ndarray:
+        out = np.full((self.n,) + values.shape[1:], -np.inf)
+        if len(self.ids):
+            out[self.ids] = np.maximum.reduceat(values[self.order], self.starts, axis=0)
+        return out
+
+
+class Batch:
+    """A disjoint union of graphs with the edge structures each layer needs."""
+
+    def __init__(self, terms, xs, srcs, dsts, mults, labels=None):
+        counts = np.array([len(t) for t in terms], dtype=np.int64)
+        offs = np.concatenate([[0], np.cumsum(counts)[:-1]]).astype(np.int64)
+        self.B, self.N = len(terms), int(counts.sum())
+        self.counts = counts
+        self.graph = np.repeat(np.arange(self.B), counts)
+        self.term = np.concatenate(terms).astype(np.int64) if self.N else np.zeros(0, np.int64)
+        self.x = np.concatenate(xs).astype(np.float64) if self.N else np.zeros(0)
+        e_off = np.repeat(offs, [len(s) for s in srcs])
+        self.src = (np.concatenate(srcs).astype(np.int64) + e_off) if len(e_off) else np.zeros(0, np.int64)
+        self.dst = (np.concatenate(dsts).astype(np.int64) + e_off) if len(e_off) else np.zeros(0, np.int64)
+        self.mult = np.concatenate(mults).astype(np.float64) if len(e_off) else np.zeros(0)
+        self.labels = None if labels is None else np.asarray(labels, dtype=np.int64)
+        self.pool = Segments(self.graph, self.B)
+        self._gcn = self._gat = self._sage = None
+
+    def looped(self):
+        """Non-loop rows plus exactly one loop of mult 1 per node."""
+        keep = self.src != self.dst
+        nodes = np.arange(self.N)
+        return (np.concatenate([self.src[keep], nodes]), np.concatenate([self.dst[keep], nodes]),
+                np.concatenate([self.mult[keep], np.ones(self.N)]))
+
+    def gcn(self):
+        if self._gcn is None:
+            src, dst, mult = self.looped()
+            deg = Segments(dst, self.N).sum(mult)
+            coef = mult / np.sqrt(deg[src] * deg[dst])
+            self._gcn = (src, dst, coef, Segments(dst, self.N), Segments(src, self.N))
+        return self._gcn
+
+    def gat(self):
+        if self._gat is None:
+            src, dst, mult = self.looped()
+            self._gat = (src, dst, mult, Segments(dst, self.N), Segments(src, self.N))
+        return self._gat
+
+    def sage(self):
+        if self._sage is None:
+            into = Segments(self.dst, self.N)
+            tot = into.sum(self.mult)
+            w = self.mult / np.where(tot[self.dst] > 0, tot[self.dst], 1.0)
+            self._sage = (self.src, self.dst, w, into, Segments(self.src, self.N))
+        return self._sage
+
+
+# ---------------------------------------------------------------- pointwise
+
+def _erf(x):
+    # Abramowitz and Stegun 7.1.26.
+    s = np.sign(x)
+    a = np.abs(x)
+    t = 1.0 / (1.0 + 0.3275911 * a)
+    y = 1.0 - (((((1.061405429 * t - 1.453152027) * t) + 1.421413741) * t - 0.284496736) * t
+               + 0.254829592) * t * np.exp(-a * a)
+    return s * y
+
+
+def gelu(x):
+    return x * 0.5 * (1.0 + _erf(x / SQRT2))
+
+
+def gelu_grad(x):
+    return 0.5 * (1.0 + _erf(x / SQRT2)) + x * INV_SQRT_2PI * np.exp(-0.5 * x * x)
+
+
+def elu(x):
+    return np.where(x > 0, x, np.expm1(np.minimum(x, 0)))
+
+
+def elu_grad(x):
+    return np.where(x > 0, 1.0, np.exp(np.minimum(x, 0)))
+
+
+def log_softmax(z):
+    m = z.max(axis=1, keepdims=True)
+    return z - m - np.log(np.exp(z - m).sum(axis=1, keepdims=True))
+
+
+# ---------------------------------------------------------------- layers
+
+def batch_norm(p, s, name, z, train, cache, momentum=0.1):
+    """Batch norm over nodes; training updates the running statistics ``s``."""
+    g, b = p[f"{name}.gamma"], p[f"{name}.beta"]
+    if train:
+        mu, var = z.mean(0), z.var(0)
+        n = max(len(z), 1)
+        if s is not None and len(z) > 1:
+            s[f"{name}.mean"] = (1 - momentum) * s[f"{name}.mean"] + momentum * mu
+            s[f"{name}.var"] = (1 - momentum) * s[f"{name}.var"] + momentum * var * n / (n - 1)
+    else:
+        mu, var = s[f"{name}.mean"], s[f"{name}.var"]
+    inv = 1.0 / np.sqrt(var + EPS_BN)
+    zh = (z - mu) * inv
+    cache[name] = (zh, inv, train)
+    return zh * g + b
+
+
+def batch_norm_back(p, grads, name, dy, cache):
+    zh, inv, train = cache[name]
+    g = p[f"{name}.gamma"]
+    grads[f"{name}.gamma"] += (dy * zh).sum(0)
+    grads[f"{name}.beta"] += dy.sum(0)
+    dzh = dy * g
+    if not train:
+        return dzh * inv
+    n = len(dy)
+    return inv / n * (n * dzh - dzh.sum(0) - zh * (dzh * zh).sum(0))
+
+
+def layer_norm(p, name, z, cache):
+    g, b = p[f"{name}.gamma"], p[f"{name}.beta"]
+    mu = z.mean(1, keepdims=True)
+    var = z.var(1, keepdims=True)
+    inv = 1.0 / np.sqrt(var + EPS_BN)
+    zh = (z - mu) * inv
+    cache[name] = (zh, inv)
+    return zh * g + b
+
+
+def layer_norm_back(p, grads, name, dy, cache):
+    zh, inv = cache[name]
+    grads[f"{name}.gamma"] += (dy * zh).sum(0)
+    grads[f"{name}.beta"] += dy.sum(0)
+    dzh = dy * p[f"{name}.gamma"]
+    h = dzh.shape[1]
+    return inv / h * (h * dzh - dzh.sum(1, keepdims=True) - zh * (dzh * zh).sum(1, keepdims=True))
+
+
+def dropout(x, rate, rng, train, cache, name):
+    if not train or rate <= 0:
+        cache[name] = None
+        return x
+    mask = (rng.random(x.shape) >= rate) / (1.0 - rate)
+    cache[name] = mask
+    return x * mask
+
+
+def dropout_back(dy, cache, name):
+    m = cache[name]
+    return dy if m is None else dy * m
+
+
+def embed(p, batch):
+    """``x · W[term] + b``; a node without a term (id < 0) gets ``b``."""
+    w = p["embed.w"]
+    known = batch.term >= 0
+    out = np.broadcast_to(p["embed.b"], (batch.N, w.shape[1])).copy()
+    out[known] += batch.x[known, None] * w[batch.term[known]]
+    return out
+
+
+def embed_back(grads, batch, dz):
+    known = batch.term >= 0
+    np.add.at(grads["embed.w"], batch.term[known], batch.x[known, None] * dz[known])
+    grads["embed.b"] += dz.sum(0)
+
+
+def gcn_conv(p, name, h, batch, cache):
+    src, dst, coef, into, _ = batch.gcn()
+    hw = h @ p[f"{name}.w"]
+    cache[name] = h
+    return into.sum(coef[:, None] * hw[src]) + p[f"{name}.b"]
+
+
+def gcn_conv_back(p, grads, name, dy, batch, cache):
+    src, dst, coef, _, out_of = batch.gcn()
+    h = cache[name]
+    back = out_of.sum(coef[:, None] * dy[dst])
+    grads[f"{name}.w"] += h.T @ back
+    grads[f"{name}.b"] += dy.sum(0)
+    return back @ p[f"{name}.w"].T
+
+
+def sage_conv(p, name, h, batch, aggr, cache):
+    src, dst, w, into, _ = batch.sage()
+    if aggr == "mean":
+        agg = into.sum(w[:, None] * h[src])
+        share = None
+    else:
+        agg = into.max(h[src])
+        agg = np.where(np.isfinite(agg), agg, 0.0)
+        # The gradient of a maximum is shared among the rows that reach it.
+        hit = (h[src] == agg[dst]).astype(float)
+        share = hit / np.maximum(into.sum(hit), 1.0)[dst]
+    cache[name] = (h, agg, share)
+    return agg @ p[f"{name}.wn"] + p[f"{name}.b"] + h @ p[f"{name}.ws"]
+
+
+def sage_conv_back(p, grads, name, dy, batch, aggr, cache):
+    src, dst, w, _, out_of = batch.sage()
+    h, agg, share = cache[name]
+    grads[f"{name}.wn"] += agg.T @ dy
+    grads[f"{name}.ws"] += h.T @ dy
+    grads[f"{name}.b"] += dy.sum(0)
+    dagg = dy @ p[f"{name}.wn"].T
+    dh = dy @ p[f"{name}.ws"].T
+    if aggr == "mean":
+        dh += out_of.sum(w[:, None] * dagg[dst])
+    else:
+        dh += out_of.sum(share * dagg[dst])
+    return dh
+
+
+def gat_conv(p, name, h, batch, heads, train, rate, rng, cache, slope=0.2):
+    """Multi-head attention, heads concatenated; attention dropout in training."""
+    src, dst, mult, into, _ = batch.gat()
+    w = p[f"{name}.w"]
+    d = w.shape[1] // heads
+    z = (h @ w).reshape(-1, heads, d)
+    a_s = (z * p[f"{name}.att_src"]).sum(-1)
+    a_d = (z * p[f"{name}.att_dst"]).sum(-1)
+    s = a_s[src] + a_d[dst]
+    e = np.where(s > 0, s, slope * s)
+    m = into.max(e)
+    ex = mult[:, None] * np.exp(e - m[dst])
+    alpha = ex / into.sum(ex)[dst]
+    if train and rate > 0:
+        mask = (rng.random(alpha.shape) >= rate) / (1.0 - rate)
+    else:
+        mask = None
+    a_used = alpha if mask is None else alpha * mask
+    out = into.sum(a_used[:, :, None] * z[src]).reshape(-1, heads * d) + p[f"{name}.b"]
+    cache[name] = (h, z, s, alpha, mask, heads, d, slope)
+    return out
+
+
+def gat_conv_back(p, grads, name, dy, batch, cache):
+    src, dst, mult, into, out_of = batch.gat()
+    h, z, s, alpha, mask, heads, d, slope = cache[name]
+    grads[f"{name}.b"] += dy.sum(0)
+    g = dy.reshape(-1, heads, d)
+    a_used = alpha if mask is None else alpha * mask
+    dz = out_of.sum(a_used[:, :, None] * g[dst])
+    da_used = (g[dst] * z[src]).sum(-1)
+    dalpha = da_used if mask is None else da_used * mask
+    de = alpha * (dalpha - into.sum(alpha * dalpha)[dst])
+    ds = de * np.where(s > 0, 1.0, slope)
+    ds_src = out_of.sum(ds)
+    ds_dst = into.sum(ds)
+    grads[f"{name}.att_src"] += (z * ds_src[:, :, None]).sum(0)[None]
+    grads[f"{name}.att_dst"] += (z * ds_dst[:, :, None]).sum(0)[None]
+    dz += ds_src[:, :, None] * p[f"{name}.att_src"] + ds_dst[:, :, None] * p[f"{name}.att_dst"]
+    dz = dz.reshape(-1, heads * d)
+    grads[f"{name}.w"] += h.T @ dz
+    return dz @ p[f"{name}.w"].T
+
+
+def mean_pool(h, batch):
+    return batch.pool.sum(h) / np.maximum(batch.counts, 1)[:, None]
+
+
+def mean_pool_back(dg, batch):
+    return (dg / np.maximum(batch.counts, 1)[:, None])[batch.graph]
+
+
+def linear(p, name, x, cache):
+    cache[name] = x
+    return x @ p[f"{name}.w"] + p[f"{name}.b"]
+
+
+def linear_back(p, grads, name, dy, cache):
+    x = cache[name]
+    grads[f"{name}.w"] += x.T @ dy
+    grads[f"{name}.b"] += dy.sum(0)
+    return dy @ p[f"{name}.w"].T
