@@ -1,0 +1,116 @@
+"""Fitting a graph classifier with validation and early stopping.
+
+The training graphs are tagged with a shard, written once and read back,
+so every epoch reads the same materialised table; each epoch is then one
+``applyInPandas`` training job plus one validation scoring job.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lexigraph.operators import classifiers as cl
+from lexigraph.operators import metrics as mt
+from lexigraph.operators import training as tr
+from lexigraph.operators.history import walk_validation
+
+
+@dataclass
+class FitConfig:
+    epochs: int = 50
+    patience: int = 5
+    lr: float = 1e-3
+    batch_size: int = 16
+    seed: int = 42
+    smoothing: float = 0.1
+    max_docs_per_shard: int = 1000
+
+
+@dataclass
+class FitResult:
+    params: dict
+    stats: dict
+    history: list = field(default_factory=list)   # (epoch, split, loss, accuracy, f1)
+    best_epoch: int | None = None
+    state: dict | None = None                      # last full state, for resuming
+
+
+def scored_frame(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Scores as the evaluation operators read them: probabilities and pred_id."""
+    probs = F.transform("log_probs", lambda v: F.exp(v))
+    return (scores.join(labels.select("doc_id", "label_id"), "doc_id")
+            .select(F.lit(0).cast("long").alias("run_id"), "doc_id", "label_id",
+                    probs.alias("probabilities"))
+            .select("*", (F.array_position("probabilities", F.array_max("probabilities")) - 1)
+                    .cast("int").alias("pred_id"),
+                    F.array_max("probabilities").alias("confidence")))
+
+
+def evaluate(scored: DataFrame, smoothing: float):
+    """``(loss, accuracy, weighted f1)`` of scored rows, as one small collect."""
+    loss = mt.log_loss(scored, smoothing).select("run_id", "loss")
+    summary = mt.summary_metrics(scored, scored.select("run_id").distinct()
+                                 .withColumn("n_dropped", F.lit(0).cast("long")))
+    row = summary.join(loss, "run_id").select("loss", "accuracy", "f1").first()
+    if row is None:
+        return float("nan"), 0.0, 0.0
+    return float(row[0]), float(row[1]), float(row[2])
+
+
+def fit_classifier(train: DataFrame, val: DataFrame, model: cl.Model, cfg: FitConfig,
+                   folder: str, resume: FitResult | None = None,
+                   start_epoch: int = 0, stop_after: int | None = None) -> FitResult:
+    """Train on packed, labelled ``train`` graphs with early stopping on ``val``.
+
+    An epoch improves when validation loss, accuracy or weighted F1 beats its
+    best so far; the state of the last improving epoch is kept, and training
+    stops after ``patience`` epochs without improvement.  ``resume`` and
+    ``start_epoch`` continue an earlier fit with its history and state;
+    ``stop_after`` ends the fit after that many epochs (for staged runs).
+    """
+    spark = train.sparkSession
+    n = train.count()
+    shards = tr.shard_count(n, cfg.max_docs_per_shard, 1)
+    tagged = train.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(cfg.seed)),
+                                               F.lit(shards)).cast("int"))
+    tagged.write.mode("overwrite").parquet(f"{folder}/train_graphs")
+    val.write.mode("overwrite").parquet(f"{folder}/val_graphs")
+    tagged = spark.read.parquet(f"{folder}/train_graphs")
+    val = spark.read.parquet(f"{folder}/val_graphs")
+    labels = val.select("doc_id", "label_id")
+
+    if resume is not None and resume.state is not None:
+        state, history = resume.state, list(resume.history)
+        best = (resume.params, resume.stats, resume.best_epoch)
+    else:
+        p, s = cl.init_params(model, cfg.seed)
+        state, history, best = tr.join_state(p, s, {}, 0), [], (p, s, None)
+    end = cfg.epochs if stop_after is None else min(cfg.epochs, start_epoch + stop_after)
+    for epoch in range(start_epoch, end):
+        lr = cl.cosine_lr(cfg.lr, epoch, cfg.epochs)
+        state, tr_loss, tr_acc = tr.train_epoch(
+            tagged, model, state, batch_size=cfg.batch_size, eps=cfg.smoothing,
+            seed=cfg.seed, epoch=epoch, lr=lr)
+        p, s, _, _ = tr.split_state(state)
+        scores = tr.score_graphs(val, model, p, s)
+        v_loss, v_acc, v_f1 = evaluate(scored_frame(scores, labels), cfg.smoothing)
+        history.append((epoch + 1, "train", tr_loss, tr_acc, None))
+        history.append((epoch + 1, "val", v_loss, v_acc, v_f1))
+        val_hist = [(h[2], h[3], h[4]) for h in history if h[1] == "val"]
+        flags = walk_validation(val_hist, cfg.patience)
+        if flags and len(flags) == len(val_hist) and flags[-1][0]:
+            best = ({k: v.copy() for k, v in p.items()}, {k: v.copy() for k, v in s.items()},
+                    epoch + 1)
+        if len(flags) < len(val_hist) or (flags and flags[-1][2]):
+            break
+    return FitResult(best[0], best[1], history, best[2], state)
+
+
+def stopped(history: list, patience: int) -> bool:
+    val_hist = [(h[2], h[3], h[4]) for h in history if h[1] == "val"]
+    flags = walk_validation(val_hist, patience)
+    return bool(flags) and flags[-1][2]
+

@@ -59,7 +59,7 @@ class Segments:
 class Batch:
     """A disjoint union of graphs with the edge structures each layer needs."""
 
-    def __init__(self, terms, xs, srcs, dsts, mults, labels=None):
+    def __init__(self, terms, xs, srcs, dsts, mults, labels=None, bags=None):
         counts = np.array([len(t) for t in terms], dtype=np.int64)
         offs = np.concatenate([[0], np.cumsum(counts)[:-1]]).astype(np.int64)
         self.B, self.N = len(terms), int(counts.sum())
@@ -73,6 +73,14 @@ class Batch:
         self.mult = np.concatenate(mults).astype(np.float64) if len(e_off) else np.zeros(0)
         self.labels = None if labels is None else np.asarray(labels, dtype=np.int64)
         self.pool = Segments(self.graph, self.B)
+        # Optional count vectors added to the first node of each graph.
+        self.bag = None
+        if bags is not None:
+            b_terms, b_counts = bags
+            lens = [len(t) for t in b_terms]
+            self.bag = (np.repeat(offs, lens),
+                        np.concatenate(b_terms).astype(np.int64) if sum(lens) else np.zeros(0, np.int64),
+                        np.concatenate(b_counts).astype(np.float64) if sum(lens) else np.zeros(0))
         self._gcn = self._gat = self._sage = None
 
     def looped(self):
@@ -208,6 +216,9 @@ def embed(p, batch):
     known = batch.term >= 0
     out = np.broadcast_to(p["embed.b"], (batch.N, w.shape[1])).copy()
     out[known] += batch.x[known, None] * w[batch.term[known]]
+    if batch.bag is not None:
+        node, term, count = batch.bag
+        np.add.at(out, node, count[:, None] * w[term])
     return out
 
 

@@ -222,3 +222,21 @@ def class_term_counts(tokens: DataFrame) -> DataFrame:
                .groupBy("label", "term", "doc_id").agg(F.count(F.lit(1)).alias("k")))
     return per_doc.groupBy("label", "term").agg(
         F.sum("k").alias("n"), F.count(F.lit(1)).alias("docs"))
+
+
+def lemmatize(docs: DataFrame, stops: Sequence[str] | None, lemmas: DataFrame) -> DataFrame:
+    """``(doc_id, lemmas)``: letter/digit runs of the lower-cased text mapped to lemmas.
+
+    Stop words are dropped, one-character tokens kept; a token without a
+    lemma stays itself.  ``lemmas`` is ``(form, lemma)`` with one row per
+    form; the join is left to the planner, which broadcasts it when small.
+    """
+    toks = docs.select("doc_id", tx.letter_digit_tokens(F.col("text"), stops).alias("t"))
+    mapped = (toks.select("doc_id", F.posexplode("t").alias("pos", "form"))
+              .join(lemmas.select("form", "lemma"), "form", "left")
+              .groupBy("doc_id")
+              .agg(F.array_sort(F.collect_list(F.struct("pos", F.coalesce("lemma", "form")
+                                                         .alias("l")))).alias("s")))
+    return (docs.select("doc_id").join(mapped, "doc_id", "left")
+            .select("doc_id", F.coalesce(F.transform("s", lambda x: x["l"]),
+                                         F.array().cast("array<string>")).alias("lemmas")))
