@@ -349,26 +349,54 @@ def classify(requests: DataFrame, stored: StoredModel, stops, lemmas: DataFrame)
 
 
 def classify_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Classify each request with the model trained for its dataset."""
+    """Classify each request (first delivery) with the model trained for its dataset."""
     inp = Inputs(spark, root)
     requests = corpora.request_texts(inp.table("score_requests"))
-    lemmas = corpora.lemma_table(inp.table("lemma_forms"))
-    out, covered = None, []
-    for cfg in run_configs(inp.table("model_runs")):
-        if cfg.dataset in covered:
-            continue
-        covered.append(cfg.dataset)
-        stored = load_model(spark, f"{trained_folder(spark, root, cfg)}/model")
-        mine = requests.filter(F.col("dataset") == cfg.dataset)
-        preds = classify(mine, stored, inp.stops, lemmas).withColumn(
-            "run_id", F.lit(cfg.run_id).cast("long"))
-        out = preds if out is None else out.unionByName(preds)
-    rest = requests.filter(~F.col("dataset").isin(covered) if covered else F.lit(True)).select(
-        "request_id", F.lit(None).cast("long").alias("run_id"), F.lit(None).cast("int").alias("pred_id"),
-        F.lit("unknown").alias("pred_label"), F.lit(0.0).alias("confidence"),
-        F.create_map().cast("map<string,double>").alias("probabilities"))
-    out = rest if out is None else out.select(*rest.columns).unionByName(rest)
-    return out.select("request_id", "run_id", "pred_id", "pred_label", "confidence", "probabilities")
+    run = request_classifier(stored_models(spark, root), inp.stops,
+                             corpora.lemma_table(inp.table("lemma_forms")))
+    return run(requests)
+
+
+def stored_models(spark: SparkSession, root: str) -> dict[str, StoredModel]:
+    """The trained model of each dataset (the first run of that dataset)."""
+    out: dict[str, StoredModel] = {}
+    for cfg in run_configs(Inputs(spark, root).table("model_runs")):
+        if cfg.dataset not in out:
+            out[cfg.dataset] = load_model(spark, f"{trained_folder(spark, root, cfg)}/model")
+    return out
+
+
+def request_classifier(models: dict[str, StoredModel], stops, lemmas: DataFrame):
+    """A function classifying requests with the model of their dataset."""
+    def run(requests: DataFrame) -> DataFrame:
+        out = None
+        for dataset, stored in models.items():
+            preds = classify(requests.filter(F.col("dataset") == dataset), stored, stops, lemmas)
+            preds = preds.withColumn("run_id", F.lit(stored.config.run_id).cast("long"))
+            out = preds if out is None else out.unionByName(preds)
+        known = list(models)
+        rest = requests.filter(~F.col("dataset").isin(known) if known else F.lit(True)).select(
+            "request_id", F.lit(None).cast("long").alias("run_id"),
+            F.lit(None).cast("int").alias("pred_id"), F.lit("unknown").alias("pred_label"),
+            F.lit(0.0).alias("confidence"),
+            F.create_map().cast("map<string,double>").alias("probabilities"))
+        out = rest if out is None else out.select(*rest.columns).unionByName(rest)
+        return out.select("request_id", "run_id", "pred_id", "pred_label", "confidence",
+                          "probabilities")
+    return run
+
+
+def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Classify arriving requests once per id and append the predictions."""
+    from lexigraph.streaming import jobs as sj
+    inp = Inputs(spark, root)
+    classify_fn = request_classifier(stored_models(spark, root), inp.stops,
+                                     corpora.lemma_table(inp.table("lemma_forms")))
+    folder = session.run_folder(spark, "scored-requests")
+    requests = sj.request_table(spark, f"{folder}/requests")
+    sj.score_requests(sj.table_stream(spark, root, "score_requests"), requests,
+                      f"{folder}/predictions", classify_fn, f"{folder}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{folder}/predictions").drop("batch")
 
 
 # ---------------------------------------------------------------- scoring operators
