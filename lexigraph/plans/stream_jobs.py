@@ -42,11 +42,11 @@ def stream_news_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_term_counts(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of arriving requests per UTC day of sending."""
     table, ckpt = _paths(spark, "term-counts")
-    target = sj.term_count_table(spark, table)
     stops = Inputs(spark, root).stops
-    sj.daily_term_counts(sj.table_stream(spark, root, "score_requests"), stops, target,
+    sj.daily_term_counts(sj.table_stream(spark, root, "score_requests"), stops,
+                         sj.request_table(spark, f"{table}/requests"), f"{table}/counts",
                          ckpt).awaitTermination()
-    return target.current().select("day", "term", F.col("n").cast("long"))
+    return sj.current_term_counts(spark, f"{table}/counts")
 
 
 def stream_training_monitor(spark: SparkSession, root: str) -> DataFrame:

@@ -68,17 +68,20 @@ def test_running_term_counts_count_rows_once(spark, tmp_path):
 def test_daily_term_counts_accept_late_rows(spark, tmp_path):
     src, ckpt = tmp_path / "in", str(tmp_path / "ckpt")
     d = dt.timedelta(days=1)
-    drop_file(spark, [(1, "news", "apple pear", T0, T0), (2, "news", "apple", T0 + 5 * d, T0 + 5 * d)],
-              src)
-    target = sj.term_count_table(spark, str(tmp_path / "counts"))
-    sj.daily_term_counts(stream_of(spark, src), None, target, ckpt).awaitTermination()
-    # Made-up late request: sent two days earlier than the newest, arriving now.
+    requests = sj.request_table(spark, str(tmp_path / "requests"))
+    counts = str(tmp_path / "counts")
+    drop_file(spark, [(1, "news", "apple pear", T0, T0), (2, "news", "apple", T0 + 5 * d, T0 + 5 * d),
+                      (4, "news", "kiwi", T0, T0 + d), (4, "news", "plum", T0, T0 + 2 * d)], src)
+    sj.daily_term_counts(stream_of(spark, src), None, requests, counts, ckpt).awaitTermination()
+    # Made-up late request: sent two days before the newest one, arriving now;
+    # request 1 arrives again and must not count twice.
     drop_file(spark, [(3, "news", "apple", T0 + 3 * d, T0 + 5 * d),
                       (1, "news", "apple pear", T0, T0 + 5 * d)], src)
-    sj.daily_term_counts(stream_of(spark, src), None, target, ckpt).awaitTermination()
-    got = {(str(r.day), r.term): r.n for r in target.current().collect()}
+    sj.daily_term_counts(stream_of(spark, src), None, requests, counts, ckpt).awaitTermination()
+    got = {(str(r.day), r.term): r.n for r in sj.current_term_counts(spark, counts).collect()}
     assert got == {("2026-03-01", "apple"): 1, ("2026-03-01", "pear"): 1,
-                   ("2026-03-06", "apple"): 1, ("2026-03-04", "apple"): 1}
+                   ("2026-03-06", "apple"): 1, ("2026-03-04", "apple"): 1,
+                   ("2026-03-01", "kiwi"): 1}
 
 
 def test_training_monitor_matches_batch_curves(spark, tmp_path):
