@@ -7,6 +7,8 @@ so every epoch reads the same materialised table; each epoch is then one
 
 from __future__ import annotations
 
+import logging
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -18,6 +20,9 @@ from lexigraph.operators import training as tr
 from lexigraph.operators.history import walk_validation
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class FitConfig:
     epochs: int = 50
@@ -27,6 +32,7 @@ class FitConfig:
     seed: int = 42
     smoothing: float = 0.1
     max_docs_per_shard: int = 1000
+    min_docs_per_shard: int = 1000
 
 
 @dataclass
@@ -73,7 +79,8 @@ def fit_classifier(train: DataFrame, val: DataFrame, model: cl.Model, cfg: FitCo
     """
     spark = train.sparkSession
     n = train.count()
-    shards = tr.shard_count(n, cfg.max_docs_per_shard, 1)
+    shards = tr.shard_count(n, cfg.max_docs_per_shard, cfg.min_docs_per_shard,
+                            spark.sparkContext.defaultParallelism)
     tagged = train.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(cfg.seed)),
                                                F.lit(shards)).cast("int"))
     tagged.write.mode("overwrite").parquet(f"{folder}/train_graphs")
@@ -90,15 +97,20 @@ def fit_classifier(train: DataFrame, val: DataFrame, model: cl.Model, cfg: FitCo
         state, history, best = tr.join_state(p, s, {}, 0), [], (p, s, None)
     end = cfg.epochs if stop_after is None else min(cfg.epochs, start_epoch + stop_after)
     for epoch in range(start_epoch, end):
+        started = time.time()
         lr = cl.cosine_lr(cfg.lr, epoch, cfg.epochs)
         state, tr_loss, tr_acc = tr.train_epoch(
             tagged, model, state, batch_size=cfg.batch_size, eps=cfg.smoothing,
             seed=cfg.seed, epoch=epoch, lr=lr)
+        trained = time.time()
         p, s, _, _ = tr.split_state(state)
         scores = tr.score_graphs(val, model, p, s)
         v_loss, v_acc, v_f1 = evaluate(scored_frame(scores, labels), cfg.smoothing)
         history.append((epoch + 1, "train", tr_loss, tr_acc, None))
         history.append((epoch + 1, "val", v_loss, v_acc, v_f1))
+        log.info("epoch %d: train loss %.4f acc %.4f, val loss %.4f acc %.4f f1 %.4f, "
+                 "%.1fs training, %.1fs validation", epoch + 1, tr_loss, tr_acc, v_loss, v_acc,
+                 v_f1, trained - started, time.time() - trained)
         val_hist = [(h[2], h[3], h[4]) for h in history if h[1] == "val"]
         flags = walk_validation(val_hist, cfg.patience)
         if flags and len(flags) == len(val_hist) and flags[-1][0]:

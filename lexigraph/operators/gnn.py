@@ -35,24 +35,38 @@ INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 # ---------------------------------------------------------------- structure
 
 class Segments:
-    """Sums of rows grouped by a segment id in ``0..n-1`` (empty segments give 0)."""
+    """Sums of rows grouped by a segment id in ``0..n-1`` (empty segments give 0).
+
+    Sums use one ``bincount`` over flattened (segment, column) indices, which
+    is several times faster than ``reduceat`` along rows; maxima use
+    ``reduceat`` over the rows sorted by segment.
+    """
 
     def __init__(self, seg: np.ndarray, n: int):
-        self.n = n
-        self.order = np.argsort(seg, kind="stable")
-        s = seg[self.order]
-        self.ids, self.starts = np.unique(s, return_index=True)
+        self.seg, self.n = np.asarray(seg, dtype=np.int64), n
+        self._flat: dict[int, np.ndarray] = {}
+        self._sorted = None
 
     def sum(self, values: np.ndarray) -> np.ndarray:
-        out = np.zeros((self.n,) + values.shape[1:], dtype=values.dtype)
-        if len(self.ids):
-            out[self.ids] = np.add.reduceat(values[self.order], self.starts, axis=0)
-        return out
+        if values.ndim == 1:
+            return np.bincount(self.seg, weights=values, minlength=self.n)
+        width = int(np.prod(values.shape[1:]))
+        idx = self._flat.get(width)
+        if idx is None:
+            idx = (self.seg[:, None] * width + np.arange(width)).ravel()
+            self._flat[width] = idx
+        flat = np.bincount(idx, weights=values.reshape(-1), minlength=self.n * width)
+        return flat.reshape((self.n,) + values.shape[1:])
 
     def max(self, values: np.ndarray) -> np.ndarray:
+        if self._sorted is None:
+            order = np.argsort(self.seg, kind="stable")
+            ids, starts = np.unique(self.seg[order], return_index=True)
+            self._sorted = (order, ids, starts)
+        order, ids, starts = self._sorted
         out = np.full((self.n,) + values.shape[1:], -np.inf)
-        if len(self.ids):
-            out[self.ids] = np.maximum.reduceat(values[self.order], self.starts, axis=0)
+        if len(ids):
+            out[ids] = np.maximum.reduceat(values[order], starts, axis=0)
         return out
 
 

@@ -154,9 +154,15 @@ def score_graphs(graphs: DataFrame, model: cl.Model, params, stats,
 
 # ---------------------------------------------------------------- training
 
-def shard_count(n_docs: int, max_docs: int, minimum: int) -> int:
-    """Shards so that none holds more than ``max_docs`` graphs."""
-    return max(minimum, math.ceil(n_docs / max(max_docs, 1)))
+def shard_count(n_docs: int, max_docs: int, min_docs: int = 1, cores: int = 1) -> int:
+    """Shards so that none holds more than ``max_docs`` graphs.
+
+    Where the data allows, there are at least as many shards as cores, as
+    long as each keeps ``min_docs`` graphs for its local updates.
+    """
+    needed = math.ceil(n_docs / max(max_docs, 1))
+    spread = min(cores, n_docs // max(min_docs, 1))
+    return max(1, needed, spread)
 
 
 def _train_shard(bc, batch_size: int, eps: float, seed: int, epoch: int, lr: float):
