@@ -264,18 +264,21 @@ def _fallback_candidates(counts: DataFrame, k: int) -> DataFrame:
 
 
 def build_graphs(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, w: int = 5,
-                 min_pmi: float = 0.1, budget: int = 1500, k: int = 10):
+                 min_pmi: float = 0.1, budget: int = 1500, k: int = 10, keep=None):
     """``(nodes, edges)`` of every document.
 
     PMI and fallback edges are softmaxed; graphs over ``budget`` entries are
     pruned and softmaxed again; graphs with more than one node get the
     virtual node and a last softmax.  A document without nodes gets one
-    placeholder node and no edges.
+    placeholder node and no edges.  ``keep`` (for example a checkpoint)
+    materialises the node table, the linked pairs and the pruned edges,
+    each of which feeds several branches of the plan.
     """
-    nodes = graph_nodes(tokens, vocab)
+    keep = keep or (lambda df: df)
+    nodes = keep(graph_nodes(tokens, vocab))
     feats = node_features(nodes, vocab)
     counts = node_counts(nodes)
-    linked = pmi_edges(nodes, pmi, w, min_pmi)
+    linked = keep(pmi_edges(nodes, pmi, w, min_pmi))
     lonely = counts.join(linked.select("doc_id").distinct(), "doc_id", "left_anti")
     side = int(math.isqrt(budget))
     small = (_square(lonely.filter(F.col("n") <= side))
@@ -288,7 +291,7 @@ def build_graphs(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, w: int = 5
     once = first.unionByName(big)
     within = once.filter(F.col("_total") <= budget).select(*EDGE_COLUMNS)
     pruned = softmax_edges(_prune(once.filter(F.col("_total") > budget), k))
-    second = within.unionByName(pruned)
+    second = keep(within.unionByName(pruned))
     multi = counts.filter(F.col("n") > 1).select("doc_id")
     single = second.join(multi, "doc_id", "left_anti")
     boosted = softmax_edges(second.join(multi, "doc_id", "left_semi")

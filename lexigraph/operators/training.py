@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from lexigraph.operators import classifiers as cl
 from lexigraph.operators import gnn
+from lexigraph.session import ship_package
 
 CHUNK = 4096
 
@@ -130,6 +131,7 @@ def score_graphs(graphs: DataFrame, model: cl.Model, params, stats,
     ``node`` is null for document-level scores.  The parameters are
     broadcast once; their size is fixed by the model, not by the data.
     """
+    ship_package(graphs.sparkSession)
     sc = graphs.sparkSession.sparkContext
     bc = sc.broadcast((model, params, stats))
 
@@ -214,6 +216,7 @@ def average_state(shards: DataFrame) -> DataFrame:
 def train_epoch(train: DataFrame, model: cl.Model, state: dict, *, batch_size: int,
                 eps: float, seed: int, epoch: int, lr: float):
     """One epoch over shard-tagged training graphs: ``(state, loss, accuracy)``."""
+    ship_package(train.sparkSession)
     sc = train.sparkSession.sparkContext
     bc = sc.broadcast((model, state))
     shards = (train.groupBy("shard")

@@ -206,7 +206,8 @@ def build_document_graphs(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     folder = session.run_folder(spark, "graphs")
     vocab, _, pmi = fit_statistics(inp, f"{folder}/stats")
-    nodes, edges = gr.build_graphs(inp.tokens, vocab, pmi, WINDOW, MIN_PMI, BUDGET, TOP_K)
+    nodes, edges = gr.build_graphs(inp.tokens, vocab, pmi, WINDOW, MIN_PMI, BUDGET, TOP_K,
+                                   keep=inp.keep)
     nodes.write.mode("overwrite").parquet(f"{folder}/nodes")
     edges.write.mode("overwrite").parquet(f"{folder}/edges")
     return spark.read.parquet(f"{folder}/edges")
@@ -284,3 +285,37 @@ FIT_CORPUS_STATISTICS_SQL = f"""WITH {COOC_CTE}
 SELECT ra.term AS term_a, rb.term AS term_b, c.n, p.pmi
 FROM cooc c JOIN pmi p USING (term_a, term_b)
 JOIN real ra ON ra.term_id = c.term_a JOIN real rb ON rb.term_id = c.term_b"""
+
+VALIDATE_GRAPHS_SQL = f"""WITH {NODES_CTE}
+SELECT s.doc_id, least(s.src, c.n - 1)::INTEGER AS src, least(s.dst, c.n - 1)::INTEGER AS dst,
+       s.kind, s.mult,
+       CASE WHEN bool_or(s.weight IS NULL) OVER (PARTITION BY s.doc_id) THEN 1.0
+            ELSE s.weight END AS weight
+FROM soft s JOIN ncount c USING (doc_id)"""
+
+BUILD_DOCUMENT_GRAPHS_SQL = f"""WITH {NODES_CTE},
+tot AS (SELECT *, sum(mult) OVER (PARTITION BY doc_id) AS total FROM soft),
+ranked AS (
+  SELECT *, coalesce(sum(mult) OVER (PARTITION BY doc_id, src
+                       ORDER BY round(weight, 9) DESC, dst, kind
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM tot WHERE total > 1500),
+pruned0 AS (SELECT doc_id, src, dst, kind, least(mult, 10 - before) AS mult, weight
+            FROM ranked WHERE before < 10),
+pruned AS (SELECT doc_id, src, dst, kind, mult,
+                  exp(weight) / sum(mult * exp(weight)) OVER (PARTITION BY doc_id) AS weight
+           FROM pruned0),
+second AS (SELECT doc_id, src, dst, kind, mult, weight FROM tot WHERE total <= 1500
+           UNION ALL SELECT * FROM pruned),
+multi AS (SELECT doc_id, n FROM ncount WHERE n > 1),
+virt AS (SELECT doc_id, i AS src, i AS dst, 'virtual' AS kind,
+                CASE WHEN i = n THEN n ELSE 1 END AS mult, 0.5 AS weight
+         FROM (SELECT doc_id, n, unnest(range(n + 1)) AS i FROM multi)),
+boosted AS (SELECT doc_id, src, dst, kind, mult,
+                   exp(weight) / sum(mult * exp(weight)) OVER (PARTITION BY doc_id) AS weight
+            FROM (SELECT * FROM second WHERE doc_id IN (SELECT doc_id FROM multi)
+                  UNION ALL SELECT * FROM virt))
+SELECT doc_id, src::INTEGER AS src, dst::INTEGER AS dst, kind, mult::INTEGER AS mult, weight
+FROM second WHERE doc_id NOT IN (SELECT doc_id FROM multi)
+UNION ALL
+SELECT doc_id, src::INTEGER, dst::INTEGER, kind, mult::INTEGER, weight FROM boosted"""

@@ -152,7 +152,8 @@ def document_graphs(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, cfg: Ru
     out, as training and scoring cannot use them.
     """
     spark = tokens.sparkSession
-    nodes, edges = gr.build_graphs(tokens, vocab, pmi, cfg.window, cfg.min_pmi, BUDGET, TOP_K)
+    nodes, edges = gr.build_graphs(tokens, vocab, pmi, cfg.window, cfg.min_pmi, BUDGET, TOP_K,
+                                   keep=session.keep)
     nodes.write.mode("overwrite").parquet(f"{folder}/nodes")
     edges.write.mode("overwrite").parquet(f"{folder}/edges")
     nodes = spark.read.parquet(f"{folder}/nodes")

@@ -103,3 +103,9 @@ SELECT post_id,
                    OR starts_with(l, 'Quoted from') OR starts_with(l, '|')
                    OR starts_with(l, '>'))), chr(10)) AS text
 FROM k"""
+
+INGEST_NEWS_POSTS_SQL = f"""WITH stripped AS ({STRIP_MESSAGE_PARTS_SQL}),
+posts AS (SELECT DISTINCT post_id, group_name, subset FROM news_posts)
+SELECT p.post_id AS doc_id, s.text, p.group_name AS label,
+       (dense_rank() OVER (ORDER BY p.group_name) - 1)::INTEGER AS label_id, p.subset AS split
+FROM posts p JOIN stripped s USING (post_id)"""
