@@ -10,6 +10,7 @@ that the corpus already has.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,24 +20,28 @@ from lexigraph.operators import vocab as vb
 EDGE_COLUMNS = ["doc_id", "src", "dst", "kind", "mult", "weight"]
 
 
-def graph_nodes(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
-    """``(doc_id, node, term_id, positions, count, n_tokens)``.
+def graph_nodes(tokens: DataFrame, vocab: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, node, term_id, positions, count, n_tokens, *carry)``.
 
     One node per distinct real term of a document, numbered by first
     occurrence.  Positions index the token array, so unknown terms occupy
-    positions.
+    positions.  ``carry`` names per-document columns of ``tokens`` (such as
+    the label) to keep on every node.
     """
+    carry = list(carry)
     real = F.broadcast(vb.real_terms(vocab).select("term", "term_id"))
-    known = (tokens.select("doc_id", "n_tokens", F.posexplode("tokens").alias("pos", "term"))
+    known = (tokens.select("doc_id", "n_tokens", *carry,
+                           F.posexplode("tokens").alias("pos", "term"))
              .join(real, "term"))
     grouped = (known.groupBy("doc_id", "term_id")
                .agg(F.min("pos").alias("first"),
                     F.array_sort(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
                     F.count(F.lit(1)).cast("int").alias("count"),
-                    F.first("n_tokens").alias("n_tokens")))
+                    F.first("n_tokens").alias("n_tokens"),
+                    *[F.first(c).alias(c) for c in carry]))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("first")) - 1
     return grouped.select("doc_id", rank.cast("int").alias("node"), "term_id",
-                          "positions", "count", "n_tokens")
+                          "positions", "count", "n_tokens", *carry)
 
 
 def node_features(nodes: DataFrame, vocab: DataFrame, idf: DataFrame | None = None) -> DataFrame:
@@ -56,58 +61,69 @@ def node_features(nodes: DataFrame, vocab: DataFrame, idf: DataFrame | None = No
     return joined.select("doc_id", "node", "term_id", (tf * rarity).alias("x"))
 
 
-def _occurrences(nodes: DataFrame) -> DataFrame:
-    return nodes.select("doc_id", "node", "term_id", F.explode("positions").alias("pos"))
+def _occurrences(nodes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    return nodes.select("doc_id", *carry, "node", "term_id", F.explode("positions").alias("pos"))
 
 
-def linked_pairs(nodes: DataFrame, w: int = 5) -> DataFrame:
-    """``(doc_id, a, b, term_a, term_b, d)`` for node pairs ``a < b`` at
+def linked_pairs(nodes: DataFrame, w: int = 5, carry: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, *carry, a, b, term_a, term_b, d)`` for node pairs ``a < b`` at
     smallest position distance ``d <= w``.
 
     Positions are unique within a document, so any partner within distance
     ``w`` is among the next ``w`` occurrences; ``lead`` over the document's
     occurrences finds them without a self-join.
     """
-    occ = _occurrences(nodes)
+    carry = list(carry)
+    occ = _occurrences(nodes, carry)
     win = Window.partitionBy("doc_id").orderBy("pos")
     cands = []
     for k in range(1, w + 1):
         cands.append(F.struct(F.lead("node", k).over(win).alias("node2"),
                               F.lead("term_id", k).over(win).alias("term2"),
                               (F.lead("pos", k).over(win) - F.col("pos")).alias("d")))
-    near = (occ.select("doc_id", "node", "term_id", F.array(*cands).alias("cs"))
-            .select("doc_id", "node", "term_id", F.explode("cs").alias("c"))
+    near = (occ.select("doc_id", *carry, "node", "term_id", F.array(*cands).alias("cs"))
+            .select("doc_id", *carry, "node", "term_id", F.explode("cs").alias("c"))
             .filter(F.col("c.node2").isNotNull() & (F.col("c.d") <= w)
                     & (F.col("c.node2") != F.col("node"))))
     lo = F.col("node") < F.col("c.node2")
-    return (near.select("doc_id",
+    return (near.select("doc_id", *carry,
                         F.when(lo, F.col("node")).otherwise(F.col("c.node2")).alias("a"),
                         F.when(lo, F.col("c.node2")).otherwise(F.col("node")).alias("b"),
                         F.when(lo, F.col("term_id")).otherwise(F.col("c.term2")).alias("term_a"),
                         F.when(lo, F.col("c.term2")).otherwise(F.col("term_id")).alias("term_b"),
                         F.col("c.d").alias("d"))
-            .groupBy("doc_id", "a", "b")
+            .groupBy("doc_id", *carry, "a", "b")
             .agg(F.min("d").alias("d"), F.min("term_a").alias("term_a"),
                  F.min("term_b").alias("term_b")))
 
 
+def scored_pairs(nodes: DataFrame, pmi: DataFrame, w: int = 5, min_pmi: float = 0.1,
+                 carry: Sequence[str] = ()) -> DataFrame:
+    """Linked node pairs with their PMI and edge weight ``pmi / (d + 1)``.
+
+    A pair without a PMI row scores 0, so the lookup is a left join (a
+    negative threshold admits unseen pairs); the PMI table is joined on the
+    unordered term pair, storing each pair once.
+    """
+    pairs = linked_pairs(nodes, w, carry)
+    half = pmi.filter(F.col("term_a") < F.col("term_b")).select(
+        F.col("term_a").alias("k_lo"), F.col("term_b").alias("k_hi"), "pmi")
+    return (pairs.withColumn("k_lo", F.least("term_a", "term_b"))
+            .withColumn("k_hi", F.greatest("term_a", "term_b"))
+            .join(half, ["k_lo", "k_hi"], "left")
+            .withColumn("pmi", F.coalesce("pmi", F.lit(0.0)))
+            .filter(F.col("pmi") > F.lit(float(min_pmi)))
+            .withColumn("weight", F.col("pmi") / (F.col("d") + 1))
+            .drop("k_lo", "k_hi"))
+
+
 def pmi_edges(nodes: DataFrame, pmi: DataFrame, w: int = 5, min_pmi: float = 0.1) -> DataFrame:
     """Edges between nodes within distance ``w`` whose PMI exceeds ``min_pmi``.
 
     Weight ``pmi / (d + 1)``; each linked pair gives both directions with
-    ``mult = 2``.  A pair without a PMI row scores 0, so the lookup is a left
-    join (a negative threshold admits unseen pairs).
+    ``mult = 2``.
     """
-    pairs = linked_pairs(nodes, w)
-    key_lo = F.least("term_a", "term_b")
-    key_hi = F.greatest("term_a", "term_b")
-    half = pmi.filter(F.col("term_a") < F.col("term_b")).select(
-        F.col("term_a").alias("k_lo"), F.col("term_b").alias("k_hi"), "pmi")
-    scored = (pairs.withColumn("k_lo", key_lo).withColumn("k_hi", key_hi)
-              .join(half, ["k_lo", "k_hi"], "left")
-              .withColumn("pmi", F.coalesce("pmi", F.lit(0.0)))
-              .filter(F.col("pmi") > F.lit(float(min_pmi)))
-              .withColumn("weight", F.col("pmi") / (F.col("d") + 1)))
+    scored = scored_pairs(nodes, pmi, w, min_pmi)
     both = F.explode(F.array(
         F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
         F.struct(F.col("b").alias("src"), F.col("a").alias("dst"))))

@@ -150,17 +150,21 @@ def graph_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_pmi_pairs_per_group(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
-    """The most strongly linked word pairs of each forum group."""
+    """The most strongly linked word pairs of each forum group.
+
+    The group label rides along from tokenising, so the linked pairs need no
+    join back to nodes or documents; term names come from the capped
+    vocabulary by broadcast lookup.  Each linked pair counts once per post.
+    """
     inp = GraphInputs(spark, root)
-    nodes = inp.nodes
+    nodes = gr.graph_nodes(inp.tokens, inp.vocab, carry=("label",))
+    pairs = gr.scored_pairs(nodes, inp.pmi, WINDOW, MIN_PMI, carry=("label",))
     terms = F.broadcast(vb.real_terms(inp.vocab).select("term_id", "term"))
-    node_terms = nodes.select("doc_id", "node", "term_id").join(terms, "term_id")
-    src = node_terms.select("doc_id", F.col("node").alias("src"), F.col("term").alias("term_a"))
-    dst = node_terms.select("doc_id", F.col("node").alias("dst"), F.col("term").alias("term_b"))
-    named = (inp.linked.join(src, ["doc_id", "src"]).join(dst, ["doc_id", "dst"])
-             .filter(F.col("term_a") < F.col("term_b"))
-             .join(inp.news.select("doc_id", "label"), "doc_id"))
-    totals = named.groupBy("label", "term_a", "term_b").agg(F.sum("weight").alias("total"))
+    named = (pairs.join(terms.withColumnsRenamed({"term_id": "term_a", "term": "name_a"}), "term_a")
+             .join(terms.withColumnsRenamed({"term_id": "term_b", "term": "name_b"}), "term_b"))
+    totals = (named.groupBy("label", F.least("name_a", "name_b").alias("term_a"),
+                            F.greatest("name_a", "name_b").alias("term_b"))
+              .agg(F.sum("weight").alias("total")))
     # Sums of doubles differ in their last bits with summation order, so
     # ranks compare totals rounded to nine decimals before the term names.
     win = Window.partitionBy("label").orderBy(F.round("total", 9).desc(), "term_a", "term_b")
