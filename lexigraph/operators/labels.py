@@ -9,15 +9,28 @@ from lexigraph.functions import text as tx
 from lexigraph.operators.ranking import ordered_rank, seeded_key
 
 
-def index_labels(docs: DataFrame):
+# Class tables up to this many labels are broadcast to the documents.
+MAX_BROADCAST_CLASSES = 100_000
+
+
+def index_labels(docs: DataFrame, max_broadcast: int = MAX_BROADCAST_CLASSES):
     """Dense ids in ascending label order.
 
     Returns ``(docs + label_id, classes(label, label_id))``.  The class table
-    has one row per distinct label.
+    has one row per distinct label.  It is broadcast to the documents when it
+    holds at most ``max_broadcast`` labels, so a label that covers a third of
+    the corpus causes no skewed shuffle; a larger label space is joined by
+    shuffle instead.
     """
-    classes = (docs.select("label").distinct()
-               .select("label", (F.row_number().over(Window.orderBy("label")) - 1)
-                       .cast("int").alias("label_id")))
+    distinct = docs.select("label").distinct()
+    n_classes = distinct.limit(max_broadcast + 1).count()
+    if n_classes <= max_broadcast:
+        classes = distinct.select(
+            "label", (F.row_number().over(Window.orderBy("label")) - 1).cast("int").alias("label_id"))
+        return docs.join(F.broadcast(classes), "label"), classes
+    from lexigraph.operators.ranking import ordered_rank
+    classes = ordered_rank(distinct, ["label"]).select(
+        "label", (F.col("rank") - 1).cast("int").alias("label_id"))
     return docs.join(classes, "label"), classes
 
 

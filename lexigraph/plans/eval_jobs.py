@@ -39,14 +39,20 @@ def log_loss(spark: SparkSession, root: str, eps: float = 0.0) -> DataFrame:
     return mt.log_loss(scored, eps)
 
 
-def document_texts(inp: Inputs) -> DataFrame:
-    """``(doc_id, text)`` of forum posts and review rows, one row per id."""
+def document_texts(inp: Inputs, ids: DataFrame | None = None) -> DataFrame:
+    """``(doc_id, text)`` of forum posts and review rows, one row per id.
+
+    With ``ids`` only those documents are looked up; the semi-join runs
+    before texts are shuffled.
+    """
     news = (inp.table("news_posts").dropDuplicates(["post_id"])
             .select(F.col("post_id").alias("doc_id"), F.col("raw_text").alias("text"),
                     F.lit(0).alias("_src")))
     reviews = (inp.table("review_rows").dropDuplicates(["row_id"])
                .select(F.col("row_id").alias("doc_id"), "text", F.lit(1).alias("_src")))
     both = news.unionByName(reviews)
+    if ids is not None:
+        both = both.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
     return (both.groupBy("doc_id").agg(F.min_by("text", "_src").alias("text")))
 
 
@@ -54,7 +60,7 @@ def prediction_audit(spark: SparkSession, root: str, errors_only: bool = False)
     """Every scored document with its text, classes and correctness."""
     inp = Inputs(spark, root)
     scored, _ = mt.scored_rows(inp.table("predictions"))
-    return mt.prediction_audit(scored, document_texts(inp), errors_only)
+    return mt.prediction_audit(scored, document_texts(inp, scored), errors_only)
 
 
 def sample_examples(spark: SparkSession, root: str) -> DataFrame:

@@ -39,19 +39,26 @@ def ingest_news_posts(spark: SparkSession, root: str, subset: str = "all",
 
 
 def split_leakage(spark: SparkSession, root: str) -> DataFrame:
-    """Test posts whose normalised text also occurs among training posts."""
+    """Test posts whose normalised text also occurs among training posts.
+
+    Texts are matched on a SHA-256 digest of the normalised text, so the
+    shuffles carry 32-byte keys rather than whole messages.  Training posts
+    are aggregated per digest (and per digest and group) before the join,
+    so a text repeated across many posts still meets each test post once.
+    """
     posts = Inputs(spark, root).table("news_posts").dropDuplicates(["post_id"])
-    normed = (posts.filter(F.col("raw_text").isNotNull())
-              .select("post_id", "group_name", "subset",
-                      tx.normalize(F.col("raw_text")).alias("norm"))
-              .filter(F.col("norm") != ""))
-    train = normed.filter(F.col("subset") == "train")
-    test = normed.filter(F.col("subset") == "test")
-    per_norm = train.groupBy("norm").agg(F.count(F.lit(1)).alias("n_train"),
-                                         F.min("post_id").alias("first_train_id"))
-    same = train.select("norm", "group_name").distinct().withColumn("_same", F.lit(True))
-    return (test.join(per_norm, "norm")
-            .join(same, ["norm", "group_name"], "left")
+    norm = tx.normalize(F.col("raw_text"))
+    keyed = (posts.filter(F.col("raw_text").isNotNull())
+             .select("post_id", "group_name", "subset", norm.alias("norm"))
+             .filter(F.col("norm") != "")
+             .select("post_id", "group_name", "subset", F.sha2("norm", 256).alias("key")))
+    train = keyed.filter(F.col("subset") == "train")
+    test = keyed.filter(F.col("subset") == "test")
+    per_key = train.groupBy("key").agg(F.count(F.lit(1)).alias("n_train"),
+                                       F.min("post_id").alias("first_train_id"))
+    same = train.select("key", "group_name").distinct().withColumn("_same", F.lit(True))
+    return (test.join(per_key, "key")
+            .join(same, ["key", "group_name"], "left")
             .select("post_id", "n_train", "first_train_id",
                     F.coalesce("_same", F.lit(False)).alias("same_group")))
 
