@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from lexigraph.operators import classifiers as cl
 from lexigraph.operators import metrics as mt
@@ -66,6 +67,49 @@ def evaluate(scored: DataFrame, smoothing: float):
     return float(row[0]), float(row[1]), float(row[2])
 
 
+HISTORY_SCHEMA = "epoch int, split string, loss double, accuracy double, f1 double"
+
+
+def save_progress(spark, folder: str, state: dict, history: list, best) -> None:
+    """Write the full training state, the history and the best weights.
+
+    Written after every epoch under ``folder/progress``, so a fit can resume
+    after its driver is lost.
+    """
+    base = f"{folder}/progress"
+    spark.createDataFrame(tr.state_rows(state), tr.STATE_SCHEMA) \
+        .write.mode("overwrite").parquet(f"{base}/state")
+    spark.createDataFrame(history, HISTORY_SCHEMA).write.mode("overwrite").parquet(f"{base}/history")
+    p, s, epoch = best
+    if epoch is not None:
+        rows = tr.state_rows({**{f"p.{k}": v for k, v in p.items()},
+                              **{f"s.{k}": v for k, v in s.items()}})
+        (spark.createDataFrame(rows, tr.STATE_SCHEMA).withColumn("epoch", F.lit(int(epoch)))
+         .write.mode("overwrite").parquet(f"{base}/best"))
+
+
+def load_progress(spark, folder: str) -> tuple[FitResult, int]:
+    """``(result, next_epoch)`` of a fit saved by :func:`save_progress`."""
+    base = f"{folder}/progress"
+    state = tr.rows_state([(r["name"], r["chunk"], r["shape"], r["values"])
+                           for r in spark.read.parquet(f"{base}/state").collect()])
+    history = [tuple(r) for r in spark.read.parquet(f"{base}/history")
+               .orderBy("epoch", "split").collect()]
+    try:
+        best_rows = spark.read.parquet(f"{base}/best").collect()
+    except AnalysisException:
+        best_rows = []
+    if best_rows:
+        best = tr.rows_state([(r["name"], r["chunk"], r["shape"], r["values"]) for r in best_rows])
+        p, s, _, _ = tr.split_state(best)
+        epoch = int(best_rows[0]["epoch"])
+    else:
+        p, s, _, _ = tr.split_state(state)
+        epoch = None
+    last = max((h[0] for h in history), default=0)
+    return FitResult(p, s, history, epoch, state), last
+
+
 def fit_classifier(train: DataFrame, val: DataFrame, model: cl.Model, cfg: FitConfig,
                    folder: str, resume: FitResult | None = None,
                    start_epoch: int = 0, stop_after: int | None = None) -> FitResult:
@@ -73,9 +117,11 @@ def fit_classifier(train: DataFrame, val: DataFrame, model: cl.Model, cfg: FitCo
 
     An epoch improves when validation loss, accuracy or weighted F1 beats its
     best so far; the state of the last improving epoch is kept, and training
-    stops after ``patience`` epochs without improvement.  ``resume`` and
-    ``start_epoch`` continue an earlier fit with its history and state;
-    ``stop_after`` ends the fit after that many epochs (for staged runs).
+    stops after ``patience`` epochs without improvement.  Progress is saved
+    after every epoch; ``resume`` and ``start_epoch`` (see
+    :func:`load_progress`) continue an earlier fit with its history, best
+    checkpoint and early-stopping state.  ``stop_after`` ends the fit after
+    that many epochs.
     """
     spark = train.sparkSession
     n = train.count()
@@ -92,6 +138,8 @@ def fit_classifier(train: DataFrame, val: DataFrame, model: cl.Model, cfg: FitCo
     if resume is not None and resume.state is not None:
         state, history = resume.state, list(resume.history)
         best = (resume.params, resume.stats, resume.best_epoch)
+        if stopped(history, cfg.patience):
+            return resume
     else:
         p, s = cl.init_params(model, cfg.seed)
         state, history, best = tr.join_state(p, s, {}, 0), [], (p, s, None)
@@ -116,6 +164,7 @@ def fit_classifier(train: DataFrame, val: DataFrame, model: cl.Model, cfg: FitCo
         if flags and len(flags) == len(val_hist) and flags[-1][0]:
             best = ({k: v.copy() for k, v in p.items()}, {k: v.copy() for k, v in s.items()},
                     epoch + 1)
+        save_progress(spark, folder, state, history, best)
         if len(flags) < len(val_hist) or (flags and flags[-1][2]):
             break
     return FitResult(best[0], best[1], history, best[2], state)
@@ -126,3 +175,11 @@ def stopped(history: list, patience: int) -> bool:
     flags = walk_validation(val_hist, patience)
     return bool(flags) and flags[-1][2]
 
+
+
+def has_progress(spark, folder: str) -> bool:
+    try:
+        spark.read.parquet(f"{folder}/progress/history")
+        return True
+    except AnalysisException:
+        return False

@@ -23,7 +23,8 @@ from lexigraph.operators import labels as lb
 from lexigraph.operators import metrics as mt
 from lexigraph.operators import training as tr
 from lexigraph.operators import vocab as vb
-from lexigraph.operators.fitting import FitConfig, FitResult, fit_classifier, scored_frame
+from lexigraph.operators.fitting import (FitConfig, FitResult, fit_classifier, has_progress,
+                                         load_progress, scored_frame)
 from lexigraph.plans.inputs import BUDGET, MAX_SIZE, MIN_FREQ, MIN_PMI, TOP_K, WINDOW, Inputs
 from lexigraph.sources import corpora
 
@@ -179,10 +180,14 @@ def fit_cfg(cfg: RunConfig) -> FitConfig:
 _TRAINED: dict[tuple, str] = {}
 
 
-def train_run(spark: SparkSession, root: str, cfg: RunConfig) -> str:
-    """Train one run end to end; returns the folder of its model and results."""
+def train_run(spark: SparkSession, root: str, cfg: RunConfig, folder: str | None = None) -> str:
+    """Train one run end to end; returns the folder of its model and results.
+
+    Given the ``folder`` of an earlier attempt whose driver was lost, the
+    fit resumes from the progress saved there after its last epoch.
+    """
     inp = Inputs(spark, root)
-    folder = session.run_folder(spark, f"run-{cfg.run_id}")
+    folder = folder or session.run_folder(spark, f"run-{cfg.run_id}")
     docs = labelled_corpus(inp, cfg.dataset, cfg.seed)
     tokens = inp.keep(vb.tokenize(docs, inp.stops, keep=("label_id", "split")))
     train_tokens = tokens.filter(F.col("split") == "train")
@@ -194,9 +199,12 @@ def train_run(spark: SparkSession, root: str, cfg: RunConfig) -> str:
     classes = class_table(docs)
     n_terms, n_classes = vocab.count(), classes.count()
     model = make_model(cfg, int(n_terms), int(n_classes))
+    resume, start = None, 0
+    if has_progress(spark, f"{folder}/fit"):
+        resume, start = load_progress(spark, f"{folder}/fit")
     fit = fit_classifier(labelled.filter(F.col("split") == "train").drop("split"),
                          labelled.filter(F.col("split") == "val").drop("split"),
-                         model, fit_cfg(cfg), f"{folder}/fit")
+                         model, fit_cfg(cfg), f"{folder}/fit", resume=resume, start_epoch=start)
     save_model(spark, f"{folder}/model", model, fit, vocab, pmi, classes, cfg)
     history = spark.createDataFrame(
         [(cfg.run_id, e, s, l, a, f) for e, s, l, a, f in fit.history],

@@ -97,3 +97,21 @@ def test_state_rows_round_trip():
     state = {"p.w": np.arange(10000, dtype=float).reshape(100, 100), "t": np.array(3.0)}
     back = tr.rows_state(tr.state_rows(state))
     assert np.array_equal(back["p.w"], state["p.w"]) and float(back["t"]) == 3.0
+
+
+def test_resumed_fit_equals_uninterrupted_fit(spark, tmp_path):
+    from lexigraph.operators.fitting import load_progress
+    train = separable_graphs(spark, 64, 11)
+    val = separable_graphs(spark, 16, 12)
+    model = cl.Model("gcn", 12, 2, hidden=8, dropout=0.2)
+    cfg = FitConfig(epochs=4, patience=3, lr=0.01, batch_size=16, seed=3)
+    whole = fit_classifier(train, val, model, cfg, str(tmp_path / "whole"))
+    fit_classifier(train, val, model, cfg, str(tmp_path / "staged"), stop_after=2)
+    saved, next_epoch = load_progress(spark, str(tmp_path / "staged"))
+    assert next_epoch == 2
+    resumed = fit_classifier(train, val, model, cfg, str(tmp_path / "staged"), resume=saved,
+                             start_epoch=next_epoch)
+    assert [h[:2] for h in resumed.history] == [h[:2] for h in whole.history]
+    assert np.allclose([h[2] for h in resumed.history], [h[2] for h in whole.history])
+    assert resumed.best_epoch == whole.best_epoch
+    assert all(np.allclose(resumed.params[k], whole.params[k]) for k in whole.params)
