@@ -51,3 +51,29 @@ def test_csv_column_inference(spark, tmp_path):
     (path / "a.csv").write_text('body,y\n"x, y",1\n')
     df = csv_io.read_labeled_csv(spark, str(path))
     assert [tuple(r) for r in df.select("text", "label").collect()] == [("x, y", "1")]
+
+
+def test_read_class_files_latin1(spark, tmp_path):
+    from lexigraph.sources.files import read_class_files
+    (tmp_path / "pos.txt").write_bytes("café au lait\n\n  padded  \r\n".encode("latin-1"))
+    (tmp_path / "neg.txt").write_bytes("bad\nbad\n".encode("latin-1"))
+    docs = read_class_files(spark, {"positive": str(tmp_path / "pos.txt"),
+                                    "negative": str(tmp_path / "neg.txt")})
+    got = sorted((r.label, r.text) for r in docs.collect())
+    assert got == [("negative", "bad"), ("negative", "bad"), ("positive", "café au lait"),
+                   ("positive", "padded")]
+    assert sorted(r.doc_id for r in docs.collect()) == [0, 1, 2, 3]
+
+
+def test_read_class_folders_selects_subset_and_groups(spark, tmp_path):
+    from lexigraph.sources.files import read_class_folders
+    for sub, group, name, text in [("train", "sci.space", "1", "orbit"), ("train", "rec.autos", "2", "car"),
+                                   ("test", "sci.space", "3", "moon")]:
+        folder = tmp_path / sub / group
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode("latin-1"))
+    got = sorted((r.split, r.label, r.text) for r in read_class_folders(spark, str(tmp_path)).collect())
+    assert got == [("test", "sci.space", "moon"), ("train", "rec.autos", "car"),
+                   ("train", "sci.space", "orbit")]
+    only = read_class_folders(spark, str(tmp_path), ["sci.space"], "train").collect()
+    assert [(r.label, r.text) for r in only] == [("sci.space", "orbit")]
