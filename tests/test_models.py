@@ -115,3 +115,27 @@ def test_resumed_fit_equals_uninterrupted_fit(spark, tmp_path):
     assert np.allclose([h[2] for h in resumed.history], [h[2] for h in whole.history])
     assert resumed.best_epoch == whole.best_epoch
     assert all(np.allclose(resumed.params[k], whole.params[k]) for k in whole.params)
+
+
+@pytest.mark.parametrize("dataset,kind", [("reviews", "sage"), ("news", "gat")])
+def test_train_run_end_to_end(spark, data_dir, dataset, kind):
+    from lexigraph.plans import model_jobs as mj
+    root = f"{data_dir}/sf0.001"
+    cfg = mj.RunConfig(run_id=7, dataset=dataset, model_kind=kind, hidden_dim=16, num_heads=4,
+                       max_epochs=2, patience=2, min_freq=2)
+    folder = mj.train_run(spark, root, cfg)
+    report = {r.name: r for r in spark.read.parquet(f"{folder}/report").collect()}
+    assert {"accuracy", "macro avg", "weighted avg"} <= set(report)
+    stored = mj.load_model(spark, f"{folder}/model")
+    assert stored.model.kind == kind and stored.config.dataset == dataset
+    history = spark.read.parquet(f"{folder}/history").collect()
+    assert {r.split for r in history} == {"train", "val"}
+    requests = spark.createDataFrame(
+        # Made-up requests for the test, one of them empty.
+        [(1, dataset, "a great product, would buy again"), (2, dataset, "")],
+        "request_id long, dataset string, text string")
+    preds = {r.request_id: r for r in mj.request_classifier(
+        {dataset: stored}, ["the"], spark.createDataFrame([("bought", "buy")], "form string, lemma string"))
+        (requests).collect()}
+    assert preds[1].pred_label != "unknown"
+    assert abs(sum(preds[1].probabilities.values()) - 1.0) < 1e-6
