@@ -1,8 +1,9 @@
 """NumPy kernels of the graph classifiers: forward and backward passes.
 
 A batch is the disjoint union of several document graphs.  Node features
-are one value per node with the node's term id (at most one non-zero per
-row of the reference's dense matrix), so the input layer is a row lookup.
+are one value per node with the node's term id (a dense node-by-vocabulary
+matrix would hold at most one non-zero per row), so the input layer is a
+row lookup.
 Messages flow along ``src → dst`` and an edge row counts ``mult`` times.
 
 Three models (per-layer formulas follow the published layers: Kipf and
