@@ -5,6 +5,8 @@ Vocabulary and PMI are fitted on training posts and applied to every post.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,21 +20,28 @@ from lexigraph.plans.sql_common import COOC_CTE, NODES_CTE
 
 
 class GraphInputs(Inputs):
-    """Inputs plus the intermediate graph tables, built lazily."""
+    """Inputs plus the intermediate graph tables, each built once and kept.
+
+    The node table, the linked edges and the first softmaxed edges each
+    feed several branches of a job's plan, so they are materialised in the
+    shared checkpoint folder on first use.
+    """
 
-    @property
+    @cached_property
     def nodes(self) -> DataFrame:
-        return gr.graph_nodes(self.tokens, self.vocab)
+        return self.keep(gr.graph_nodes(self.tokens, self.vocab))
 
-    @property
+    @cached_property
     def linked(self) -> DataFrame:
-        return gr.pmi_edges(self.nodes, self.pmi, WINDOW, MIN_PMI)
+        return self.keep(gr.pmi_edges(self.nodes, self.pmi, WINDOW, MIN_PMI))
+
+    @cached_property
+    def fallback(self) -> DataFrame:
+        return gr.fallback_edges(self.nodes, self.linked)
 
-    @property
+    @cached_property
     def first_edges(self) -> DataFrame:
-        nodes = self.nodes
-        linked = gr.pmi_edges(nodes, self.pmi, WINDOW, MIN_PMI)
-        return gr.softmax_edges(linked.unionByName(gr.fallback_edges(nodes, linked)))
+        return self.keep(gr.softmax_edges(self.linked.unionByName(self.fallback)))
 
 
 def graph_nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -53,9 +62,7 @@ def pmi_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def fallback_edges(spark: SparkSession, root: str) -> DataFrame:
     """Full node-pair sets of posts with nodes but no PMI edge."""
-    inp = GraphInputs(spark, root)
-    nodes = inp.nodes
-    return gr.fallback_edges(nodes, gr.pmi_edges(nodes, inp.pmi, WINDOW, MIN_PMI))
+    return GraphInputs(spark, root).fallback
 
 
 def softmax_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -131,9 +138,7 @@ def graph_preview(spark: SparkSession, root: str, max_nodes: int = 20) -> DataFr
 def graph_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Per-post graph profile and which construction branches apply."""
     inp = GraphInputs(spark, root)
-    nodes = inp.nodes
-    linked = gr.pmi_edges(nodes, inp.pmi, WINDOW, MIN_PMI)
-    fallback = gr.fallback_edges(nodes, linked)
+    nodes, linked, fallback = inp.nodes, inp.linked, inp.fallback
     pairs = linked.groupBy("doc_id").agg((F.count(F.lit(1)) / 2).cast("long").alias("linked_pairs"),
                                          F.sum("mult").cast("long").alias("_pe"))
     fb = fallback.groupBy("doc_id").agg(F.sum("mult").cast("long").alias("_fe"))
