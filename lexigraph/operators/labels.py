@@ -119,7 +119,7 @@ def stratified_split(docs: DataFrame, test: float = 0.2, val: float = 0.1,
     counts = _largest_remainder(counts, val, "_v_total", "q_val").select("label_id", "q_test", "q_val")
     ranked = ordered_rank(docs.select("doc_id", "label_id", seeded_key("doc_id", seed).alias("_key")),
                           ["_key", "doc_id"], ["label_id"])
-    return (ranked.join(F.broadcast(counts), "label_id")
+    return (ranked.join(counts, "label_id")
             .select("doc_id", "label_id",
                     F.when(F.col("rank") <= F.col("q_test"), "test")
                     .when(F.col("rank") <= F.col("q_test") + F.col("q_val"), "val")

@@ -56,7 +56,7 @@ def write_results(scored: DataFrame, report: DataFrame, curves: DataFrame, runs:
     """
     keys = runs.select("run_id", "dataset", "model_kind")
     for name, df in zip(RESULT_TABLES, (scored, report, curves)):
-        (df.join(F.broadcast(keys), "run_id")
+        (df.join(keys, "run_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dataset", "model_kind", "run_id").parquet(f"{path}/{name}"))
 
