@@ -96,18 +96,17 @@ def forward(m: Model, p, s, batch: gnn.Batch, train: bool, rng, node_level: bool
     if m.kind == "gcn":
         z0 = gnn.embed(p, batch)
         b0 = gnn.batch_norm(p, s, "bn0", z0, train, c)
-        h0 = gnn.gelu(b0)
+        h0 = gnn.gelu(b0, c, "g0")
         u1 = gnn.batch_norm(p, s, "bn1", gnn.gcn_conv(p, "conv1", h0, batch, c), train, c)
-        h1 = gnn.dropout(gnn.gelu(u1), r, rng, train, c, "d1")
+        h1 = gnn.dropout(gnn.gelu(u1, c, "g1"), r, rng, train, c, "d1")
         u2 = gnn.batch_norm(p, s, "bn2", gnn.gcn_conv(p, "conv2", h0 + h1, batch, c), train, c)
-        h2 = gnn.dropout(gnn.gelu(u2), r, rng, train, c, "d2")
+        h2 = gnn.dropout(gnn.gelu(u2, c, "g2"), r, rng, train, c, "d2")
         u3 = gnn.batch_norm(p, s, "bn3", gnn.gcn_conv(p, "conv3", h1 + h2, batch, c), train, c)
-        h3 = gnn.gelu(u3)
+        h3 = gnn.gelu(u3, c, "g3")
         g = gnn.mean_pool(h3, batch)
         v = gnn.linear(p, "head1", g, c)
-        a = gnn.dropout(gnn.gelu(v), r, rng, train, c, "d3")
+        a = gnn.dropout(gnn.gelu(v, c, "gh"), r, rng, train, c, "d3")
         logits = gnn.linear(p, "head2", a, c)
-        c.update(b0=b0, u1=u1, u2=u2, u3=u3, v=v)
     elif m.kind == "gat":
         h0 = gnn.embed(p, batch)
         a1 = gnn.gat_conv(p, "att1", h0, batch, m.heads, train, r, rng, c)
@@ -152,19 +151,19 @@ def backward(m: Model, p, batch: gnn.Batch, c, dlogits):
     grads = {k: np.zeros_like(v) for k, v in p.items()}
     if m.kind == "gcn":
         da = gnn.linear_back(p, grads, "head2", dlogits, c)
-        dv = gnn.dropout_back(da, c, "d3") * gnn.gelu_grad(c["v"])
+        dv = gnn.gelu_back(gnn.dropout_back(da, c, "d3"), c, "gh")
         dh3 = gnn.mean_pool_back(gnn.linear_back(p, grads, "head1", dv, c), batch)
-        du3 = gnn.batch_norm_back(p, grads, "bn3", dh3 * gnn.gelu_grad(c["u3"]), c)
+        du3 = gnn.batch_norm_back(p, grads, "bn3", gnn.gelu_back(dh3, c, "g3"), c)
         dsum3 = gnn.gcn_conv_back(p, grads, "conv3", du3, batch, c)      # d(h1 + h2)
         dh2 = dsum3
-        du2 = gnn.batch_norm_back(p, grads, "bn2", gnn.dropout_back(dh2, c, "d2")
-                                  * gnn.gelu_grad(c["u2"]), c)
+        du2 = gnn.batch_norm_back(p, grads, "bn2",
+                                  gnn.gelu_back(gnn.dropout_back(dh2, c, "d2"), c, "g2"), c)
         dsum2 = gnn.gcn_conv_back(p, grads, "conv2", du2, batch, c)      # d(h0 + h1)
         dh1 = dsum3 + dsum2
-        du1 = gnn.batch_norm_back(p, grads, "bn1", gnn.dropout_back(dh1, c, "d1")
-                                  * gnn.gelu_grad(c["u1"]), c)
+        du1 = gnn.batch_norm_back(p, grads, "bn1",
+                                  gnn.gelu_back(gnn.dropout_back(dh1, c, "d1"), c, "g1"), c)
         dh0 = dsum2 + gnn.gcn_conv_back(p, grads, "conv1", du1, batch, c)
-        dz0 = gnn.batch_norm_back(p, grads, "bn0", dh0 * gnn.gelu_grad(c["b0"]), c)
+        dz0 = gnn.batch_norm_back(p, grads, "bn0", gnn.gelu_back(dh0, c, "g0"), c)
         gnn.embed_back(grads, batch, dz0)
     elif m.kind == "gat":
         da = gnn.linear_back(p, grads, "head2", dlogits, c)

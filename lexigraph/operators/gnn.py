@@ -140,12 +140,23 @@ def _erf(x):
     return s * y
 
 
-def gelu(x):
-    return x * 0.5 * (1.0 + _erf(x / SQRT2))
+def gelu(x, cache=None, name=None):
+    """``x · Φ(x)``; with a cache, ``Φ(x)`` is kept for the backward pass."""
+    cdf = 0.5 * (1.0 + _erf(x / SQRT2))
+    if cache is not None:
+        cache[name] = (x, cdf)
+    return x * cdf
 
 
-def gelu_grad(x):
-    return 0.5 * (1.0 + _erf(x / SQRT2)) + x * INV_SQRT_2PI * np.exp(-0.5 * x * x)
+def gelu_grad(x, cdf=None):
+    if cdf is None:
+        cdf = 0.5 * (1.0 + _erf(x / SQRT2))
+    return cdf + x * INV_SQRT_2PI * np.exp(-0.5 * x * x)
+
+
+def gelu_back(dy, cache, name):
+    x, cdf = cache[name]
+    return dy * gelu_grad(x, cdf)
 
 
 def elu(x):
