@@ -5,6 +5,7 @@ Vocabulary and PMI are fitted on training posts and applied to every post.
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,9 @@ from lexigraph.plans.inputs import BUDGET, MAX_SIZE, MIN_FREQ, MIN_PMI, TOP_K, W
 from lexigraph.plans.sql_common import COOC_CTE, NODES_CTE
 
 
+log = logging.getLogger(__name__)
+
+
 class GraphInputs(Inputs):
     """Inputs plus the intermediate graph tables, each built once and kept.
 
@@ -78,14 +82,18 @@ def sparsify_edges(spark: SparkSession, root: str) -> DataFrame:
 def add_virtual_node(spark: SparkSession, root: str) -> DataFrame:
     """Virtual-node loops of posts with more than one word node.
 
-    The node table with the virtual nodes appended is built alongside; the
-    returned rows are the new edges.
+    The node table with the virtual nodes appended and the new edge rows are
+    written to a run folder; the returned rows are the new edges, read back.
     """
     nodes, edges = virtual_node_tables(spark, root)
-    return edges
+    folder = session.run_folder(spark, "virtual-nodes")
+    nodes.write.mode("overwrite").parquet(f"{folder}/nodes")
+    edges.write.mode("overwrite").parquet(f"{folder}/edges")
+    return spark.read.parquet(f"{folder}/edges")
 
 
 def virtual_node_tables(spark: SparkSession, root: str):
+    """``(nodes, edges)``: featured word nodes plus virtual nodes, and the virtual loops."""
     inp = GraphInputs(spark, root)
     nodes = inp.nodes
     counts = gr.node_counts(nodes)
@@ -94,8 +102,15 @@ def virtual_node_tables(spark: SparkSession, root: str):
 
 
 def validate_graphs(spark: SparkSession, root: str) -> DataFrame:
-    """Training-ready edges: empty graphs dropped, endpoints clamped, weights filled."""
+    """Training-ready edges: empty graphs dropped, endpoints clamped, weights filled.
+
+    The number of dropped graphs is written beside the edges and logged.
+    """
     edges, dropped = validated_graphs(spark, root)
+    folder = session.run_folder(spark, "validated")
+    dropped.write.mode("overwrite").parquet(f"{folder}/dropped")
+    log.info("validate_graphs dropped %d graphs without edges",
+             spark.read.parquet(f"{folder}/dropped").first()["dropped"])
     return edges
 
 

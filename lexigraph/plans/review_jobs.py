@@ -77,7 +77,10 @@ def export_corpus_csv(spark: SparkSession, root: str) -> DataFrame:
     corpus, _ = ingest.ingest_reviews(Inputs(spark, root).table("review_rows"))
     path = session.run_folder(spark, "corpus-csv")
     csv_io.write_corpus_csv(corpus, path)
-    return csv_io.read_labeled_csv(spark, path).select("text", "label")
+    back = csv_io.read_labeled_csv(spark, path).select("text", "label")
+    if not csv_io.same_rows(back, corpus.select("text", "label")):
+        raise ValueError(f"the CSV folder {path} does not read back to the corpus")
+    return back
 
 
 def ingest_polarity_files(spark: SparkSession, root: str) -> DataFrame:

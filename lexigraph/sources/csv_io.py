@@ -40,3 +40,8 @@ def read_labeled_csv(spark: SparkSession, path: str, multiline: bool = True) ->
     if label is None:
         renamed = renamed.withColumn("label", F.lit(0))
     return renamed
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two frames hold the same multiset of rows (compared by shuffle)."""
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
