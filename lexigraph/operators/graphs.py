@@ -195,12 +195,16 @@ def _prune(over: DataFrame, k: int) -> DataFrame:
             .select(*EDGE_COLUMNS))
 
 
-def virtual_node_edges(counts: DataFrame) -> DataFrame:
+def virtual_node_edges(counts: DataFrame, mode: str = "loops") -> DataFrame:
     """Virtual-node rows for documents with ``n > 1`` word nodes.
 
     A loop of weight 0.5 on every word node, and one loop with ``mult = n``
-    on the new node ``n``.
+    on the new node ``n``; the virtual node stays isolated but enters the
+    pooled mean.  ``mode='hub'`` instead links the virtual node to every
+    word node in both directions (weight 0.5), keeping the loops.
     """
+    if mode not in ("loops", "hub"):
+        raise ValueError(f"mode must be 'loops' or 'hub', not {mode!r}")
     multi = counts.filter(F.col("n") > 1)
     loops = (multi.select("doc_id", "n", F.explode(F.sequence(F.lit(0), F.col("n"))).alias("i"))
              .select("doc_id", F.col("i").cast("int").alias("src"),
@@ -208,7 +212,28 @@ def virtual_node_edges(counts: DataFrame) -> DataFrame:
                      F.when(F.col("i") == F.col("n"), F.col("n")).otherwise(1)
                      .cast("int").alias("mult"),
                      F.lit(0.5).alias("weight")))
-    return loops
+    if mode == "loops":
+        return loops
+    words = multi.select("doc_id", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
+    spokes = F.explode(F.array(
+        F.struct(F.col("i").alias("src"), F.col("n").alias("dst")),
+        F.struct(F.col("n").alias("src"), F.col("i").alias("dst"))))
+    hub = (words.select("doc_id", spokes.alias("e"))
+           .select("doc_id", F.col("e.src").cast("int").alias("src"),
+                   F.col("e.dst").cast("int").alias("dst"), F.lit("hub").alias("kind"),
+                   F.lit(1).alias("mult"), F.lit(0.5).alias("weight")))
+    return loops.unionByName(hub)
+
+
+def vocab_idf(train_tokens: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``(term_id, idf)``: smoothed document IDF of the real vocabulary terms.
+
+    An alternative rarity factor for :func:`node_features` that, unlike
+    ``ln(V / (f + 1))``, stays positive however large the corpus grows.
+    """
+    idf = vb.document_idf(train_tokens)
+    return (idf.join(F.broadcast(vb.real_terms(vocab).select("term", "term_id")), "term")
+            .select("term_id", "idf"))
 
 
 def virtual_nodes(counts: DataFrame) -> DataFrame:
@@ -280,7 +305,8 @@ def _fallback_candidates(counts: DataFrame, k: int) -> DataFrame:
 
 
 def build_graphs(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, w: int = 5,
-                 min_pmi: float = 0.1, budget: int = 1500, k: int = 10, keep=None):
+                 min_pmi: float = 0.1, budget: int = 1500, k: int = 10, keep=None,
+                 idf: DataFrame | None = None, virtual: str = "loops"):
     """``(nodes, edges)`` of every document.
 
     PMI and fallback edges are softmaxed; graphs over ``budget`` entries are
@@ -288,11 +314,13 @@ def build_graphs(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, w: int = 5
     virtual node and a last softmax.  A document without nodes gets one
     placeholder node and no edges.  ``keep`` (for example a checkpoint)
     materialises the node table, the linked pairs and the pruned edges,
-    each of which feeds several branches of the plan.
+    each of which feeds several branches of the plan.  ``idf`` replaces the
+    node rarity factor (see :func:`vocab_idf`); ``virtual='hub'`` links the
+    virtual node to every word node.
     """
     keep = keep or (lambda df: df)
     nodes = keep(graph_nodes(tokens, vocab))
-    feats = node_features(nodes, vocab)
+    feats = node_features(nodes, vocab, idf)
     counts = node_counts(nodes)
     linked = keep(pmi_edges(nodes, pmi, w, min_pmi))
     lonely = counts.join(linked.select("doc_id").distinct(), "doc_id", "left_anti")
@@ -311,7 +339,7 @@ def build_graphs(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, w: int = 5
     multi = counts.filter(F.col("n") > 1).select("doc_id")
     single = second.join(multi, "doc_id", "left_anti")
     boosted = softmax_edges(second.join(multi, "doc_id", "left_semi")
-                            .unionByName(virtual_node_edges(counts)))
+                            .unionByName(virtual_node_edges(counts, virtual)))
     edges = single.unionByName(boosted)
     empty = (tokens.select("doc_id").join(counts, "doc_id", "left_anti")
              .select("doc_id", F.lit(0).alias("node"), F.lit(None).cast("int").alias("term_id"),

@@ -94,3 +94,16 @@ def test_layer_example(spark):
     assert all(math.isclose(r.s, 1.0) for r in sums)
     mx = {r.node: r.h[0] for r in pg.sage_aggregate(flat, edges, "max").collect()}
     assert mx == pytest.approx({0: 2 + 1, 1: 2 + 2, 2: 0.0})
+
+
+def test_hub_virtual_node_and_document_idf(fitted):
+    tokens, vocab, _, pmi = fitted
+    nodes, edges = gr.build_graphs(tokens, vocab, pmi, w=2, min_pmi=0.1, virtual="hub",
+                                   idf=gr.vocab_idf(tokens, vocab))
+    hub = {(r.src, r.dst) for r in edges.filter("doc_id = 1 AND kind = 'hub'").collect()}
+    assert hub == {(0, 3), (3, 0), (1, 3), (3, 1), (2, 3), (3, 2)}
+    totals = edges.groupBy("doc_id").agg(F.sum(F.col("mult") * F.col("weight")).alias("t"))
+    assert all(math.isclose(r.t, 1.0, abs_tol=1e-9) for r in totals.collect())
+    # red appears in 2 of 5 documents: idf = ln(6 / 3) + 1; one of its 4 tokens in doc 1.
+    x = {(r.doc_id, r.node): r.x for r in nodes.collect()}
+    assert x[(1, 0)] == pytest.approx(0.5 * (math.log(2) + 1))
