@@ -162,3 +162,19 @@ def compare_runs(summary: DataFrame, runs: DataFrame) -> DataFrame:
     stack = ", ".join(f"'{m}', {m}" for m in METRICS)
     return named.selectExpr("model", f"stack({len(METRICS)}, {stack}) as (metric, value)") \
         .select("metric", "model", F.round("value", 4).alias("value"))
+
+
+def top_confusions(scored: DataFrame, top: int = 5) -> DataFrame:
+    """``(run_id, rank, label_id, pred_id, n, share)``: each run's commonest errors.
+
+    ``share`` is the part of the run's misclassified rows in that cell;
+    ties go to the smaller label_id, then pred_id.
+    """
+    errors = (scored.filter(F.col("label_id") != F.col("pred_id"))
+              .groupBy("run_id", "label_id", "pred_id").agg(F.count(F.lit(1)).alias("n")))
+    per_run = Window.partitionBy("run_id")
+    order = per_run.orderBy(F.col("n").desc(), "label_id", "pred_id")
+    return (errors.withColumn("rank", F.row_number().over(order).cast("int"))
+            .withColumn("share", F.col("n") / F.sum("n").over(per_run))
+            .filter(F.col("rank") <= top)
+            .select("run_id", "rank", "label_id", "pred_id", "n", "share"))

@@ -180,3 +180,17 @@ SELECT 'accuracy' AS metric, model, round(accuracy, 4) AS value FROM named
 UNION ALL SELECT 'precision', model, round(precision, 4) FROM named
 UNION ALL SELECT 'recall', model, round(recall, 4) FROM named
 UNION ALL SELECT 'f1', model, round(f1, 4) FROM named"""
+
+
+def top_confusions(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
+    """The five commonest true-to-predicted errors of each run."""
+    scored, _ = _scored(spark, root)
+    return mt.top_confusions(scored, top)
+
+
+TOP_CONFUSIONS_SQL = f"""WITH {SCORED_CTE},
+e AS (SELECT run_id, label_id, pred_id, count(*) AS n FROM scored
+      WHERE label_id <> pred_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY n DESC, label_id, pred_id) AS rank,
+             n / sum(n) OVER (PARTITION BY run_id) AS share FROM e)
+SELECT run_id, rank::INTEGER AS rank, label_id, pred_id, n::BIGINT AS n, share FROM r WHERE rank <= 5"""
