@@ -48,7 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     visible to executors on other hosts.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
         if root:
