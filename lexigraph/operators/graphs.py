@@ -312,9 +312,9 @@ def build_graphs(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, w: int = 5
     PMI and fallback edges are softmaxed; graphs over ``budget`` entries are
     pruned and softmaxed again; graphs with more than one node get the
     virtual node and a last softmax.  A document without nodes gets one
-    placeholder node and no edges.  ``keep`` (for example a checkpoint)
-    materialises the node table, the linked pairs and the pruned edges,
-    each of which feeds several branches of the plan.  ``idf`` replaces the
+    placeholder node and no edges.  ``keep`` (for example a persist or a
+    checkpoint) is applied to the node table, the linked pairs and the
+    pruned edges, each of which feeds several branches of the plan.  ``idf`` replaces the
     node rarity factor (see :func:`vocab_idf`); ``virtual='hub'`` links the
     virtual node to every word node.
     """

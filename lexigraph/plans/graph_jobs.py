@@ -24,20 +24,19 @@ log = logging.getLogger(__name__)
 
 
 class GraphInputs(Inputs):
-    """Inputs plus the intermediate graph tables, each built once and kept.
+    """Inputs plus the intermediate graph tables, each built once per job.
 
-    The node table, the linked edges and the first softmaxed edges each
-    feed several branches of a job's plan, so they are materialised in the
-    shared checkpoint folder on first use.
+    The node table and the linked edges feed several branches of a job's
+    plan, so they are persisted on first use.
     """
 
     @cached_property
     def nodes(self) -> DataFrame:
-        return self.keep(gr.graph_nodes(self.tokens, self.vocab))
+        return session.reuse(gr.graph_nodes(self.tokens, self.vocab))
 
     @cached_property
     def linked(self) -> DataFrame:
-        return self.keep(gr.pmi_edges(self.nodes, self.pmi, WINDOW, MIN_PMI))
+        return session.reuse(gr.pmi_edges(self.nodes, self.pmi, WINDOW, MIN_PMI))
 
     @cached_property
     def fallback(self) -> DataFrame:
@@ -45,7 +44,7 @@ class GraphInputs(Inputs):
 
     @cached_property
     def first_edges(self) -> DataFrame:
-        return self.keep(gr.softmax_edges(self.linked.unionByName(self.fallback)))
+        return gr.softmax_edges(self.linked.unionByName(self.fallback))
 
 
 def graph_nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -231,7 +230,7 @@ def build_document_graphs(spark: SparkSession, root: str) -> DataFrame:
     folder = session.run_folder(spark, "graphs")
     vocab, _, pmi = fit_statistics(inp, f"{folder}/stats")
     nodes, edges = gr.build_graphs(inp.tokens, vocab, pmi, WINDOW, MIN_PMI, BUDGET, TOP_K,
-                                   keep=inp.keep)
+                                   keep=session.reuse)
     nodes.write.mode("overwrite").parquet(f"{folder}/nodes")
     edges.write.mode("overwrite").parquet(f"{folder}/edges")
     return spark.read.parquet(f"{folder}/edges")

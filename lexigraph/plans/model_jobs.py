@@ -154,7 +154,7 @@ def document_graphs(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, cfg: Ru
     """
     spark = tokens.sparkSession
     nodes, edges = gr.build_graphs(tokens, vocab, pmi, cfg.window, cfg.min_pmi, BUDGET, TOP_K,
-                                   keep=session.keep)
+                                   keep=session.reuse)
     nodes.write.mode("overwrite").parquet(f"{folder}/nodes")
     edges.write.mode("overwrite").parquet(f"{folder}/edges")
     nodes = spark.read.parquet(f"{folder}/nodes")

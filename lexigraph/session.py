@@ -100,3 +100,13 @@ def keep(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def reuse(df):
+    """Persist ``df`` (memory, spilling to disk) for reuse within one job.
+
+    Unlike :func:`keep` this writes nothing to the shared folder; a lost
+    executor's blocks are recomputed from the lineage.
+    """
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
