@@ -9,7 +9,6 @@ continuously (``once=False``) the same plans follow new files as they land.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexigraph import session
 from lexigraph.plans.inputs import Inputs
