@@ -23,6 +23,12 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The status store keeps every finished query's plan; with long jobs of
+    # many large plans that fills the driver's heap, so keep only recent ones.
+    "spark.sql.ui.retainedExecutions": "50",
+    "spark.ui.retainedJobs": "200",
+    "spark.ui.retainedStages": "200",
+    "spark.ui.retainedTasks": "10000",
 }
 
 
@@ -103,10 +109,11 @@ def keep(df):
 
 
 def reuse(df):
-    """Persist ``df`` (memory, spilling to disk) for reuse within one job.
+    """Persist ``df`` on the executors' disks for reuse within one job.
 
     Unlike :func:`keep` this writes nothing to the shared folder; a lost
-    executor's blocks are recomputed from the lineage.
+    executor's blocks are recomputed from the lineage.  Disk-only storage
+    keeps large intermediate tables off the executors' heaps.
     """
     from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.persist(StorageLevel.DISK_ONLY)

@@ -13,6 +13,10 @@ def spark(tmp_path_factory):
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", str(ckpt))
+               .config("spark.driver.memory", "4g")
+               .config("spark.sql.ui.retainedExecutions", "50")
+               .config("spark.ui.retainedJobs", "200")
+               .config("spark.ui.retainedStages", "200")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
