@@ -230,7 +230,8 @@ def train_epoch(train: DataFrame, model: cl.Model, state: dict, *, batch_size: i
         rows = average_state(shards).collect()
     finally:
         shards.unpersist()
-        bc.unpersist()
+        # The state of every epoch would otherwise stay on the driver.
+        bc.destroy()
     new = rows_state([(r["name"], r["chunk"], r["shape"], r["values"]) for r in rows])
     n = max(int(totals[0] or 0), 1)
     return new, float(totals[1] or 0.0) / n, float(totals[2] or 0) / n
