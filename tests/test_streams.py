@@ -100,3 +100,35 @@ def test_training_monitor_matches_batch_curves(spark, tmp_path):
     batch = hs.training_curves(hs.merge_epoch_log(spark.createDataFrame(rows, schema)), runs)
     assert got.epochs == batch.count() == 3
     assert got.selected_epoch == 3 and got.best_loss == 0.5 and not got.stopped
+
+
+def test_score_requests_classifies_each_request_once(spark, tmp_path):
+    import numpy as np
+    from lexigraph.operators import classifiers as cl
+    from lexigraph.operators.fitting import FitResult
+    from lexigraph.plans import model_jobs as mj
+    model = cl.Model("gcn", 4, 2, hidden=8)
+    params, stats = cl.init_params(model, 1)
+    vocab = spark.createDataFrame([("apple", 0, 5), ("pear", 1, 5), ("<PAD>", 2, 0), ("<UNK>", 3, 0)],
+                                  "term string, term_id int, freq long")
+    pmi = spark.createDataFrame([], "term_a int, term_b int, pmi double")
+    classes = spark.createDataFrame([("fruit", 0), ("other", 1)], "label string, label_id int")
+    cfg = mj.RunConfig(run_id=3, dataset="news", model_kind="gcn", hidden_dim=8)
+    mj.save_model(spark, str(tmp_path / "model"), model, FitResult(params, stats, [], 1),
+                  vocab, pmi, classes, cfg)
+    stored = mj.load_model(spark, str(tmp_path / "model"))
+    lemmas = spark.createDataFrame([("apples", "apple")], "form string, lemma string")
+    classify = mj.request_classifier({"news": stored}, ["the"], lemmas)
+    src, h = tmp_path / "in", dt.timedelta(hours=1)
+    requests = sj.request_table(spark, str(tmp_path / "requests"))
+    preds = str(tmp_path / "preds")
+    # Made-up requests for the test; request 1 is delivered again after a restart.
+    drop_file(spark, [(1, "news", "apples and pears", T0, T0 + h), (2, "reviews", "fine", T0, T0 + h)], src)
+    sj.score_requests(stream_of(spark, src), requests, preds, classify, str(tmp_path / "ckpt")).awaitTermination()
+    drop_file(spark, [(1, "news", "apples and pears", T0, T0 + 9 * h), (3, "news", "pear", T0, T0 + 9 * h)], src)
+    sj.score_requests(stream_of(spark, src), requests, preds, classify, str(tmp_path / "ckpt")).awaitTermination()
+    rows = spark.read.parquet(preds).collect()
+    assert sorted(r.request_id for r in rows) == [1, 2, 3]
+    by_id = {r.request_id: r for r in rows}
+    assert by_id[2].pred_label == "unknown" and by_id[2].run_id is None
+    assert by_id[1].run_id == 3 and np.isclose(sum(by_id[1].probabilities.values()), 1.0)
