@@ -2,9 +2,11 @@
 
 Edges are rows ``(doc_id, src, dst, kind, mult, weight)``: ``mult`` is how
 many identical entries the graph holds and ``weight`` the weight of one.
-Every step is keyed by ``doc_id``; apart from the join to the PMI table,
-which is keyed by term pair, the steps run inside the document partitioning
-that the corpus already has.
+Every step is keyed by ``doc_id``, so the shuffles it needs are by
+document (or document and node, which the document partitioning already
+satisfies); the only other shuffle is the join to the PMI table, keyed by
+the unordered term pair.  Vocabulary lookups are broadcast, as the
+vocabulary is capped.
 """
 
 from __future__ import annotations

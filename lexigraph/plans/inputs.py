@@ -1,7 +1,9 @@
 """Shared inputs of the jobs: corpora, stop list, tokens and fitted tables.
 
-Each job builds its plan from these pieces; nothing here runs an action
-except reading the fixed-size stop list.
+Each job builds its plan from these pieces.  The stop list (a fixed word
+list) is read once; tokens and the fitted vocabulary, co-occurrence and PMI
+tables are checkpointed to the shared folder on first use, since every
+later step of a job reads them.
 """
 
 from __future__ import annotations
