@@ -240,3 +240,18 @@ def lemmatize(docs: DataFrame, stops: Sequence[str] | None, lemmas: DataFrame) -
     return (docs.select("doc_id").join(mapped, "doc_id", "left")
             .select("doc_id", F.coalesce(F.transform("s", lambda x: x["l"]),
                                          F.array().cast("array<string>")).alias("lemmas")))
+
+
+def vocab_from_list(terms: DataFrame, column: str = "terms") -> DataFrame:
+    """A vocabulary given as one ordered array of terms, as ``(term, term_id, freq)``.
+
+    Ids are array positions; frequencies are unknown and set to 0.
+    """
+    return (terms.select(F.posexplode(column).alias("term_id", "term"))
+            .select("term", F.col("term_id").cast("int"), F.lit(0).cast("long").alias("freq")))
+
+
+def vocab_from_map(mapping: DataFrame, column: str = "ids") -> DataFrame:
+    """A vocabulary given as one term-to-index map, as ``(term, term_id, freq)``."""
+    return (mapping.select(F.explode(column).alias("term", "term_id"))
+            .select("term", F.col("term_id").cast("int"), F.lit(0).cast("long").alias("freq")))

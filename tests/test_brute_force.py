@@ -63,3 +63,16 @@ def test_cooccurrence_matches_python(spark):
                for r in vb.doc_cooccurrence(tokens, vocab, 5).collect()}
     assert got_doc == dict(per_doc)
     assert len(ids) == 6
+
+
+def test_vocabulary_list_and_map_forms(spark):
+    listed = spark.createDataFrame([(["red", "fox", "<PAD>", "<UNK>"],)], "terms array<string>")
+    mapped = spark.createDataFrame([({"red": 0, "fox": 1, "<PAD>": 2, "<UNK>": 3},)],
+                                   "ids map<string,int>")
+    a = sorted(vb.vocab_from_list(listed).collect())
+    b = sorted(vb.vocab_from_map(mapped).collect())
+    assert a == b
+    assert {r.term: r.term_id for r in a} == {"red": 0, "fox": 1, "<PAD>": 2, "<UNK>": 3}
+    tokens = spark.createDataFrame([(1, ["red", "owl"])], "doc_id long, tokens array<string>")
+    ids = [r.term_id for r in vb.encode_tokens(tokens, vb.vocab_from_list(listed)).orderBy("pos").collect()]
+    assert ids == [0, 3]
