@@ -8,6 +8,7 @@ on the separators U+001C to U+001F, which are therefore added explicitly.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -110,3 +111,17 @@ def strip_message(col: Column) -> Column:
     """Header, then footer, then quote removal of a forum message."""
     body = F.coalesce(F.get(F.split(text_or_empty(col), "\n\n", 2), 1), F.lit(""))
     return strip_quotes(strip_footer(body))
+
+
+def split_column(df, column: str, names: Sequence[str], sep: str = "\t"):
+    """Split ``column`` at ``sep`` into at most ``len(names)`` parts.
+
+    The last part keeps the remainder, separators included; missing parts
+    are null; the source column is dropped.  A frame without ``column`` is
+    returned unchanged.
+    """
+    if column not in df.columns:
+        return df
+    parts = F.split(F.col(column), re.escape(sep), len(names))
+    return df.select(*[c for c in df.columns if c != column],
+                     *[F.get(parts, i).alias(n) for i, n in enumerate(names)])

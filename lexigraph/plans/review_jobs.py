@@ -60,8 +60,7 @@ def duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
 def split_packed_label(spark: SparkSession, root: str) -> DataFrame:
     """Review texts split at their first tab into text and label parts."""
     rows = Inputs(spark, root).table("review_rows").dropDuplicates(["row_id"])
-    parts = F.split(F.col("text"), "\t", 2)
-    return rows.select("row_id", F.get(parts, 0).alias("part1"), F.get(parts, 1).alias("part2"))
+    return tx.split_column(rows.select("row_id", "text"), "text", ["part1", "part2"], "\t")
 
 
 def ingest_review_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -40,3 +40,13 @@ def test_strip_message_parts(spark):
     assert one(spark, tx.strip_message, "header only") == ""
     assert one(spark, tx.strip_message, None) == ""
     assert one(spark, tx.strip_message, "h\n\n\nfirst\nsecond") == "\nfirst\nsecond"
+
+
+def test_split_column(spark):
+    df = spark.createDataFrame([(1, "a\tb\tc"), (2, "a"), (3, None)], "id int, packed string")
+    got = {r.id: (r.text, r.label) for r in
+           tx.split_column(df, "packed", ["text", "label"]).collect()}
+    assert got == {1: ("a", "b\tc"), 2: ("a", None), 3: (None, None)}
+    assert tx.split_column(df, "absent", ["x"]).columns == df.columns
+    three = tx.split_column(df, "packed", ["x", "y", "z"]).first()
+    assert (three.x, three.y, three.z) == ("a", "b", "c")
