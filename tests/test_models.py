@@ -139,3 +139,14 @@ def test_train_run_end_to_end(spark, data_dir, dataset, kind):
         (requests).collect()}
     assert preds[1].pred_label != "unknown"
     assert abs(sum(preds[1].probabilities.values()) - 1.0) < 1e-6
+
+
+def test_training_does_not_depend_on_partitioning(spark, tmp_path):
+    train = separable_graphs(spark, 48, 21)
+    val = separable_graphs(spark, 16, 22)
+    model = cl.Model("sage", 12, 2, hidden=8, dropout=0.1)
+    cfg = FitConfig(epochs=2, patience=2, lr=0.01, batch_size=8, seed=9, max_docs_per_shard=20)
+    a = fit_classifier(train.repartition(1), val, model, cfg, str(tmp_path / "a"))
+    b = fit_classifier(train.repartition(7), val.repartition(3), model, cfg, str(tmp_path / "b"))
+    assert all(np.allclose(a.params[k], b.params[k]) for k in a.params)
+    assert [h[:2] for h in a.history] == [h[:2] for h in b.history]
