@@ -131,3 +131,21 @@ FROM r WHERE text <> '' AND label IN ('negative', 'positive')"""
 
 EXPORT_CORPUS_CSV_SQL = f"""WITH c AS ({INGEST_REVIEW_CSV_SQL})
 SELECT text, label FROM c"""
+
+
+INGEST_POLARITY_FILES_SQL = r"""WITH decoded AS (
+  SELECT file_path, line_no,
+         array_to_string(list_transform(range(octet_length(line_bytes)),
+           lambda i: chr(('0x' || substr(hex(line_bytes), 2 * i + 1, 2))::INTEGER)), '') AS raw
+  FROM polarity_lines),
+stripped AS (
+  SELECT file_path, line_no,
+         regexp_replace(raw, '^[ \t\r\n\x0c\x0b\x{85}\x{a0}]+|[ \t\r\n\x0c\x0b\x{85}\x{a0}]+$', '', 'g') AS text
+  FROM decoded),
+kept AS (SELECT * FROM stripped WHERE text <> '')
+SELECT (row_number() OVER (ORDER BY file_path, line_no) - 1)::BIGINT AS doc_id, file_path, line_no, text,
+       CASE WHEN contains(file_path, '/pos/') THEN 'positive'
+            WHEN contains(file_path, '/neg/') THEN 'negative' END AS label,
+       CASE WHEN contains(file_path, '/pos/') THEN 1
+            WHEN contains(file_path, '/neg/') THEN 0 END::INTEGER AS label_id
+FROM kept"""
