@@ -25,6 +25,7 @@ from lexigraph.operators import training as tr
 from lexigraph.operators import vocab as vb
 from lexigraph.operators.fitting import (FitConfig, FitResult, fit_classifier, has_progress,
                                          load_progress, scored_frame)
+from lexigraph.plans.eval_jobs import TRAINING_CURVES_SQL
 from lexigraph.plans.inputs import BUDGET, MAX_SIZE, MIN_FREQ, MIN_PMI, TOP_K, WINDOW, Inputs
 from lexigraph.sources import corpora
 
@@ -484,3 +485,21 @@ def resume_training_run(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return resume_state(hs.merge_epoch_log(inp.table("epoch_log")), inp.table("model_runs"))
 
+
+
+RESUME_TRAINING_RUN_SQL = f"""WITH c AS ({TRAINING_CURVES_SQL}),
+r AS (
+  SELECT run_id, max(epoch) AS last_epoch, max(CASE WHEN selected THEN epoch END) AS selected_epoch,
+         bool_or(stopped) AS stopped, max(CASE WHEN improved THEN epoch END) AS last_imp,
+         min(CASE WHEN NOT isnan(loss) THEN loss END) AS best_loss,
+         max(CASE WHEN NOT isnan(accuracy) THEN accuracy END) AS best_accuracy,
+         max(CASE WHEN NOT isnan(f1) THEN f1 END) AS best_f1
+  FROM c GROUP BY run_id)
+SELECT r.run_id, r.last_epoch, r.selected_epoch, r.stopped,
+       r.last_epoch - coalesce(r.last_imp, 0) AS since_improved,
+       r.best_loss, r.best_accuracy, r.best_f1,
+       CASE WHEN NOT r.stopped AND r.last_epoch < m.max_epochs THEN r.last_epoch + 1 END AS next_epoch,
+       CASE WHEN NOT r.stopped AND r.last_epoch < m.max_epochs
+            THEN 1e-5 + (m.learning_rate - 1e-5)
+                 * (cos(pi() * r.last_epoch / m.max_epochs) + 1) / 2 END AS next_learning_rate
+FROM r JOIN model_runs m USING (run_id)"""
