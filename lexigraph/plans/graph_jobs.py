@@ -342,3 +342,17 @@ SELECT doc_id, src::INTEGER AS src, dst::INTEGER AS dst, kind, mult::INTEGER AS
 FROM second WHERE doc_id NOT IN (SELECT doc_id FROM multi)
 UNION ALL
 SELECT doc_id, src::INTEGER, dst::INTEGER, kind, mult::INTEGER, weight FROM boosted"""
+
+PACK_GRAPH_BATCHES_SQL = f"""WITH {NODES_CTE},
+classes AS (SELECT label, (row_number() OVER (ORDER BY label) - 1)::INTEGER AS label_id
+            FROM (SELECT DISTINCT label FROM news)),
+docs AS (
+  SELECT t.doc_id, c.n, cl.label_id,
+         row_number() OVER (ORDER BY md5('42:' || t.doc_id::VARCHAR), t.doc_id) AS rank
+  FROM tok t JOIN ncount c USING (doc_id) JOIN classes cl USING (label)
+  WHERE t.split = 'train' AND t.doc_id IN (SELECT doc_id FROM soft))
+SELECT doc_id, ((rank - 1) // 16)::INTEGER AS batch,
+       coalesce(sum(n) OVER (PARTITION BY (rank - 1) // 16 ORDER BY rank
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::INTEGER AS offset,
+       n::INTEGER AS n, label_id
+FROM docs"""
