@@ -71,3 +71,27 @@ def test_latest_score_wins_and_ties_take_greater_probabilities(spark):
     scored, dropped = mt.scored_rows(df)
     assert [r.probabilities for r in scored.collect()] == [[0.8, 0.2]]
     assert dropped.first().n_dropped == 2
+
+
+def test_spark_and_python_early_stopping_walks_agree(spark):
+    import random
+    rng = random.Random(4)
+    rows, patience, expected = [], [], {}
+    for run in range(40):
+        p = rng.randint(1, 4)
+        patience.append((run, p))
+        hist = []
+        for epoch in range(1, rng.randint(2, 15)):
+            loss = rng.choice([float("nan"), None] + [round(rng.uniform(0.1, 1.0), 2)] * 6)
+            acc = round(rng.uniform(0, 1), 2)
+            f1 = rng.choice([None, round(rng.uniform(0, 1), 2)])
+            rows.append((run, epoch, "val", loss, acc, f1))
+            hist.append((loss, acc, f1))
+        flags = hs.walk_validation(hist, p)
+        expected.update({(run, e + 1): f for e, f in enumerate(flags)})
+    log = spark.createDataFrame(rows, "run_id long, epoch int, split string, loss double, "
+                                      "accuracy double, f1 double")
+    runs = spark.createDataFrame(patience, "run_id long, patience int")
+    got = {(r.run_id, r.epoch): (r.improved, r.selected, r.stopped)
+           for r in hs.training_curves(log, runs).collect()}
+    assert got == expected
