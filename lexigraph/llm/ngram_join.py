@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigraph.llm.components import connected
-from lexigraph.llm.scratch import stored
+from lexigraph.llm.scratch import discard, stored
 from lexigraph.llm.words import NOT_WHITE, mix, shingles, slices, split_words
 from lexigraph.session import ship_package
 
@@ -119,6 +119,21 @@ def _may_link(percent: int, *sides: str):
     return (100 + percent) * rest >= percent * (F.col(f"{a}n") + F.col(f"{b}n"))
 
 
+def sharing_prefixes(pairs: DataFrame, entered: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose prefixes share enough tokens for the sets to be similar.
+
+    All common tokens up to where one prefix ends lie in both prefixes, so the
+    overlap is at most their common tokens and the rest of that set.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    own = (entered.where(F.col("prefix").isNotNull()).join(wanted, "set")
+           .dropDuplicates(["set"]).select("set", "n", "prefix"))
+    both = pairs.join(own.toDF("b", "n_b", "y"), "b").join(own.toDF("a", "n_a", "x"), "a")
+    most = F.size(F.array_intersect("x", "y")) + F.greatest(
+        F.col("n_a") - F.size("x"), F.col("n_b") - F.size("y"))
+    return both.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def verify(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose exact similarity reaches ``percent``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
@@ -135,13 +150,16 @@ def verify(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, perce
                     [pa.array([_set_key(x) for x in own], pa.int64()),
                      pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))], ["set", "tokens"])
 
-    tokens = stored(chosen.select("text").mapInArrow(run, "set long, tokens array<long>")
-                    .dropDuplicates(["set"]), "join-sets")
+    # Ids that repeat can give a set twice; that only repeats a pair.
+    tokens = stored(chosen.select("text").mapInArrow(run, "set long, tokens array<long>"), "join-sets")
     left = tokens.select(F.col("set").alias("a"), F.col("tokens").alias("x"))
     right = tokens.select(F.col("set").alias("b"), F.col("tokens").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(right, "b").join(left, "a")
-            .where((100 + percent) * shared >= percent * (F.size("x") + F.size("y"))).select("a", "b"))
+    links = stored(pairs.join(right, "b").join(left, "a")
+                   .where((100 + percent) * shared >= percent * (F.size("x") + F.size("y")))
+                   .select("a", "b").distinct(), "join-links")
+    discard(tokens)
+    return links
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -152,8 +170,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     words (white space separates words, A-Z count as a-z).  The join is exact:
 
     1. Each distinct set enters its rare tokens (:func:`prefix_entries`).
-    2. Under each token, the set with the fewest rarer tokens is the centre;
-       verified links to it form groups of similar documents.
+    2. Under each token, the set with the fewest rarer tokens is the centre.
+       Verified links to centres form groups of similar documents.
     3. The token-group matrix has the union of each group's tokens, with the
        largest overlap that its members could still reach.  Groups whose
        bounds allow a link are opened and their members compared.
@@ -183,13 +201,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     centres = (rows.where((level >= HOT_LEVEL) & (F.col("set") == F.col("c_set")))
                .select("token", "set", "n", "place",
                        *[F.first(c).over(top).alias(f"c_{c}") for c in ("set", "n", "place")]))
+    # Each set is compared with the centre that it meets under most tokens.
     tried = stored(
         rows.select("set", "n", "place", "c_set", "c_n", "c_place")
         .union(centres.select("set", "n", "place", "c_set", "c_n", "c_place"))
         .where((F.col("set") != F.col("c_set")) & _may_link(percent, "", "c_"))
-        .select(F.least("set", "c_set").alias("a"), F.greatest("set", "c_set").alias("b")).distinct(),
+        .groupBy("set", "c_set").count().groupBy("set").agg(F.max(F.struct("count", "c_set")).alias("best"))
+        .select(F.least("set", "best.c_set").alias("a"), F.greatest("set", "best.c_set").alias("b")).distinct(),
         "join-stars")
-    links = stored(verify(tried, sets, texts, size, percent), "join-links")
+    links = verify(tried, sets, texts, size, percent)
     groups = connected(links)
 
     # The matrix: a group's tokens, each with the members' best remaining overlap.
@@ -212,7 +232,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         open_.join(x, ["token", "g1"]).join(y, ["token", "g2"]).where(_may_link(percent, "x_", "y_"))
         .select(F.least("x_set", "y_set").alias("a"), F.greatest("x_set", "y_set").alias("b")).distinct()
         .join(tried, ["a", "b"], "left_anti"), "join-pairs")
-    more = stored(verify(pairs, sets, texts, size, percent), "join-links")
+    pairs = stored(sharing_prefixes(pairs, entered, percent), "join-pairs")
+    more = verify(pairs, sets, texts, size, percent)
     merged = connected(links.union(more)).withColumnRenamed("node", "set")
 
     labelled = sets.join(merged, "set", "left").withColumn("component", F.coalesce("component", "set"))

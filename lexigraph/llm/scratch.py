@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from weakref import finalize
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.session import run_folder
 
+#: Folders that this process wrote, by the id of the DataFrame that reads them.
+_FOLDERS: dict[int, str] = {}
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
@@ -17,7 +22,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[id(out)] = path
+    finalize(out, _FOLDERS.pop, id(out), None)
+    return out
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files that :func:`stored` wrote for ``df`` in this run."""
+    path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(id(df)))
+    path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def row_key(*columns: str) -> list[Column]:
