@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.llm.scratch import stored
+from lexigraph.llm.scratch import discard, stored
 from lexigraph.llm.words import ALNUM, slices, split_words
 from lexigraph.session import ship_package
 
@@ -36,7 +36,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for rows, data, offsets in slices(batch, "text"):
+            for rows, data, offsets in slices(batch, "text", 1 << 22):
                 words = split_words(data, offsets, ALNUM, fold_case=True)
                 # A word's place fills the low bits, so one plain sort orders terms and places.
                 bits = max(1, len(words.keys).bit_length())
@@ -209,8 +209,9 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 13, one_in: in
     texts have no words and are clean.  Every row is judged on its own, also
     with a null or repeated id; items with a null id are searched under ''.
     """
-    found = phrase_matches(build_index(docs, id_col, text_col), items, width,
-                           item_id=item_id, item_text=item_text)
+    index = build_index(docs, id_col, text_col)
+    found = stored(phrase_matches(index, items, width, item_id=item_id, item_text=item_text), "phrase-matches")
+    discard(index)
     places = F.flatten(F.transform("matches", lambda m: F.sequence(m["start"], m["end"] - 1)))
     hit = F.when(F.size("matches") > 0, F.size(F.array_distinct(places))).otherwise(0)
     return found.select(

@@ -17,7 +17,7 @@ from lexigraph.session import ship_package
 #: Cells of the frequency sketch, one byte each.
 CELL_BITS = 24
 #: Tokens whose repeats are counted together before Spark adds them up.
-COUNT_TOKENS = 1 << 22
+COUNT_TOKENS = 1 << 21
 #: Frequency level from which a token's documents are first met in several parts.
 HOT_LEVEL = 11
 MOST_BROADCAST_IDS = 1_000_000
@@ -233,11 +233,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         .select(F.least("x_set", "y_set").alias("a"), F.greatest("x_set", "y_set").alias("b")).distinct()
         .join(tried, ["a", "b"], "left_anti"), "join-pairs")
     pairs = stored(sharing_prefixes(pairs, entered, percent), "join-pairs")
+    discard(rows)
+    discard(members)
     more = verify(pairs, sets, texts, size, percent)
     merged = connected(links.union(more)).withColumnRenamed("node", "set")
 
     labelled = sets.join(merged, "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = labelled.where("n > 0").groupBy("component").agg(F.min("id").alias("least"))
-    return labelled.join(smallest, "component", "left").select(
+    out = stored(labelled.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"))
+        F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id")), "join-groups")
+    discard(entered)
+    return out

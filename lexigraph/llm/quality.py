@@ -190,9 +190,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, id_
                     ["good", "row"])
 
     got = texts.mapInArrow(pooled, "good int, row array<float>").toArrow()
-    rows = np.array(got["row"].combine_chunks().flatten(), np.float64).reshape(got.num_rows, -1)
-    if not got.num_rows:
-        rows = np.zeros((0, 2 * WIDTH + 1))
+    rows = np.array(got["row"].combine_chunks().flatten(), np.float64).reshape(got.num_rows, 2 * WIDTH + 1)
     order = np.lexsort((rows.sum(1), rows[:, 0]))  # the same order whatever the partitions
     return fit_network(table, rows[order], np.asarray(got["good"], np.float64)[order])
 

@@ -27,9 +27,10 @@ SPACES = WHITE.decode()
 
 _IS_WHITE = np.zeros(256, bool)
 _IS_WHITE[list(WHITE)] = True
-#: 1: ASCII letter, 2: ASCII digit or sign, 0: other.
+#: 1: ASCII letter, 2: ASCII digit or sign, 0: other; and "|", which special tokens hold.
 _KIND = np.array([1 if chr(b).isalpha() else 2 for b in range(128)] + [0] * 128, np.uint8)
 _KIND[_IS_WHITE] = 0
+_KIND[ord("|")] = 0
 
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -57,7 +58,7 @@ class TextEncoder:
     later batches.
     """
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 300_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.most = most
@@ -192,7 +193,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, order: list[Co
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, segment = worker_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows, data, offsets in slices(batch, "text", 1 << 22):
+            for rows, data, offsets in slices(batch, "text", 1 << 21):
                 ids, counts = encoder.encode(data, offsets, end_id)
                 index, packed = pack_blocks(ids, bits)
                 yield pa.RecordBatch.from_pydict({
