@@ -18,28 +18,11 @@ PAD = "<PAD>"
 UNK = "<UNK>"
 
 
-def tokenize(docs: DataFrame, stops: Sequence[str] | DataFrame | None,
+def tokenize(docs: DataFrame, stops: Sequence[str] | None,
              keep: Sequence[str] = ("label", "split")) -> DataFrame:
-    """``(doc_id, tokens, n_tokens, *keep)``: the graph tokenizer per document.
-
-    ``stops`` is an inline list, or a one-column DataFrame of terms for lists
-    too large to inline; the latter removes stop words with an anti-join and
-    restores token order per document.
-    """
+    """``(doc_id, tokens, n_tokens, *keep)``: the graph tokenizer per document."""
     extra = [c for c in keep if c in docs.columns]
-    if stops is None or not isinstance(stops, DataFrame):
-        out = docs.select("doc_id", tx.tokens(F.col("text"), stops).alias("tokens"), *extra)
-    else:
-        raw = docs.select("doc_id", tx.tokens(F.col("text")).alias("tokens"), *extra)
-        kept = (raw.select("doc_id", F.posexplode("tokens").alias("pos", "term"))
-                .join(stops.select("term"), "term", "left_anti")
-                .groupBy("doc_id")
-                .agg(F.array_sort(F.collect_list(F.struct("pos", "term"))).alias("s")))
-        out = (raw.drop("tokens").join(kept, "doc_id", "left")
-               .select("doc_id",
-                       F.coalesce(F.transform("s", lambda x: x["term"]),
-                                  F.array().cast("array<string>")).alias("tokens"),
-                       *extra))
+    out = docs.select("doc_id", tx.tokens(F.col("text"), stops).alias("tokens"), *extra)
     return out.withColumn("n_tokens", F.size("tokens"))
 
 

@@ -38,11 +38,8 @@ class Inputs:
         return tables.load(self.spark, self.root, name)
 
     @cached_property
-    def stops(self):
-        words = corpora.stop_words(self.table("stop_terms"))
-        if words is None:
-            return corpora.stop_terms_frame(self.table("stop_terms"))
-        return words
+    def stops(self) -> list[str]:
+        return corpora.stop_words(self.table("stop_terms"))
 
     @cached_property
     def news(self) -> DataFrame:

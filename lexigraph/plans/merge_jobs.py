@@ -65,7 +65,7 @@ def written_counts(spark: SparkSession, runs: DataFrame, path: str) -> DataFrame
     """``(run_id, dataset, model_kind, table, n_rows)`` read back from ``path``."""
     counts = None
     for name in RESULT_TABLES:
-        c = (spark.read.parquet(f"{path}/{name}").groupBy("run_id")
+        c = (spark.read.schema("run_id long").parquet(f"{path}/{name}").groupBy("run_id")
              .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("table", F.lit(name)))
         counts = c if counts is None else counts.unionByName(c)
     names = F.explode(F.array(*[F.lit(n) for n in RESULT_TABLES]))

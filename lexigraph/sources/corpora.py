@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from lexigraph.functions import text as tx
 
-# Largest word list that is inlined into expressions as a literal set.
-MAX_INLINE_TERMS = 50_000
-
 
 def by_key(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition ``df`` by ``key`` into the session's shuffle partitions.
@@ -66,18 +63,13 @@ def stop_terms_frame(stop_terms: DataFrame, list_name: str = "english") -> DataF
             .filter(F.col("term") != "").distinct())
 
 
-def stop_words(stop_terms: DataFrame, list_name: str = "english",
-               limit: int = MAX_INLINE_TERMS) -> list[str] | None:
-    """The stop list as a sorted Python list, or None when it is too large.
+def stop_words(stop_terms: DataFrame, list_name: str = "english") -> list[str]:
+    """The stop list as a sorted Python list.
 
-    Stop lists are fixed word lists; inlining them lets the tokenizer run as
-    one projection.  A list over ``limit`` terms returns None and callers
-    fall back to an anti-join against :func:`stop_terms_frame`.
+    Stop lists are fixed word lists that don't grow with the corpus; inlining
+    them lets the tokenizers run as one projection.
     """
-    rows = stop_terms_frame(stop_terms, list_name).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r.term for r in rows)
+    return sorted(r.term for r in stop_terms_frame(stop_terms, list_name).collect())
 
 
 def request_texts(requests: DataFrame) -> DataFrame:

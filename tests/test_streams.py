@@ -132,3 +132,24 @@ def test_score_requests_classifies_each_request_once(spark, tmp_path):
     by_id = {r.request_id: r for r in rows}
     assert by_id[2].pred_label == "unknown" and by_id[2].run_id is None
     assert by_id[1].run_id == 3 and np.isclose(sum(by_id[1].probabilities.values()), 1.0)
+
+
+def test_term_counts_follow_the_earliest_delivery_in_any_zone(spark, tmp_path):
+    src, out = tmp_path / "score_requests.parquet", str(tmp_path / "out")
+    h = dt.timedelta(hours=1)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Made-up requests for the test; the earlier delivery of id 1 arrives in the second file.
+        late = [(1, "news", "alpha late", T0, T0 + 5 * h), (2, "news", "alpha beta", T0, T0)]
+        early = [(1, "news", "alpha early", T0, T0 + h)]
+        for rows in (late, early):
+            drop_file(spark, rows, src)
+            sj.daily_term_counts(sj.table_stream(spark, str(tmp_path), "score_requests"), ["and"],
+                                 sj.request_table(spark, f"{out}/requests"), f"{out}/counts",
+                                 f"{out}/ckpt").awaitTermination()
+        got = {(str(r.day), r.term): r.n for r in sj.current_term_counts(spark, f"{out}/counts").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    utc = str(T0.astimezone(dt.timezone.utc).date())
+    assert got == {(utc, "alpha"): 2, (utc, "early"): 1, (utc, "beta"): 1}

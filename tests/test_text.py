@@ -50,3 +50,11 @@ def test_split_column(spark):
     assert tx.split_column(df, "absent", ["x"]).columns == df.columns
     three = tx.split_column(df, "packed", ["x", "y", "z"]).first()
     assert (three.x, three.y, three.z) == ("a", "b", "c")
+
+
+def test_long_stop_lists_are_inlined(spark):
+    from lexigraph.operators import vocab as vb
+    from lexigraph.sources.corpora import stop_words
+    terms = spark.range(60_000).selectExpr("concat('stop', id) as term", "'english' as list_name")
+    docs = spark.createDataFrame([(1, "stop7 stays stop59999 here")], "doc_id long, text string")
+    assert vb.tokenize(docs, stop_words(terms)).first().tokens == ["stays", "here"]
