@@ -63,3 +63,13 @@ def test_resume_state_from_history(spark):
     assert abs(r.next_learning_rate - cl.cosine_lr(0.001, 4, 10)) < 1e-12
     stopped = model_jobs.resume_state(hs.merge_epoch_log(log), runs.withColumn("patience", F.lit(1)))
     assert stopped.first().next_epoch is None
+
+
+def test_results_of_runs_without_predictions(spark, data_dir, tmp_path):
+    from lexigraph import tables
+    from lexigraph.plans.merge_jobs import write_run_results
+    for name in ("predictions", "model_runs", "epoch_log"):
+        df = tables.load(spark, f"{data_dir}/sf0.001", name)
+        (df.limit(0) if name == "predictions" else df).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = write_run_results(spark, str(tmp_path)).where("table <> 'history'").collect()
+    assert got and all(r.n_rows == 0 for r in got)
