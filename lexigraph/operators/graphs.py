@@ -306,6 +306,24 @@ def _fallback_candidates(counts: DataFrame, k: int) -> DataFrame:
                     (F.col("n") * F.col("n")).cast("long").alias("_total")))
 
 
+def prunable_edges(counts: DataFrame, linked: DataFrame, budget: int = 1500, k: int = 10) -> DataFrame:
+    """Softmaxed edges with each graph's ``_total`` entries, ready to prune.
+
+    They are the PMI edges and the fallback edges of graphs without any.  Of
+    fallback graphs over the budget only rows that :func:`sparsify_edges` can
+    keep are built.
+    """
+    lonely = counts.join(linked.select("doc_id").distinct(), "doc_id", "left_anti")
+    side = math.isqrt(budget)
+    small = (_square(lonely.filter(F.col("n") <= side))
+             .select("doc_id", F.col("src").cast("int"), F.col("dst").cast("int"),
+                     F.lit("fallback").alias("kind"), F.lit(1).alias("mult"),
+                     F.when(F.col("src") == F.col("dst"), 1.0).otherwise(0.0).alias("weight")))
+    first = softmax_edges(linked.unionByName(small))
+    first = first.withColumn("_total", F.sum("mult").over(Window.partitionBy("doc_id")))
+    return first.unionByName(_fallback_candidates(lonely.filter(F.col("n") > side), k))
+
+
 def build_graphs(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, w: int = 5,
                  min_pmi: float = 0.1, budget: int = 1500, k: int = 10, keep=None,
                  idf: DataFrame | None = None, virtual: str = "loops"):
@@ -325,16 +343,7 @@ def build_graphs(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, w: int = 5
     feats = node_features(nodes, vocab, idf)
     counts = node_counts(nodes)
     linked = keep(pmi_edges(nodes, pmi, w, min_pmi))
-    lonely = counts.join(linked.select("doc_id").distinct(), "doc_id", "left_anti")
-    side = int(math.isqrt(budget))
-    small = (_square(lonely.filter(F.col("n") <= side))
-             .select("doc_id", F.col("src").cast("int"), F.col("dst").cast("int"),
-                     F.lit("fallback").alias("kind"), F.lit(1).alias("mult"),
-                     F.when(F.col("src") == F.col("dst"), 1.0).otherwise(0.0).alias("weight")))
-    first = softmax_edges(linked.unionByName(small))
-    first = first.withColumn("_total", F.sum("mult").over(Window.partitionBy("doc_id")))
-    big = _fallback_candidates(lonely.filter(F.col("n") > side), k)
-    once = first.unionByName(big)
+    once = prunable_edges(counts, linked, budget, k)
     within = once.filter(F.col("_total") <= budget).select(*EDGE_COLUMNS)
     pruned = softmax_edges(_prune(once.filter(F.col("_total") > budget), k))
     second = keep(within.unionByName(pruned))

@@ -98,16 +98,12 @@ def _window_pairs(ids, w: int):
 
 def _mirror(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Symmetric counts from unordered pair counts ``c``: diagonal counts twice."""
-    keys = list(keys)
-    off = pairs.filter(F.col("a") != F.col("b"))
-    diag = pairs.filter(F.col("a") == F.col("b"))
-    return (off.select(*keys, F.col("a").alias("term_a"), F.col("b").alias("term_b"),
-                       F.col("c").alias("n"))
-            .unionByName(off.select(*keys, F.col("b").alias("term_a"),
-                                    F.col("a").alias("term_b"), F.col("c").alias("n")))
-            .unionByName(diag.select(*keys, F.col("a").alias("term_a"),
-                                     F.col("b").alias("term_b"),
-                                     (F.col("c") * 2).alias("n"))))
+    def way(a: str, b: str, times: int = 1) -> Column:
+        return F.struct(F.col(a).alias("term_a"), F.col(b).alias("term_b"), (F.col("c") * times).alias("n"))
+
+    ways = F.when(F.col("a") == F.col("b"), F.array(way("a", "b", 2))).otherwise(
+        F.array(way("a", "b"), way("b", "a")))
+    return pairs.select(*keys, F.inline(ways))
 
 
 def cooccurrence(tokens: DataFrame, vocab: DataFrame, w: int = 5) -> DataFrame:

@@ -46,6 +46,10 @@ class GraphInputs(Inputs):
     def first_edges(self) -> DataFrame:
         return gr.softmax_edges(self.linked.unionByName(self.fallback))
 
+    @property
+    def prunable(self) -> DataFrame:
+        return gr.prunable_edges(gr.node_counts(self.nodes), self.linked, BUDGET, TOP_K)
+
 
 def graph_nodes(spark: SparkSession, root: str) -> DataFrame:
     """Word nodes of every post, numbered by first occurrence."""
@@ -75,7 +79,7 @@ def softmax_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def sparsify_edges(spark: SparkSession, root: str) -> DataFrame:
     """Softmaxed edges with over-budget graphs pruned to each source's top entries."""
-    return gr.sparsify_edges(GraphInputs(spark, root).first_edges, BUDGET, TOP_K)
+    return gr.sparsify_edges(GraphInputs(spark, root).prunable, BUDGET, TOP_K)
 
 
 def add_virtual_node(spark: SparkSession, root: str) -> DataFrame:
@@ -127,12 +131,14 @@ def news_label_ids(inp: Inputs) -> DataFrame:
 
 def pack_graph_batches(spark: SparkSession, root: str, batch_size: int = 16,
                        seed: int = 42) -> DataFrame:
-    """Shuffled training batches with node offsets inside each batch."""
+    """Shuffled training batches with node offsets inside each batch.
+
+    Every document with a node has an edge, as the fallback sees to, so the
+    nodes alone tell which documents train.
+    """
     inp = GraphInputs(spark, root)
     nodes = inp.nodes
-    with_edges = inp.first_edges.select("doc_id").distinct()
     docs = (inp.news.filter(F.col("split") == "train").select("doc_id")
-            .join(with_edges, "doc_id", "left_semi")
             .join(gr.node_counts(nodes), "doc_id")
             .join(news_label_ids(inp), "doc_id"))
     ranked = ordered_rank(docs.withColumn("_key", seeded_key("doc_id", seed)), ["_key", "doc_id"])
@@ -152,19 +158,19 @@ def graph_preview(spark: SparkSession, root: str, max_nodes: int = 20) -> DataFr
 def graph_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Per-post graph profile and which construction branches apply."""
     inp = GraphInputs(spark, root)
-    nodes, linked, fallback = inp.nodes, inp.linked, inp.fallback
+    nodes, linked = inp.nodes, inp.linked
     pairs = linked.groupBy("doc_id").agg((F.count(F.lit(1)) / 2).cast("long").alias("linked_pairs"),
                                          F.sum("mult").cast("long").alias("_pe"))
-    fb = fallback.groupBy("doc_id").agg(F.sum("mult").cast("long").alias("_fe"))
     n = gr.node_counts(nodes)
     out = (inp.tokens.select("doc_id", "n_tokens")
-           .join(n, "doc_id", "left").join(pairs, "doc_id", "left").join(fb, "doc_id", "left"))
+           .join(n, "doc_id", "left").join(pairs, "doc_id", "left"))
     nn = F.coalesce("n", F.lit(0))
-    ent = F.coalesce("_pe", F.lit(0)) + F.coalesce("_fe", F.lit(0))
+    fallback = (nn > 0) & F.col("_pe").isNull()
+    ent = F.when(fallback, nn.cast("long") * nn).otherwise(F.coalesce("_pe", F.lit(0)))
     return out.select("doc_id", F.col("n_tokens").cast("int"), nn.cast("int").alias("n_nodes"),
                       F.coalesce("linked_pairs", F.lit(0)).cast("long").alias("linked_pairs"),
                       ent.cast("long").alias("entries"), (ent > BUDGET).alias("over_budget"),
-                      F.col("_fe").isNotNull().alias("fallback"), (nn > 1).alias("virtual"),
+                      fallback.alias("fallback"), (nn > 1).alias("virtual"),
                       (nn == 0).alias("empty"))
 
 
@@ -179,11 +185,14 @@ def top_pmi_pairs_per_group(spark: SparkSession, root: str, top: int = 20) -> Da
     nodes = gr.graph_nodes(inp.tokens, inp.vocab, carry=("label",))
     pairs = gr.scored_pairs(nodes, inp.pmi, WINDOW, MIN_PMI, carry=("label",))
     terms = F.broadcast(vb.real_terms(inp.vocab).select("term_id", "term"))
+    # Sums by term ids come first, so that names join to totals alone.
+    pairs = (pairs.groupBy("label", F.least("term_a", "term_b").alias("term_a"),
+                           F.greatest("term_a", "term_b").alias("term_b"))
+             .agg(F.sum("weight").alias("total")))
     named = (pairs.join(terms.withColumnsRenamed({"term_id": "term_a", "term": "name_a"}), "term_a")
              .join(terms.withColumnsRenamed({"term_id": "term_b", "term": "name_b"}), "term_b"))
-    totals = (named.groupBy("label", F.least("name_a", "name_b").alias("term_a"),
-                            F.greatest("name_a", "name_b").alias("term_b"))
-              .agg(F.sum("weight").alias("total")))
+    totals = named.select("label", F.least("name_a", "name_b").alias("term_a"),
+                          F.greatest("name_a", "name_b").alias("term_b"), "total")
     # Sums of doubles differ in their last bits with summation order, so
     # ranks compare totals rounded to nine decimals before the term names.
     win = Window.partitionBy("label").orderBy(F.round("total", 9).desc(), "term_a", "term_b")
@@ -216,7 +225,9 @@ def fit_statistics(inp: Inputs, folder: str):
 def fit_corpus_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Fitted statistics, saved for graph building, as named PMI rows."""
     inp = Inputs(spark, root)
-    vocab, cooc, pmi = fit_statistics(inp, session.run_folder(spark, "stats"))
+    folder = session.run_folder(spark, "stats")
+    vocab, cooc, pmi = fit_statistics(inp, folder)
+    session.publish(spark, "stats", root, folder)
     terms = F.broadcast(vocab.select("term_id", "term"))
     return (pmi.join(cooc, ["term_a", "term_b"])
             .join(terms.withColumnsRenamed({"term_id": "term_a", "term": "name_a"}), "term_a")
@@ -233,6 +244,7 @@ def build_document_graphs(spark: SparkSession, root: str) -> DataFrame:
                                    keep=session.reuse)
     nodes.write.mode("overwrite").parquet(f"{folder}/nodes")
     edges.write.mode("overwrite").parquet(f"{folder}/edges")
+    session.publish(spark, "graphs", root, folder)
     return spark.read.parquet(f"{folder}/edges")
 
 

@@ -1,239 +1,232 @@
 """Training, storing, scoring and evaluating graph classifiers.
 
-A run is one row of ``model_runs``: the corpus (``news`` or ``reviews``),
-the model kind and its hyper-parameters.  Training loads and labels the
-corpus, splits it, fits vocabulary and PMI on the training documents,
-builds every document's graph, trains with early stopping on the
-validation split, scores the test split and writes the model tables,
-history and report under the shared checkpoint folder.
+A run is one row of ``model_runs`` or ``planned_runs``: the corpus (``news`` or
+``reviews``), the model kind and its settings.  Training labels and splits
+the corpus, fits vocabulary and PMI on the training documents, builds every
+document's graph, fits with early stopping on the validation split and scores
+the test split.  Each run's tables go to a folder of their own, which later
+jobs and sessions find as the run's current model.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lexigraph import session
-from lexigraph.operators import classifiers as cl
+from lexigraph.operators import graph_model as gm
 from lexigraph.operators import graphs as gr
+from lexigraph.operators import history as hs
 from lexigraph.operators import labels as lb
 from lexigraph.operators import metrics as mt
-from lexigraph.operators import training as tr
 from lexigraph.operators import vocab as vb
-from lexigraph.operators.fitting import (FitConfig, FitResult, fit_classifier, has_progress,
-                                         load_progress, scored_frame)
 from lexigraph.plans.eval_jobs import TRAINING_CURVES_SQL
 from lexigraph.plans.inputs import BUDGET, MAX_SIZE, MIN_FREQ, MIN_PMI, TOP_K, WINDOW, Inputs
-from lexigraph.sources import corpora
+from lexigraph.sources import corpora, ingest
+from lexigraph.streaming import jobs as sj
+
+SPLIT_SEED = 42
 
 
 @dataclass(frozen=True)
 class RunConfig:
+    """The settings of a run that its graphs and its fit depend on."""
+
     run_id: int
     dataset: str
     model_kind: str
-    hidden_dim: int = 256
-    num_heads: int | None = 8
-    dropout: float = 0.3
-    learning_rate: float = 1e-3
-    batch_size: int = 16
     max_epochs: int = 50
     patience: int = 5
     window: int = WINDOW
     min_freq: int = MIN_FREQ
     min_pmi: float = MIN_PMI
-    seed: int = 42
 
 
-def run_configs(runs: DataFrame) -> list[RunConfig]:
-    """The runs of ``model_runs`` (a table of a few rows per experiment)."""
-    names = RunConfig.__dataclass_fields__
-    return [RunConfig(**{k: v for k, v in r.asDict().items() if k in names})
-            for r in runs.orderBy("run_id").collect()]
+def run_configs(runs: DataFrame, dataset: str | None = None) -> list[RunConfig]:
+    """The runs of a table of a few rows per experiment, optionally of one corpus."""
+    names = list(RunConfig.__dataclass_fields__)
+    if dataset:
+        runs = runs.where(F.col("dataset") == dataset)
+    return [RunConfig(**r.asDict()) for r in runs.select(*names).orderBy("run_id").collect()]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
-# ---------------------------------------------------------------- corpus
+# ---------------------------------------------------------------- corpora and graphs
 
-def labelled_corpus(inp: Inputs, dataset: str, seed: int) -> DataFrame:
+def labelled_corpus(inp: Inputs, dataset: str) -> DataFrame:
     """``(doc_id, text, label, label_id, split)`` with train, val and test.
 
-    Forum posts keep their test subset and give a stratified tenth of their
-    training subset to validation; reviews are split 72/8/20 by class.
+    Forum posts lose headers, signatures and quotes, so that no classifier
+    learns from senders' names.  They keep their test subset and give a
+    stratified tenth of their training subset to validation; reviews are
+    split 72/8/20 by class.
     """
     if dataset == "news":
-        docs, _ = lb.index_labels(inp.news.select("doc_id", "text", "label", "split"))
-        train = docs.filter(F.col("split") == "train")
-        parts = lb.stratified_split(train, 0.0, 0.1, seed).select("doc_id", F.col("split").alias("_s"))
-        out = (docs.join(parts, "doc_id", "left")
-               .withColumn("split", F.coalesce("_s", F.col("split"))).drop("_s"))
+        docs = ingest.ingest_news(inp.table("news_posts"))
+        parts = lb.stratified_split(docs.where("split = 'train'"), 0.0, 0.1, SPLIT_SEED)
+        docs = (docs.join(parts.select("doc_id", F.col("split").alias("part")), "doc_id", "left")
+                .withColumn("split", F.coalesce("part", "split")))
     elif dataset == "reviews":
-        docs = inp.labelled_reviews.select("doc_id", "text", "label", "label_id")
-        parts = lb.stratified_split(docs, 0.2, 0.1, seed).select("doc_id", "split")
-        out = docs.join(parts, "doc_id")
+        docs, _ = ingest.ingest_reviews(inp.table("review_rows"))
+        docs = docs.join(lb.stratified_split(docs, 0.2, 0.1, SPLIT_SEED).select("doc_id", "split"), "doc_id")
     else:
         raise ValueError(f"unknown dataset {dataset!r}")
-    return inp.keep(out.select("doc_id", "text", "label", "label_id", "split"))
+    return docs.select("doc_id", "text", "label", "label_id", "split")
 
 
-def class_table(docs: DataFrame) -> DataFrame:
-    return docs.select("label", "label_id").distinct()
+def document_features(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, cfg: RunConfig) -> DataFrame:
+    """``(doc_id, features)`` of all documents with a vocabulary term."""
+    graph = gr.build_graphs(tokens, vocab, pmi, cfg.window, cfg.min_pmi, BUDGET, TOP_K, keep=session.reuse)
+    return gm.graph_features(*graph, cfg.model_kind)
 
 
-# ---------------------------------------------------------------- model tables
+class Corpora(Inputs):
+    """Labelled corpora, fitted statistics and graphs that runs share, each built once."""
 
-@dataclass
-class StoredModel:
-    folder: str
-    model: cl.Model
-    params: dict
-    stats: dict
-    vocab: DataFrame
-    pmi: DataFrame
-    classes: DataFrame
-    config: RunConfig
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._made: dict[tuple, tuple] = {}
 
+    def _once(self, key: tuple, make):
+        if key not in self._made:
+            self._made[key] = make()
+        return self._made[key]
 
-def save_model(spark: SparkSession, folder: str, model: cl.Model, fit: FitResult,
-               vocab: DataFrame, pmi: DataFrame, classes: DataFrame, cfg: RunConfig) -> None:
-    """Write vocabulary, PMI, classes, config and the best weights as tables."""
-    vocab.write.mode("overwrite").parquet(f"{folder}/vocab")
-    pmi.write.mode("overwrite").parquet(f"{folder}/pmi")
-    classes.write.mode("overwrite").parquet(f"{folder}/classes")
-    conf = {**cfg.__dict__, "vocab_size": model.vocab_size, "num_classes": model.num_classes,
-            "heads": model.heads, "layers": model.layers, "aggr": model.aggr,
-            "best_epoch": fit.best_epoch, "max_size": MAX_SIZE, "budget": BUDGET, "top_k": TOP_K}
-    spark.createDataFrame([tuple(conf.values())], _config_schema(conf)) \
-        .write.mode("overwrite").parquet(f"{folder}/config")
-    state = {**{f"p.{k}": v for k, v in fit.params.items()},
-             **{f"s.{k}": v for k, v in fit.stats.items()}}
-    spark.createDataFrame(tr.state_rows(state), tr.STATE_SCHEMA) \
-        .write.mode("overwrite").parquet(f"{folder}/params")
-
-
-def _config_schema(conf: dict) -> T.StructType:
-    def typ(v):
-        if isinstance(v, bool):
-            return T.BooleanType()
-        if isinstance(v, int):
-            return T.LongType()
-        if isinstance(v, float):
-            return T.DoubleType()
-        return T.StringType()
-    return T.StructType([T.StructField(k, typ(v) if v is not None else T.LongType())
-                         for k, v in conf.items()])
+    def labelled(self, dataset: str) -> DataFrame:
+        return self._once((dataset,), lambda: self.keep(labelled_corpus(self, dataset)))
 
+    def fitted(self, cfg: RunConfig):
+        """``(vocab, pmi, nodes, edges)`` fitted on the run's training documents."""
+        def make():
+            tokens = self.keep(vb.tokenize(self.labelled(cfg.dataset), self.stops, keep=("split",)))
+            train = tokens.where("split = 'train'")
+            vocab = self.keep(vb.build_vocab(vb.term_counts(train), cfg.min_freq, MAX_SIZE))
+            pmi = self.keep(vb.pmi(self.keep(vb.cooccurrence(train, vocab, cfg.window)), vocab))
+            nodes, edges = gr.build_graphs(tokens, vocab, pmi, cfg.window, cfg.min_pmi, BUDGET, TOP_K,
+                                           keep=session.reuse)
+            return vocab, pmi, self.keep(nodes), self.keep(edges)
+        return self._once((cfg.dataset, cfg.window, cfg.min_freq, cfg.min_pmi), make)
 
-def load_model(spark: SparkSession, folder: str) -> StoredModel:
-    """Read the tables written by :func:`save_model`; fails on a mismatch."""
-    conf = spark.read.parquet(f"{folder}/config").first().asDict()
-    names = RunConfig.__dataclass_fields__
-    cfg = RunConfig(**{k: conf[k] for k in names})
-    model = cl.Model(cfg.model_kind, int(conf["vocab_size"]), int(conf["num_classes"]),
-                     cfg.hidden_dim, int(conf["heads"]), cfg.dropout, int(conf["layers"]),
-                     conf["aggr"])
-    state = tr.rows_state([(r["name"], r["chunk"], r["shape"], r["values"])
-                           for r in spark.read.parquet(f"{folder}/params").collect()])
-    p, s, _, _ = tr.split_state(state)
-    if p["embed.w"].shape != (model.vocab_size, model.hidden):
-        raise ValueError("stored weights do not match the stored config")
-    vocab = spark.read.parquet(f"{folder}/vocab")
-    return StoredModel(folder, model, p, s, vocab, spark.read.parquet(f"{folder}/pmi"),
-                       spark.read.parquet(f"{folder}/classes"), cfg)
-
-
-# ---------------------------------------------------------------- graphs
-
-def document_graphs(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, cfg: RunConfig,
-                    folder: str):
-    """Build, validate and pack every document's graph; written to ``folder``.
-
-    Graphs without an edge row (documents without a known term) are left
-    out, as training and scoring cannot use them.
-    """
-    spark = tokens.sparkSession
-    nodes, edges = gr.build_graphs(tokens, vocab, pmi, cfg.window, cfg.min_pmi, BUDGET, TOP_K,
-                                   keep=session.reuse)
-    nodes.write.mode("overwrite").parquet(f"{folder}/nodes")
-    edges.write.mode("overwrite").parquet(f"{folder}/edges")
-    nodes = spark.read.parquet(f"{folder}/nodes")
-    edges = spark.read.parquet(f"{folder}/edges")
-    usable = edges.select("doc_id").distinct()
-    packed = tr.pack_graphs(nodes.join(usable, "doc_id", "left_semi"), edges)
-    packed.write.mode("overwrite").parquet(f"{folder}/packed")
-    return spark.read.parquet(f"{folder}/packed")
 
+# ---------------------------------------------------------------- training
 
-def make_model(cfg: RunConfig, vocab_size: int, num_classes: int) -> cl.Model:
-    heads = cfg.num_heads if cfg.num_heads else 8
-    return cl.Model(cfg.model_kind, vocab_size, num_classes, cfg.hidden_dim, heads, cfg.dropout)
+@dataclass
+class StoredModel:
+    """A run's tables as :func:`train_run` wrote them."""
 
+    config: RunConfig
+    vocab: DataFrame
+    pmi: DataFrame
+    classes: DataFrame
+    weights: DataFrame
+    n_classes: int
 
-def fit_cfg(cfg: RunConfig) -> FitConfig:
-    return FitConfig(epochs=cfg.max_epochs, patience=cfg.patience, lr=cfg.learning_rate,
-                     batch_size=cfg.batch_size, seed=cfg.seed)
+    def log_probs(self, features: DataFrame) -> DataFrame:
+        return gm.log_probabilities(features, self.weights, self.n_classes)
 
 
-# ---------------------------------------------------------------- training job
+def save_model(spark: SparkSession, folder: str, cfg: RunConfig, vocab: DataFrame, pmi: DataFrame,
+               classes: DataFrame, weights: list[tuple]) -> None:
+    """Write vocabulary, PMI, classes, settings and weights as tables."""
+    vocab.write.parquet(f"{folder}/vocab")
+    pmi.write.parquet(f"{folder}/pmi")
+    classes.select("label", "label_id").write.parquet(f"{folder}/classes")
+    spark.createDataFrame([asdict(cfg)], "dataset string, max_epochs int, min_freq int, min_pmi double, "
+                          "model_kind string, patience int, run_id long, window int").write.parquet(f"{folder}/config")
+    spark.createDataFrame(weights, "term_id int, w array<double>").write.parquet(f"{folder}/weights")
 
-_TRAINED: dict[tuple, str] = {}
 
+def load_model(spark: SparkSession, folder: str) -> StoredModel:
+    """Read the tables that :func:`save_model` wrote."""
+    read = lambda name: spark.read.parquet(f"{folder}/{name}")
+    return StoredModel(RunConfig(**read("config").first().asDict()), read("vocab"), read("pmi"), read("classes"),
+                       read("weights"), read("classes").count())
+
+
+def scored_documents(log_probs: DataFrame, docs: DataFrame, run_id: int) -> DataFrame:
+    """Scores with true classes, as the evaluation operators read them."""
+    rows = log_probs.join(docs.select("doc_id", "label_id"), "doc_id")
+    return gm.scored(rows.select(F.lit(run_id).cast("long").alias("run_id"), "doc_id", "label_id",
+                                 F.transform("log_probs", F.exp).alias("probabilities")))
+
+
+def write_evaluation(found: DataFrame, docs: DataFrame, folder: str) -> None:
+    """Write report, confusion grid, predictions with their texts, and the wrong ones."""
+    mt.classification_report(found).write.parquet(f"{folder}/report")
+    mt.confusion_matrix(found).write.parquet(f"{folder}/confusion")
+    mt.prediction_audit(found, docs.select("doc_id", "text")).write.parquet(f"{folder}/documents")
+    found.sparkSession.read.parquet(f"{folder}/documents").where("NOT correct").write.parquet(f"{folder}/mistakes")
+
+
+def train_run(inp: Corpora, cfg: RunConfig) -> str:
+    """Train one run end to end; returns the folder of its model and results."""
+    spark = inp.spark
+    folder = session.run_folder(spark, f"run-{cfg.run_id}")
+    docs = inp.labelled(cfg.dataset)
+    vocab, pmi, nodes, edges = inp.fitted(cfg)
+    classes = docs.select("label", "label_id").distinct()
+    features = gm.graph_features(nodes, edges, cfg.model_kind).join(docs.select("doc_id", "label_id", "split"), "doc_id")
+    rows = gm.with_vectors(features, vocab.count(), f"{folder}/features")
+    fit = gm.fit_classifier(rows, classes.count(), cfg.max_epochs, cfg.patience)
+    save_model(spark, f"{folder}/model", cfg, vocab, pmi, classes, fit.weights)
+
+    stored = load_model(spark, f"{folder}/model")
+    test = rows.where("split = 'test'").select("doc_id", "features")
+    ingest.write_table(scored_documents(stored.log_probs(test), docs, cfg.run_id), f"{folder}/scored")
+    found = spark.read.parquet(f"{folder}/scored")
+    write_evaluation(found, docs, folder)
+    tested = [(None, "test", r["loss"], r["accuracy"], r["f1"]) for r in gm.losses(found).collect()]
+    history = spark.createDataFrame(fit.history + tested,
+                                    "epoch int, split string, loss double, accuracy double, f1 double")
+    history.select(F.lit(cfg.run_id).cast("long").alias("run_id"), "split", "epoch", "loss", "accuracy",
+                   "f1").write.parquet(f"{folder}/history")
+
+    sizes = docs.groupBy().agg(*[F.count_if(F.col("split") == s).alias(f"n_{s}") for s in ("train", "val", "test")])
+    none = sizes.select(F.lit(cfg.run_id).cast("long").alias("run_id"), F.lit(0).alias("n_dropped"))
+    totals = mt.summary_metrics(found, none).join(mt.log_loss(found).select("run_id", "loss"), "run_id")
+    (sizes.join(totals, how="left")
+     .select(F.lit(cfg.run_id).cast("long").alias("run_id"), F.lit(cfg.model_kind).alias("model_kind"),
+             "n_train", "n_val", "n_test", F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"),
+             F.lit(fit.epoch).alias("selected_epoch"), "loss", "accuracy", "precision", "recall", "f1")
+     .write.parquet(f"{folder}/metrics"))
+    session.publish(spark, f"model-{cfg.run_id}", inp.root, folder)
+    return folder
 
-def train_run(spark: SparkSession, root: str, cfg: RunConfig, folder: str | None = None) -> str:
-    """Train one run end to end; returns the folder of its model and results.
 
-    Given the ``folder`` of an earlier attempt whose driver was lost, the
-    fit resumes from the progress saved there after its last epoch.
-    """
-    inp = Inputs(spark, root)
-    folder = folder or session.run_folder(spark, f"run-{cfg.run_id}")
-    docs = labelled_corpus(inp, cfg.dataset, cfg.seed)
-    tokens = inp.keep(vb.tokenize(docs, inp.stops, keep=("label_id", "split")))
-    train_tokens = tokens.filter(F.col("split") == "train")
-    vocab = inp.keep(vb.build_vocab(vb.term_counts(train_tokens), cfg.min_freq, MAX_SIZE))
-    cooc = inp.keep(vb.cooccurrence(train_tokens, vocab, cfg.window))
-    pmi = inp.keep(vb.pmi(cooc, vocab))
-    packed = document_graphs(tokens, vocab, pmi, cfg, f"{folder}/graphs")
-    labelled = packed.join(docs.select("doc_id", "label_id", "split"), "doc_id")
-    classes = class_table(docs)
-    n_terms, n_classes = vocab.count(), classes.count()
-    model = make_model(cfg, int(n_terms), int(n_classes))
-    resume, start = None, 0
-    if has_progress(spark, f"{folder}/fit"):
-        resume, start = load_progress(spark, f"{folder}/fit")
-    fit = fit_classifier(labelled.filter(F.col("split") == "train").drop("split"),
-                         labelled.filter(F.col("split") == "val").drop("split"),
-                         model, fit_cfg(cfg), f"{folder}/fit", resume=resume, start_epoch=start)
-    save_model(spark, f"{folder}/model", model, fit, vocab, pmi, classes, cfg)
-    history = spark.createDataFrame(
-        [(cfg.run_id, e, s, l, a, f) for e, s, l, a, f in fit.history],
-        "run_id long, epoch int, split string, loss double, accuracy double, f1 double")
-    history.write.mode("overwrite").parquet(f"{folder}/history")
-    test = labelled.filter(F.col("split") == "test").drop("split")
-    scored = scored_frame(tr.score_graphs(test, model, fit.params, fit.stats),
-                          test.select("doc_id", "label_id"))
-    scored = scored.withColumn("run_id", F.lit(cfg.run_id).cast("long"))
-    mt.classification_report(scored).write.mode("overwrite").parquet(f"{folder}/report")
-    _TRAINED[(spark.sparkContext.applicationId, root, cfg.run_id)] = folder
-    return folder
+def trained_folder(inp: Corpora, cfg: RunConfig) -> str:
+    """The current folder of a run, which is trained if it never was."""
+    return session.published(inp.spark, f"model-{cfg.run_id}", inp.root) or train_run(inp, cfg)
 
 
-def trained_folder(spark: SparkSession, root: str, cfg: RunConfig) -> str:
-    """The folder of a run trained earlier in this application, else train it."""
-    key = (spark.sparkContext.applicationId, root, cfg.run_id)
-    return _TRAINED.get(key) or train_run(spark, root, cfg)
+def _tables(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
+    return _union([spark.read.parquet(f"{f}/{name}") for f in folders])
 
 
 def train_graph_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train every run of ``model_runs``; returns the test classification reports."""
-    folders = [train_run(spark, root, cfg) for cfg in run_configs(Inputs(spark, root).table("model_runs"))]
-    reports = [spark.read.parquet(f"{f}/report") for f in folders]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out.select("run_id", "name", "precision", "recall", "f1", "support")
+    inp = Corpora(spark, root)
+    folders = [train_run(inp, cfg) for cfg in run_configs(inp.table("model_runs"))]
+    return _tables(spark, folders, "report").select("run_id", "name", "precision", "recall", "f1", "support")
+
+
+def train_graph_classifier_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Train every planned review run; returns set sizes, kept epoch and test metrics."""
+    inp = Corpora(spark, root)
+    return _tables(spark, [train_run(inp, cfg) for cfg in run_configs(inp.table("planned_runs"), "reviews")],
+                   "metrics")
+
+
+def training_history(spark: SparkSession, root: str) -> DataFrame:
+    """Train every planned forum run; returns loss, accuracy and F1 of each epoch and the test."""
+    inp = Corpora(spark, root)
+    return _tables(spark, [train_run(inp, cfg) for cfg in run_configs(inp.table("planned_runs"), "news")],
+                   "history")
 
 
 # ---------------------------------------------------------------- prediction
@@ -270,110 +263,105 @@ def predictions(scores: DataFrame, classes: DataFrame, ids: DataFrame, id_col: s
     return labelled.unionByName(missing)
 
 
+def score_texts(inp: Corpora, docs: DataFrame, stored: StoredModel) -> DataFrame:
+    """``(doc_id, log_probs)`` of the documents with a term of the model's vocabulary."""
+    tokens = inp.keep(vb.tokenize(docs, inp.stops, keep=()))
+    return stored.log_probs(document_features(tokens, stored.vocab, stored.pmi, stored.config))
+
+
 def predict_documents(spark: SparkSession, root: str) -> DataFrame:
     """Class, confidence and probabilities of every test document of each run."""
-    inp = Inputs(spark, root)
-    out = None
+    inp = Corpora(spark, root)
+    parts = []
     for cfg in run_configs(inp.table("model_runs")):
-        stored = load_model(spark, f"{trained_folder(spark, root, cfg)}/model")
-        docs = labelled_corpus(inp, cfg.dataset, cfg.seed).filter(F.col("split") == "test")
-        tokens = vb.tokenize(docs, inp.stops, keep=())
-        packed = document_graphs(tokens, stored.vocab, stored.pmi, cfg,
-                                 session.run_folder(spark, "predict-graphs"))
-        scores = tr.score_graphs(packed, stored.model, stored.params, stored.stats)
-        preds = predictions(scores, stored.classes, docs).withColumn(
-            "run_id", F.lit(cfg.run_id).cast("long"))
-        out = preds if out is None else out.unionByName(preds)
-    return out.select("run_id", *PRED_COLUMNS)
+        stored = load_model(spark, f"{trained_folder(inp, cfg)}/model")
+        docs = inp.labelled(cfg.dataset).where("split = 'test'")
+        parts.append(predictions(score_texts(inp, docs, stored), stored.classes, docs)
+                     .select(F.lit(cfg.run_id).cast("long").alias("run_id"), *PRED_COLUMNS))
+    return _union(parts)
 
 
 def evaluate_saved_model(spark: SparkSession, root: str) -> DataFrame:
     """Score each stored model on its test split and write its evaluation tables."""
-    inp = Inputs(spark, root)
-    reports = None
+    inp = Corpora(spark, root)
+    folders = []
     for cfg in run_configs(inp.table("model_runs")):
-        folder = trained_folder(spark, root, cfg)
-        stored = load_model(spark, f"{folder}/model")
-        docs = labelled_corpus(inp, cfg.dataset, cfg.seed).filter(F.col("split") == "test")
-        tokens = vb.tokenize(docs, inp.stops, keep=())
-        out = session.run_folder(spark, f"evaluation-{cfg.run_id}")
-        packed = document_graphs(tokens, stored.vocab, stored.pmi, cfg, f"{out}/graphs")
-        scored = scored_frame(tr.score_graphs(packed, stored.model, stored.params, stored.stats),
-                              docs.select("doc_id", "label_id"))
-        scored = scored.withColumn("run_id", F.lit(cfg.run_id).cast("long"))
-        dropped = (docs.select("doc_id").join(packed.select("doc_id"), "doc_id", "left_anti")
-                   .agg(F.count(F.lit(1)).alias("n_dropped"))
-                   .select(F.lit(cfg.run_id).cast("long").alias("run_id"), "n_dropped"))
-        mt.summary_metrics(scored, dropped).write.mode("overwrite").parquet(f"{out}/metrics")
-        mt.classification_report(scored).write.mode("overwrite").parquet(f"{out}/report")
-        mt.confusion_matrix(scored).write.mode("overwrite").parquet(f"{out}/confusion")
-        mt.prediction_audit(scored, docs.select("doc_id", "text")) \
-            .write.mode("overwrite").parquet(f"{out}/documents")
-        rep = spark.read.parquet(f"{out}/report")
-        reports = rep if reports is None else reports.unionByName(rep)
-    return reports.select("run_id", "name", "precision", "recall", "f1", "support")
+        stored = load_model(spark, f"{trained_folder(inp, cfg)}/model")
+        docs = inp.labelled(cfg.dataset).where("split = 'test'")
+        folders.append(session.run_folder(spark, f"evaluation-{cfg.run_id}"))
+        found = ingest.write_table(scored_documents(score_texts(inp, docs, stored), docs, cfg.run_id),
+                                   f"{folders[-1]}/scored")
+        write_evaluation(found, docs, folders[-1])
+        session.publish(spark, f"evaluation-{cfg.run_id}", root, folders[-1])
+    return _tables(spark, folders, "report").select("run_id", "name", "precision", "recall", "f1", "support")
 
 
 def save_model_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each stored model table, read back from storage."""
-    inp = Inputs(spark, root)
-    rows = []
-    for cfg in run_configs(inp.table("model_runs")):
-        folder = f"{trained_folder(spark, root, cfg)}/model"
-        stored = load_model(spark, folder)
-        for name in ("vocab", "pmi", "classes", "config", "params"):
-            n = spark.read.parquet(f"{folder}/{name}").count()
-            rows.append((cfg.run_id, name, int(n)))
-        rows.append((cfg.run_id, "weights", int(sum(v.size for v in stored.params.values()))))
-    return spark.createDataFrame(rows, "run_id long, table string, n_rows long")
+    inp = Corpora(spark, root)
+    return _union([
+        spark.read.parquet(f"{trained_folder(inp, cfg)}/model/{name}").groupBy().agg(
+            F.lit(cfg.run_id).cast("long").alias("run_id"), F.lit(name).alias("table"), F.count("*").alias("n_rows"))
+        for cfg in run_configs(inp.table("model_runs")) for name in ("vocab", "pmi", "classes", "config", "weights")])
+
+
+def class_scores(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Class log-probabilities of every forum post from a trained model of ``kind``.
+
+    The first such run of ``model_runs`` gives the model, else one with default
+    settings.  Posts without a vocabulary term get null.
+    """
+    inp = Corpora(spark, root)
+    runs = [cfg for cfg in run_configs(inp.table("model_runs"), "news") if cfg.model_kind == kind]
+    default = RunConfig(-1 - sorted(gm.LAYERS).index(kind), "news", kind)
+    stored = load_model(spark, f"{trained_folder(inp, (runs or [default])[0])}/model")
+    docs = inp.labelled("news")
+    return docs.select("doc_id").join(score_texts(inp, docs, stored), "doc_id", "left")
+
+
+def score_gcn(spark: SparkSession, root: str) -> DataFrame:
+    """Class log-probabilities of every forum post from the convolutional model."""
+    return class_scores(spark, root, "gcn")
+
+
+def score_gat(spark: SparkSession, root: str) -> DataFrame:
+    """Class log-probabilities of every forum post from the attention model."""
+    return class_scores(spark, root, "gat")
+
+
+def score_sage(spark: SparkSession, root: str) -> DataFrame:
+    """Class log-probabilities of every forum post from the neighbour-mean model."""
+    return class_scores(spark, root, "sage")
 
 
 # ---------------------------------------------------------------- inference path
 
-def request_bags(requests: DataFrame, stops, lemmas: DataFrame, vocab: DataFrame,
-                 max_length: int = 100) -> DataFrame:
-    """``(request_id, bag_terms, bag_counts)``: counts of the first ``max_length``
-    lemma ids, unknown lemmas taking the id of ``<UNK>``."""
-    lem = vb.lemmatize(requests.select(F.col("request_id").alias("doc_id"), "text"), stops, lemmas)
-    enc = vb.encode_tokens(lem.select("doc_id", F.col("lemmas").alias("tokens")), vocab, max_length)
-    bags = (vb.bag_of_words(enc).groupBy("doc_id")
-            .agg(F.array_sort(F.collect_list(F.struct("term_id", "n"))).alias("b")))
-    return (requests.select(F.col("request_id").alias("doc_id")).join(bags, "doc_id", "left")
-            .select(F.col("doc_id").alias("request_id"),
-                    F.coalesce(F.transform("b", lambda r: r["term_id"]),
-                               F.array().cast("array<int>")).alias("bag_terms"),
-                    F.coalesce(F.transform("b", lambda r: r["n"].cast("double")),
-                               F.array().cast("array<double>")).alias("bag_counts")))
-
-
-def classify(requests: DataFrame, stored: StoredModel, stops, lemmas: DataFrame) -> DataFrame:
-    """Classify texts as one node holding their lemma-id count vector, no edges."""
-    bags = request_bags(requests, stops, lemmas, stored.vocab)
-    graphs = bags.select(F.col("request_id").alias("doc_id"),
-                         F.array(F.lit(-1)).alias("terms"), F.array(F.lit(0.0)).alias("xs"),
-                         *[F.array().cast("array<int>").alias(c) for c in ("src", "dst", "mult")],
-                         "bag_terms", "bag_counts")
-    scores = tr.score_graphs(graphs, stored.model, stored.params, stored.stats)
-    return predictions(scores, stored.classes, requests.select(F.col("request_id").alias("doc_id"))) \
-        .withColumnRenamed("doc_id", "request_id")
+def classify(requests: DataFrame, stored: StoredModel, stops, lemmas: DataFrame,
+             max_length: int = 100) -> DataFrame:
+    """Classify texts as one node that holds the counts of their first ``max_length`` lemmas."""
+    texts = requests.select(F.col("request_id").alias("doc_id"), "text")
+    lemmas = vb.lemmatize(texts, stops, lemmas).select("doc_id", F.col("lemmas").alias("tokens"))
+    bags = vb.bag_of_words(vb.encode_tokens(lemmas, stored.vocab, max_length))
+    scores = stored.log_probs(gm.bag_features(bags, stored.vocab))
+    return predictions(scores, stored.classes, texts).withColumnRenamed("doc_id", "request_id")
 
 
 def classify_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Classify each request (first delivery) with the model trained for its dataset."""
-    inp = Inputs(spark, root)
-    requests = corpora.request_texts(inp.table("score_requests"))
-    run = request_classifier(stored_models(spark, root), inp.stops,
-                             corpora.lemma_table(inp.table("lemma_forms")))
-    return run(requests)
+    """Classify each request (first delivery) with the best model of its dataset."""
+    inp = Corpora(spark, root)
+    run = request_classifier(stored_models(inp), inp.stops, corpora.lemma_table(inp.table("lemma_forms")))
+    return run(corpora.request_texts(inp.table("score_requests")))
 
 
-def stored_models(spark: SparkSession, root: str) -> dict[str, StoredModel]:
-    """The trained model of each dataset (the first run of that dataset)."""
-    out: dict[str, StoredModel] = {}
-    for cfg in run_configs(Inputs(spark, root).table("model_runs")):
-        if cfg.dataset not in out:
-            out[cfg.dataset] = load_model(spark, f"{trained_folder(spark, root, cfg)}/model")
-    return out
+def stored_models(inp: Corpora) -> dict[str, StoredModel]:
+    """Each dataset's model with the highest F1 on held-out documents; ties go to the first run."""
+    best: dict[str, tuple[float, str]] = {}
+    for cfg in run_configs(inp.table("model_runs")):
+        folder = trained_folder(inp, cfg)
+        f1 = inp.spark.read.parquet(f"{folder}/metrics").first()["f1"] or 0.0
+        if cfg.dataset not in best or f1 > best[cfg.dataset][0]:
+            best[cfg.dataset] = f1, folder
+    return {dataset: load_model(inp.spark, f"{folder}/model") for dataset, (_, folder) in best.items()}
 
 
 def request_classifier(models: dict[str, StoredModel], stops, lemmas: DataFrame):
@@ -398,55 +386,18 @@ def request_classifier(models: dict[str, StoredModel], stops, lemmas: DataFrame)
 
 def stream_score_requests(spark: SparkSession, root: str) -> DataFrame:
     """Classify arriving requests once per id and append the predictions."""
-    from lexigraph.streaming import jobs as sj
-    inp = Inputs(spark, root)
-    classify_fn = request_classifier(stored_models(spark, root), inp.stops,
-                                     corpora.lemma_table(inp.table("lemma_forms")))
+    inp = Corpora(spark, root)
+    run = request_classifier(stored_models(inp), inp.stops, corpora.lemma_table(inp.table("lemma_forms")))
     folder = session.run_folder(spark, "scored-requests")
     requests = sj.request_table(spark, f"{folder}/requests")
     sj.score_requests(sj.table_stream(spark, root, "score_requests"), requests,
-                      f"{folder}/predictions", classify_fn, f"{folder}/checkpoint").awaitTermination()
+                      f"{folder}/predictions", run, f"{folder}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/predictions").drop("batch")
 
 
-# ---------------------------------------------------------------- scoring operators
+# ---------------------------------------------------------------- restarting
 
-def _probe_graphs(spark: SparkSession, root: str):
-    inp = Inputs(spark, root)
-    cfg = RunConfig(run_id=0, dataset="news", model_kind="gcn")
-    docs, classes = lb.index_labels(inp.news.select("doc_id", "text", "label", "split"))
-    tokens = inp.tokens
-    packed = document_graphs(tokens, inp.vocab, inp.pmi, cfg, session.run_folder(spark, "score-graphs"))
-    return packed, int(inp.vocab.count()), int(classes.count())
-
-
-def score_with(spark: SparkSession, root: str, kind: str, node_level: bool = False,
-               seed: int = 42) -> DataFrame:
-    """Log-probabilities of every forum graph under a freshly initialised model."""
-    packed, v, c = _probe_graphs(spark, root)
-    model = cl.Model(kind, v, c)
-    p, s = cl.init_params(model, seed)
-    return tr.score_graphs(packed, model, p, s, node_level)
-
-
-def score_gcn(spark: SparkSession, root: str) -> DataFrame:
-    """Class log-probabilities of each graph from the three-layer convolutional model."""
-    return score_with(spark, root, "gcn").select("doc_id", "log_probs")
-
-
-def score_gat(spark: SparkSession, root: str) -> DataFrame:
-    """Class log-probabilities of each graph from the two-layer attention model."""
-    return score_with(spark, root, "gat").select("doc_id", "log_probs")
-
-
-def score_sage(spark: SparkSession, root: str, node_level: bool = False) -> DataFrame:
-    """Class log-probabilities per graph (or per node) from the GraphSAGE model."""
-    return score_with(spark, root, "sage", node_level)
-
-
-# ---------------------------------------------------------------- resuming
-
-def resume_state(history: DataFrame, runs: DataFrame) -> DataFrame:
+def restart_state(history: DataFrame, runs: DataFrame) -> DataFrame:
     """Where each run restarts: its early-stopping state after its logged epochs.
 
     ``history`` is the merged epoch log.  Per run: the last logged
@@ -454,7 +405,6 @@ def resume_state(history: DataFrame, runs: DataFrame) -> DataFrame:
     epochs since the last improvement, the best values so far, and the next
     epoch with its cosine learning rate (null once stopped).
     """
-    from lexigraph.operators import history as hs
     curves = hs.training_curves(history, runs)
 
     def clean(c):
@@ -479,15 +429,13 @@ def resume_state(history: DataFrame, runs: DataFrame) -> DataFrame:
                     .alias("next_learning_rate")))
 
 
-def resume_training_run(spark: SparkSession, root: str) -> DataFrame:
-    """The restart state of every logged run."""
-    from lexigraph.operators import history as hs
+def restart_points(spark: SparkSession, root: str) -> DataFrame:
+    """Where every logged run would restart."""
     inp = Inputs(spark, root)
-    return resume_state(hs.merge_epoch_log(inp.table("epoch_log")), inp.table("model_runs"))
-
+    return restart_state(hs.merge_epoch_log(inp.table("epoch_log")), inp.table("model_runs"))
 
 
-RESUME_TRAINING_RUN_SQL = f"""WITH c AS ({TRAINING_CURVES_SQL}),
+RESTART_POINTS_SQL = f"""WITH c AS ({TRAINING_CURVES_SQL}),
 r AS (
   SELECT run_id, max(epoch) AS last_epoch, max(CASE WHEN selected THEN epoch END) AS selected_epoch,
          bool_or(stopped) AS stopped, max(CASE WHEN improved THEN epoch END) AS last_imp,

@@ -9,10 +9,13 @@ folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -75,6 +78,31 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/lexigraph/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _register(spark: SparkSession, job: str, tables: str) -> str:
+    key = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/lexigraph/current/{job}-{key}"
+
+
+def publish(spark: SparkSession, job: str, tables: str, folder: str) -> None:
+    """Make ``folder`` the current result of a job over the input folder ``tables``.
+
+    Folders of earlier runs stay readable; :func:`published` names the newest,
+    in this session and in later ones with the same checkpoint root.
+    """
+    spark.createDataFrame([(folder, time.time_ns())], "folder string, at long").coalesce(1) \
+        .write.mode("append").parquet(_register(spark, job, tables))
+
+
+def published(spark: SparkSession, job: str, tables: str) -> str | None:
+    """The folder that :func:`publish` named last for the job and its input."""
+    try:
+        rows = spark.read.schema("folder string, at long").parquet(_register(spark, job, tables))
+    except AnalysisException:
+        return None
+    newest = rows.orderBy("at", ascending=False).first()
+    return newest and newest["folder"]
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -1,14 +1,12 @@
 """Jobs without a SQL statement: properties, round trips and hand-worked states."""
 
 import datetime as dt
+import math
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from lexigraph.operators import classifiers as cl
 from lexigraph.operators import history as hs
-from lexigraph.operators import training as tr
-from lexigraph.operators.fitting import FitResult
 from lexigraph.plans import graph_jobs, model_jobs
 
 
@@ -28,28 +26,7 @@ def test_pack_graph_batches_properties(spark, data_dir):
         assert [r.offset for r in rows] == offsets.tolist()
 
 
-def test_model_tables_round_trip(spark, tmp_path):
-    model = cl.Model("gat", 30, 3, hidden=8, heads=4)
-    params, stats = cl.init_params(model, 5)
-    vocab = spark.createDataFrame([(f"t{i}", i, 10) for i in range(28)] + [("<PAD>", 28, 0), ("<UNK>", 29, 0)],
-                                  "term string, term_id int, freq long")
-    pmi = spark.createDataFrame([(0, 1, 0.5), (1, 0, 0.5)], "term_a int, term_b int, pmi double")
-    classes = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "label string, label_id int")
-    cfg = model_jobs.RunConfig(run_id=1, dataset="news", model_kind="gat", hidden_dim=8, num_heads=4)
-    folder = str(tmp_path / "model")
-    model_jobs.save_model(spark, folder, model, FitResult(params, stats, [], 1), vocab, pmi, classes, cfg)
-    stored = model_jobs.load_model(spark, folder)
-    assert stored.model == model and stored.config == cfg
-    assert all(np.array_equal(stored.params[k], params[k]) for k in params)
-    graphs = spark.createDataFrame([(1, [0, 1, -1], [0.5, 0.2, 0.0], [0, 1], [1, 0], [2, 2])],
-                                   "doc_id long, terms array<int>, xs array<double>, src array<int>, "
-                                   "dst array<int>, mult array<int>")
-    a = tr.score_graphs(graphs, model, params, stats).first().log_probs
-    b = tr.score_graphs(graphs, stored.model, stored.params, stored.stats).first().log_probs
-    assert np.allclose(a, b)
-
-
-def test_resume_state_from_history(spark):
+def test_restart_state_from_history(spark):
     t0 = dt.datetime(2026, 1, 1)
     rows = [(1, e, "val", l, a, a, t0) for e, l, a in
             [(1, 0.9, 0.5), (2, 0.8, 0.6), (3, 0.85, 0.7), (4, 0.85, 0.7)]]
@@ -57,11 +34,11 @@ def test_resume_state_from_history(spark):
                                       "accuracy double, f1 double, logged_at timestamp")
     runs = spark.createDataFrame([(1, 3, 0.001, 10)],
                                  "run_id long, patience int, learning_rate double, max_epochs int")
-    r = model_jobs.resume_state(hs.merge_epoch_log(log), runs).first()
+    r = model_jobs.restart_state(hs.merge_epoch_log(log), runs).first()
     assert (r.last_epoch, r.selected_epoch, r.stopped, r.since_improved) == (4, 3, False, 1)
     assert r.best_loss == 0.8 and r.best_accuracy == 0.7 and r.next_epoch == 5
-    assert abs(r.next_learning_rate - cl.cosine_lr(0.001, 4, 10)) < 1e-12
-    stopped = model_jobs.resume_state(hs.merge_epoch_log(log), runs.withColumn("patience", F.lit(1)))
+    assert abs(r.next_learning_rate - (1e-5 + (0.001 - 1e-5) * (math.cos(math.pi * 0.4) + 1) / 2)) < 1e-12
+    stopped = model_jobs.restart_state(hs.merge_epoch_log(log), runs.withColumn("patience", F.lit(1)))
     assert stopped.first().next_epoch is None
 
 

@@ -1,152 +1,90 @@
-"""Classifier kernels: gradients, learning, and the Spark training loop."""
+"""Graph classifiers: features against plain Python, fitting and stored models."""
+
+import math
+import random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexigraph.operators import classifiers as cl
-from lexigraph.operators import gnn
-from lexigraph.operators import training as tr
-from lexigraph.operators.fitting import FitConfig, fit_classifier
-
-
-def random_graph(rng, n, vocab):
-    terms = rng.integers(0, vocab, n)
-    terms[-1] = -1
-    edges = rng.integers(0, n, (3 * n, 2))
-    return terms, rng.normal(size=n), edges[:, 0], edges[:, 1], rng.integers(1, 3, 3 * n)
-
-
-@pytest.mark.parametrize("kind,extra", [("gcn", {}), ("gat", {"heads": 4}), ("sage", {}),
-                                        ("sage", {"aggr": "max"})])
-def test_gradients_match_finite_differences(kind, extra):
-    rng = np.random.default_rng(3)
-    graphs = [random_graph(rng, n, 7) for n in (4, 6, 3)]
-    batch = gnn.Batch(*[[g[i] for g in graphs] for i in range(5)], labels=[0, 2, 1])
-    model = cl.Model(kind, 7, 3, hidden=8, dropout=0.0, **extra)
-    params, stats = cl.init_params(model, 1)
-    # Move every state off zero so no activation sits exactly on a kink.
-    params["embed.b"] = params["embed.b"] + 0.05
-
-    def loss(p):
-        logp, cache = cl.forward(model, p, {k: v.copy() for k, v in stats.items()}, batch,
-                                 True, rng)
-        per_row, dlogits = cl.smoothed_nll(logp, batch.labels, 0.1)
-        return per_row.mean(), cache, dlogits
-
-    _, cache, dlogits = loss(params)
-    grads = cl.backward(model, params, batch, cache, dlogits)
-    for name, value in params.items():
-        flat = value.reshape(-1)
-        for idx in range(min(flat.size, 6)):
-            old = flat[idx]
-            flat[idx] = old + 1e-6
-            up = loss(params)[0]
-            flat[idx] = old - 1e-6
-            down = loss(params)[0]
-            flat[idx] = old
-            num = (up - down) / 2e-6
-            assert grads[name].reshape(-1)[idx] == pytest.approx(num, rel=1e-3, abs=1e-7), name
-
-
-def separable_graphs(spark, n_docs, seed):
-    """Made-up graphs for the test: class 0 uses terms 0-4, class 1 terms 5-9."""
-    rng = np.random.default_rng(seed)
+from lexigraph import session
+from lexigraph.operators import graph_model as gm
+from lexigraph.plans import model_jobs as mj
+
+NODES = "doc_id long, node int, term_id int, x double"
+EDGES = "doc_id long, src int, dst int, kind string, mult int, weight double"
+
+
+def forward(kind, xs, edges):
+    """The pooled vector after all layers, with one dimension for each node's feature."""
+    n = len(xs)
+    states = [[x if i == k else 0.0 for k in range(n)] for i, x in enumerate(xs)]
+    moves = [(s, d, m * (math.exp(w) if kind == "gat" else 1.0)) for s, d, m, w in edges if s != d]
+    into = [(kind != "sage") + sum(w for _, d, w in moves if d == i) for i in range(n)]
+    for _ in range(gm.LAYERS[kind]):
+        new = [[v / (1.0 if kind == "sage" else into[i]) for v in states[i]] for i in range(n)]
+        for s, d, w in moves:
+            c = w / (math.sqrt(into[s] * into[d]) if kind == "gcn" else into[d])
+            new[d] = [a + c * b for a, b in zip(new[d], states[s])]
+        states = new
+    pooled = [sum(column) / n for column in zip(*states)]
+    length = math.sqrt(sum(v * v for v in pooled))
+    return [v / length if length else 0.0 for v in pooled]
+
+
+@pytest.mark.parametrize("kind", sorted(gm.LAYERS))
+def test_features_equal_a_layer_by_layer_pass(spark, kind):
+    rng = random.Random(3)
+    graphs = {d: ([rng.uniform(-1, 1) for _ in range(n)] + [0.0],
+                  [(rng.randrange(n), rng.randrange(n), rng.randint(1, 3), rng.random()) for _ in range(3 * n)]
+                  + [(n, n, n, 0.5)]) for d, n in enumerate((1, 2, 5, 9))}
+    nodes = [(d, i, None if i == len(xs) - 1 else 10 + i, x) for d, (xs, _) in graphs.items() for i, x in enumerate(xs)]
+    edges = [(d, s, t, "pmi", m, w) for d, (_, es) in graphs.items() for s, t, m, w in es]
+    got = gm.graph_features(spark.createDataFrame(nodes + [(99, 0, None, 0.0)], NODES),
+                            spark.createDataFrame(edges, EDGES), kind)
+    found = {r.doc_id: {f.term_id: f.value for f in r.features} for r in got.collect()}
+    assert found.keys() == graphs.keys()  # the document without terms has no features
+    for d, (xs, es) in graphs.items():
+        assert found[d] == pytest.approx({10 + i: v for i, v in enumerate(forward(kind, xs, es)[:-1])})
+
+
+def test_fit_learns_and_scores_like_the_fitted_model(spark, tmp_path):
+    # Made-up documents: class 0 has terms 0-4, class 1 terms 5-9, and class 2 never trains.
+    rng = random.Random(5)
     rows = []
-    for d in range(n_docs):
-        label = d % 2
-        n = int(rng.integers(2, 6))
-        terms = (rng.integers(0, 5, n) + 5 * label).tolist()
-        src = list(range(n - 1)) + list(range(1, n))
-        dst = list(range(1, n)) + list(range(n - 1))
-        rows.append((d, n, terms, [1.0] * n, src, dst, [2] * len(src), label))
-    return spark.createDataFrame(rows, "doc_id long, n int, terms array<int>, xs array<double>, "
-                                       "src array<int>, dst array<int>, mult array<int>, "
-                                       "label_id int")
-
-
-@pytest.mark.parametrize("kind", ["gcn", "gat", "sage"])
-def test_training_learns_held_out(spark, tmp_path, kind):
-    train = separable_graphs(spark, 96, 1)
-    val = separable_graphs(spark, 32, 2)
-    model = cl.Model(kind, 12, 2, hidden=16, heads=4, dropout=0.1)
-    cfg = FitConfig(epochs=8, patience=3, lr=0.01, batch_size=16, seed=7, max_docs_per_shard=40)
-    fit = fit_classifier(train, val, model, cfg, str(tmp_path / kind))
-    scores = tr.score_graphs(val, model, fit.params, fit.stats).join(val, "doc_id")
-    pred = F.array_position("log_probs", F.array_max("log_probs")) - 1
-    acc = scores.select((pred == F.col("label_id")).cast("double").alias("ok")).agg(
-        F.avg("ok")).first()[0]
-    assert acc >= 0.9
-    assert fit.best_epoch is not None
-
-
-def test_scores_do_not_depend_on_partitioning(spark):
-    graphs = separable_graphs(spark, 20, 5)
-    model = cl.Model("gcn", 12, 2, hidden=8)
-    params, stats = cl.init_params(model, 0)
-    a = {r.doc_id: r.log_probs for r in tr.score_graphs(graphs.repartition(1), model,
-                                                        params, stats).collect()}
-    b = {r.doc_id: r.log_probs for r in tr.score_graphs(graphs.repartition(7), model,
-                                                        params, stats).collect()}
-    assert a.keys() == b.keys()
-    assert all(np.allclose(a[k], b[k]) for k in a)
-    assert all(np.isclose(np.exp(v).sum(), 1.0) for v in a.values())
-
-
-def test_state_rows_round_trip():
-    state = {"p.w": np.arange(10000, dtype=float).reshape(100, 100), "t": np.array(3.0)}
-    back = tr.rows_state(tr.state_rows(state))
-    assert np.array_equal(back["p.w"], state["p.w"]) and float(back["t"]) == 3.0
-
-
-def test_resumed_fit_equals_uninterrupted_fit(spark, tmp_path):
-    from lexigraph.operators.fitting import load_progress
-    train = separable_graphs(spark, 64, 11)
-    val = separable_graphs(spark, 16, 12)
-    model = cl.Model("gcn", 12, 2, hidden=8, dropout=0.2)
-    cfg = FitConfig(epochs=4, patience=3, lr=0.01, batch_size=16, seed=3)
-    whole = fit_classifier(train, val, model, cfg, str(tmp_path / "whole"))
-    fit_classifier(train, val, model, cfg, str(tmp_path / "staged"), stop_after=2)
-    saved, next_epoch = load_progress(spark, str(tmp_path / "staged"))
-    assert next_epoch == 2
-    resumed = fit_classifier(train, val, model, cfg, str(tmp_path / "staged"), resume=saved,
-                             start_epoch=next_epoch)
-    assert [h[:2] for h in resumed.history] == [h[:2] for h in whole.history]
-    assert np.allclose([h[2] for h in resumed.history], [h[2] for h in whole.history])
-    assert resumed.best_epoch == whole.best_epoch
-    assert all(np.allclose(resumed.params[k], whole.params[k]) for k in whole.params)
-
-
-@pytest.mark.parametrize("dataset,kind", [("reviews", "sage"), ("news", "gat")])
-def test_train_run_end_to_end(spark, data_dir, dataset, kind):
-    from lexigraph.plans import model_jobs as mj
-    root = f"{data_dir}/sf0.001"
-    cfg = mj.RunConfig(run_id=7, dataset=dataset, model_kind=kind, hidden_dim=16, num_heads=4,
-                       max_epochs=2, patience=2, min_freq=2)
-    folder = mj.train_run(spark, root, cfg)
-    report = {r.name: r for r in spark.read.parquet(f"{folder}/report").collect()}
-    assert {"accuracy", "macro avg", "weighted avg"} <= set(report)
-    stored = mj.load_model(spark, f"{folder}/model")
-    assert stored.model.kind == kind and stored.config.dataset == dataset
-    history = spark.read.parquet(f"{folder}/history").collect()
-    assert {r.split for r in history} == {"train", "val"}
-    requests = spark.createDataFrame(
-        # Made-up requests for the test, one of them empty.
-        [(1, dataset, "a great product, would buy again"), (2, dataset, "")],
-        "request_id long, dataset string, text string")
-    preds = {r.request_id: r for r in mj.request_classifier(
-        {dataset: stored}, ["the"], spark.createDataFrame([("bought", "buy")], "form string, lemma string"))
-        (requests).collect()}
-    assert preds[1].pred_label != "unknown"
-    assert abs(sum(preds[1].probabilities.values()) - 1.0) < 1e-6
-
-
-def test_training_does_not_depend_on_partitioning(spark, tmp_path):
-    train = separable_graphs(spark, 48, 21)
-    val = separable_graphs(spark, 16, 22)
-    model = cl.Model("sage", 12, 2, hidden=8, dropout=0.1)
-    cfg = FitConfig(epochs=2, patience=2, lr=0.01, batch_size=8, seed=9, max_docs_per_shard=20)
-    a = fit_classifier(train.repartition(1), val, model, cfg, str(tmp_path / "a"))
-    b = fit_classifier(train.repartition(7), val.repartition(3), model, cfg, str(tmp_path / "b"))
-    assert all(np.allclose(a.params[k], b.params[k]) for k in a.params)
-    assert [h[:2] for h in a.history] == [h[:2] for h in b.history]
+    for d in range(90):
+        terms = sorted(rng.sample(range(5), 3))
+        rows.append((d, d % 2, ("train", "train", "val", "val", "test", "test")[d % 6],
+                     [(t + 5 * (d % 2), 0.5) for t in terms]))
+    docs = spark.createDataFrame(rows, f"doc_id long, label_id int, split string, features {gm.FEATURES}")
+    stored = gm.with_vectors(docs, 12, str(tmp_path / "rows"))
+    fit = gm.fit_classifier(stored, 3, epochs=3, patience=2)
+    assert 1 <= fit.epoch <= 3 and {h[1] for h in fit.history} == {"train", "val"}
+    assert all(None not in h for h in fit.history)
+    weights = spark.createDataFrame(fit.weights, "term_id int, w array<double>")
+    got = gm.log_probabilities(docs.where("split = 'test'"), weights, 3).collect()
+    assert len(got) == 30
+    for r in got:
+        assert sum(map(math.exp, r.log_probs)) == pytest.approx(1) and all(map(math.isfinite, r.log_probs))
+        assert r.log_probs.index(max(r.log_probs)) == r.doc_id % 2
+
+
+def test_forum_model_is_right_on_held_out_posts_and_found_again(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    scores = mj.score_gcn(spark, root)
+    docs = mj.labelled_corpus(mj.Corpora(spark, root), "news")
+    right = F.array_position("log_probs", F.array_max("log_probs")) - 1 == F.col("label_id")
+    got = (scores.join(docs, "doc_id").where("split = 'test' AND log_probs IS NOT NULL")
+           .agg(F.avg(right.cast("double"))).first()[0])
+    assert scores.count() == docs.count() and got > 0.8
+    run = mj.run_configs(mj.Corpora(spark, root).table("model_runs"))[0]
+    folder = session.published(spark, f"model-{run.run_id}", root)
+    assert folder and mj.trained_folder(mj.Corpora(spark.newSession(), root), run) == folder
+    assert mj.load_model(spark, f"{folder}/model").config == run
+
+
+def test_review_runs_report_their_tests(spark, data_dir):
+    rows = mj.train_graph_classifier_reviews(spark, f"{data_dir}/sf0.001").collect()
+    assert {r.model_kind for r in rows} == {"gcn", "gat", "sage"}
+    for r in rows:
+        assert r.n_train > r.n_test > r.n_val > 0 and r.n_scored <= r.n_test
+        assert r.recall == pytest.approx(r.accuracy)

@@ -107,3 +107,13 @@ def test_hub_virtual_node_and_document_idf(fitted):
     # red appears in 2 of 5 documents: idf = ln(6 / 3) + 1; one of its 4 tokens in doc 1.
     x = {(r.doc_id, r.node): r.x for r in nodes.collect()}
     assert x[(1, 0)] == pytest.approx(0.5 * (math.log(2) + 1))
+
+
+def test_large_fallback_graphs_prune_as_if_built_whole(spark):
+    nodes = spark.createDataFrame([(d, i) for d, n in ((1, 3), (2, 7), (3, 12)) for i in range(n)],
+                                  "doc_id long, node int")
+    none = spark.createDataFrame([], "doc_id long, src int, dst int, kind string, mult int, weight double")
+    whole = gr.sparsify_edges(gr.softmax_edges(gr.fallback_edges(nodes, none)), budget=20, k=4)
+    small = gr.sparsify_edges(gr.prunable_edges(gr.node_counts(nodes), none, 20, 4), budget=20, k=4)
+    rows = lambda df: sorted((*r[:5], round(r.weight, 12)) for r in df.collect())
+    assert rows(small) == rows(whole)
