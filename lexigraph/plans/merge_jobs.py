@@ -75,6 +75,37 @@ def written_counts(spark: SparkSession, runs: DataFrame, path: str) -> DataFrame
                     F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
 
 
+def best_runs(summary: DataFrame, runs: DataFrame) -> DataFrame:
+    """``(dataset, run_id)``: each dataset's run with the highest F1 to four decimals.
+
+    Ties go to the higher accuracy, then to the smaller run_id.
+    """
+    order = F.struct(F.round("f1", 4), F.round("accuracy", 4), -F.col("run_id"))
+    return (summary.join(runs.select("run_id", "dataset"), "run_id")
+            .groupBy("dataset").agg(F.max_by("run_id", order).alias("run_id")))
+
+
+def publish_best_run(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the current predictions of each dataset's best run, unlabelled documents included.
+
+    The table is written whole to a new folder, which then replaces the
+    published one.
+    """
+    inp = Inputs(spark, root)
+    preds = inp.table("predictions")
+    best = best_runs(mt.summary_metrics(*mt.scored_rows(preds)), inp.table("model_runs"))
+    latest = (preds.join(best, "run_id").groupBy("dataset", "doc_id", "run_id")
+              .agg(F.max(F.struct("scored_at", "probabilities"))["probabilities"].alias("p")))
+    top = F.coalesce(F.array_max("p"), F.lit(0.0))
+    table = latest.select("dataset", "doc_id", "run_id",
+                          F.when(top > 0, F.array_position("p", top) - 1).cast("int").alias("pred_id"),
+                          top.alias("confidence"))
+    folder = session.run_folder(spark, "best-run")
+    table.write.parquet(folder)
+    session.publish(spark, "best-run", root, folder)
+    return spark.read.parquet(folder)
+
+
 def write_run_results(spark: SparkSession, root: str) -> DataFrame:
     """Write every run's predictions, report and history; count what was written."""
     inp = Inputs(spark, root)
@@ -84,6 +115,7 @@ def write_run_results(spark: SparkSession, root: str) -> DataFrame:
     curves = hs.training_curves(hs.merge_epoch_log(inp.table("epoch_log")), runs)
     path = session.run_folder(spark, "results")
     write_results(scored, report, curves, runs, path)
+    session.publish(spark, "results", root, path)
     return written_counts(spark, runs, path)
 
 

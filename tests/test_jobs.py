@@ -50,3 +50,23 @@ def test_results_of_runs_without_predictions(spark, data_dir, tmp_path):
         (df.limit(0) if name == "predictions" else df).write.parquet(f"{tmp_path}/{name}.parquet")
     got = write_run_results(spark, str(tmp_path)).where("table <> 'history'").collect()
     assert got and all(r.n_rows == 0 for r in got)
+
+
+def test_best_run_is_published_whole(spark, tmp_path):
+    from lexigraph import session
+    from lexigraph.plans.merge_jobs import publish_best_run
+    t, later = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    # Run 1 is right once in two, run 2 always; document 3 has no label, 4 no usable score.
+    preds = [(1, 1, 0, [0.9, 0.1], t), (1, 2, 0, [0.2, 0.8], t),
+             (2, 1, 0, [0.1, 0.9], t), (2, 1, 0, [0.7, 0.3], later), (2, 1, 0, [0.7, 0.3], later),
+             (2, 2, 1, [0.5, 0.5], t), (2, 2, 1, [0.4, 0.6], later), (2, 3, None, [0.5, 0.5], t),
+             (2, 4, 1, [0.0, 0.0], t), (9, 5, 0, [1.0, 0.0], t)]
+    spark.createDataFrame(preds, "run_id long, doc_id long, label_id int, probabilities array<double>, "
+                                 "scored_at timestamp").write.parquet(f"{tmp_path}/predictions.parquet")
+    spark.createDataFrame([(1, "news"), (2, "news"), (3, "reviews")], "run_id long, dataset string") \
+        .write.parquet(f"{tmp_path}/model_runs.parquet")
+    for _ in range(2):
+        got = sorted(tuple(r) for r in publish_best_run(spark, str(tmp_path)).collect())
+        assert got == [("news", 1, 2, 0, 0.7), ("news", 2, 2, 1, 0.6), ("news", 3, 2, 0, 0.5),
+                       ("news", 4, 2, None, 0.0)]
+    assert spark.read.parquet(session.published(spark, "best-run", str(tmp_path))).count() == 4
