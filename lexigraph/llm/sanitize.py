@@ -100,8 +100,15 @@ def sanitize(docs: DataFrame, reach: int = 40, least_texts: int = 5, disclosure:
     n_e of N distinct texts and a word t in n_t, of which n_et have it within
     ``reach`` characters of e, the pointwise mutual information is
     log(n_et N / (n_e n_t)), and knowing e is worth log(N / n_e).  A word that
-    gives away ``disclosure`` of that, on the evidence of ``least_texts``
-    distinct texts, is a span of kind ``term`` wherever it stands near e.
+    gives away ``disclosure`` of that is a span of kind ``term`` wherever it
+    stands near e.
+
+    Most entities are in a text or two.  Where fewer than ``least_texts`` texts
+    have word and entity together, the share n_et / n_t is smoothed by one more
+    text with the word.  That one counts as far as the word's other texts have
+    it near any entity of the same kind.  So a word that is nowhere else gives
+    away its neighbour once there are about a thousand texts to single out
+    one from, and a common word never does.
 
     Returns the id and ``spans`` (kind, start, end; code points, end
     exclusive) by start.  Null and empty texts have none.  Equal texts count
@@ -117,21 +124,24 @@ def sanitize(docs: DataFrame, reach: int = 40, least_texts: int = 5, disclosure:
 
     with_data = found.where(F.size("spans") > 0).dropDuplicates(["_key", "_key2"])
     mentions = with_data.select("_key", "_key2", F.inline("spans"))
-    near = mentions.select("_key", "_key2", "entity", F.inline("near")).select(
-        "_key", "_key2", "entity", F.col("start").alias("term_start"), F.col("end").alias("term_end"), "term")
-    together = (near.select("_key", "_key2", "entity", "term").distinct().groupBy("entity", "term")
-                .agg(F.count("*").alias("n_et")).where(F.col("n_et") >= least_texts))
-    together = stored(together, "personal-pairs")
+    near = mentions.select("_key", "_key2", "rank", "entity", F.inline("near")).select(
+        "_key", "_key2", "rank", "entity", F.col("start").alias("term_start"), F.col("end").alias("term_end"), "term")
+    together = (near.select("_key", "_key2", "rank", "entity", "term").distinct()
+                .groupBy("rank", "entity", "term").agg(F.count("*").alias("n_et")))
+    of_kind = (near.select("_key", "_key2", "rank", "term").distinct()
+               .groupBy("rank", "term").agg(F.count("*").alias("n_kt")))
     entities = mentions.select("_key", "_key2", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_e"))
 
-    texts = rows.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("_text"), F.lit(WORD), F.lit(0)))).alias("term"), *row_key("_text"))
-    terms = (texts.join(together.select("term").distinct(), "term").distinct()
-             .groupBy("term").agg(F.count("*").alias("n_t")))
+    texts = rows.select(*row_key("_text"), F.array_distinct(F.regexp_extract_all(
+        F.lower("_text"), F.lit(WORD), F.lit(0))).alias("terms")).dropDuplicates(["_key", "_key2"])
+    terms = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_t"))
     total = found.select("_key", "_key2").distinct().count()
     known = F.log(F.greatest(total / F.col("n_e"), F.lit(1.0001)))
-    told = F.log(F.col("n_et") * total / (F.col("n_e") * F.col("n_t")))
-    telling = (together.join(terms, "term").join(entities, "entity")
+    elsewhere = (F.col("n_kt") - F.col("n_et")) / (F.col("n_t") - F.col("n_et") + 1)
+    share = F.when(F.col("n_et") >= least_texts, F.col("n_et") / F.col("n_t")).otherwise(
+        (F.col("n_et") + elsewhere) / (F.col("n_t") + 1))
+    told = F.log(share * total / F.col("n_e"))
+    telling = (together.join(of_kind.join(terms, "term"), ["rank", "term"]).join(entities, "entity")
                .where(told >= disclosure * known).select("entity", "term"))
     added = near.join(telling, ["entity", "term"]).groupBy("_key", "_key2").agg(
         F.collect_set(F.struct("term_start", "term_end")).alias("added"))
