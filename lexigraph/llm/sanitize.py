@@ -84,11 +84,14 @@ def base_spans(text: Column) -> Column:
 def _near_words(text: Column, span: Column, reach: int) -> Column:
     """Whole words within ``reach`` code points of a span, with their places."""
     first = F.greatest(span["start"] - reach, F.lit(0))
-    before = find_spans(F.substring(text, first + 1, span["start"] - first), r"(?<=\P{L})" + WORD)
-    after = find_spans(F.substring(text, span["end"] + 1, F.lit(reach)), WORD + r"(?=\P{L})")
+    # A blank at each true end of the text makes it a border; where the reach cuts the text there is none.
+    before = find_spans(F.concat(F.when(first == 0, " ").otherwise(""), F.substring(
+        text, first + 1, span["start"] - first)), r"(?<=\P{L})" + WORD)
+    after = find_spans(F.concat(F.substring(text, span["end"] + 1, F.lit(reach)), F.when(
+        span["end"] + reach >= F.char_length(text), " ").otherwise("")), WORD + r"(?=\P{L})")
     moved = lambda words, by: F.transform(words, lambda w: F.struct(
         (w["start"] + by).alias("start"), (w["end"] + by).alias("end"), F.lower(w["value"]).alias("term")))
-    return F.concat(moved(before, first), moved(after, span["end"]))
+    return F.concat(moved(before, F.when(first == 0, -1).otherwise(first)), moved(after, span["end"]))
 
 
 def sanitize(docs: DataFrame, reach: int = 40, least_texts: int = 5, disclosure: float = 0.9,
