@@ -77,13 +77,19 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return chosen.mapInArrow(run, f"id {kind}, lang string, source string, {names}")
 
 
-def limits(rows: DataFrame, spread: float, least_rows: int) -> DataFrame:
+#: In a bell curve the 90th percentile is this many times as far from the median as the upper quartile.
+TAIL = 1.9
+
+
+def limits(rows: DataFrame, spread: float, least_rows: int, most_times: float = 5.0) -> DataFrame:
     """Upper limits of ``RATIOS`` per language and source, from quantile sketches.
 
     A limit is the median plus ``spread`` times the distance to the 90th
     percentile, so it follows the bulk of a group and spares groups without
-    outliers.  Groups under ``least_rows`` take the limits of their language,
-    whose sketch merges those of its sources.
+    outliers.  The upper quartile tells that distance, as junk may fill the
+    last tenth.  Groups under ``least_rows`` take the limits of their language,
+    whose sketch merges those of its sources.  No group's limit exceeds
+    ``most_times`` that of its language, also where most of its texts are junk.
     """
     small = {"chars_per_word": 1.0, "symbols_per_word": 0.05, "dup_lines_per_word": 0.01, "repeat_share": 0.05}
     sketches = stored(rows.groupBy("lang", "source").agg(
@@ -93,10 +99,14 @@ def limits(rows: DataFrame, spread: float, least_rows: int) -> DataFrame:
         *[F.kll_merge_agg_double(r).alias(f"all_{r}") for r in RATIOS])
 
     def limit(name: str):
-        sketch = F.when(F.col("n") >= least_rows, F.col(name)).otherwise(F.col(f"all_{name}"))
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        high = F.kll_sketch_get_quantile_double(sketch, F.lit(0.9))
-        return (middle + spread * F.greatest(high - middle, F.lit(small[name]))).alias(f"most_{name}")
+        def of(sketch: str):
+            middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
+            upper = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
+            return middle + spread * F.greatest(TAIL * (upper - middle), F.lit(small[name]))
+
+        whole = of(f"all_{name}")
+        return F.when(F.col("n") >= least_rows, F.least(of(name), most_times * whole)).otherwise(
+            whole).alias(f"most_{name}")
 
     return sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("all_lang"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[limit(r) for r in RATIOS])
