@@ -29,6 +29,8 @@ WINDOW, STRIDE = 8, 4
 #: One hash function each; a window that shares half its pairs with a notice is
 #: retrieved with probability 1 - 0.5 ** 10, over 99.9 percent.
 BANDS = 10
+#: Notices of up to so many pairs fill too little of a window for that; their last pair retrieves them.
+SHORT = 3
 
 
 def pair_hashes(text: Column) -> Column:
@@ -39,15 +41,22 @@ def pair_hashes(text: Column) -> Column:
         .otherwise(F.array().cast("array<bigint>")))
 
 
-def band_keys(pairs: Column, starts: Column) -> Column:
-    """For each window start, the start and the smallest pair under each hash function."""
+def band_keys(pairs: Column, starts: Column, marks: Sequence[int] = ()) -> Column:
+    """For each window start, the start and the smallest pair under each hash function.
+
+    Pairs of the window that are among ``marks`` follow as they are.
+    """
     # Flipping a fixed set of bits reorders random hashes, one order per band.
     def reorder(band: int) -> Column:
         return F.transform(pairs, lambda h: h.bitwiseXOR(F.xxhash64(F.lit(band))))
 
     orders = F.array(*map(reorder, range(BANDS)))
+    def keys(rows: Column, at: Column) -> Column:
+        least = F.transform(rows, lambda row: F.array_min(F.slice(row, at + 1, WINDOW)))
+        return F.concat(least, F.filter(F.slice(pairs, at + 1, WINDOW), lambda p: p.isin(list(marks)))) if marks else least
+
     return let(orders, lambda rows: F.transform(starts, lambda at: F.struct(
-        at.alias("at"), F.transform(rows, lambda row: F.array_min(F.slice(row, at + 1, WINDOW))).alias("keys"))))
+        at.alias("at"), keys(rows, at).alias("keys"))))
 
 
 def notice_table(spark: SparkSession, notices: Sequence[tuple[str, str]]) -> DataFrame:
@@ -56,8 +65,28 @@ def notice_table(spark: SparkSession, notices: Sequence[tuple[str, str]]) -> Dat
     table = spark.range(1).select(F.inline(rows)).withColumn("pairs", pair_hashes(F.col("notice")))
     starts = F.sequence(F.lit(0), F.greatest(F.size("pairs") - WINDOW, F.lit(0)))
     windows = band_keys(F.col("pairs"), starts)
-    return table.select("license", F.array_distinct("pairs").alias("notice_pairs"), F.array_distinct(
-        F.flatten(F.transform(windows, lambda w: w["keys"]))).alias("keys"))
+    short = F.size("pairs") <= SHORT
+    return table.select("license", F.array_distinct("pairs").alias("notice_pairs"), F.when(
+        short, F.slice("pairs", -1, 1)).otherwise(F.array_distinct(
+            F.flatten(F.transform(windows, lambda w: w["keys"])))).alias("keys"), short.alias("short"))
+
+
+def _room(n: Column) -> Column:
+    """Pairs in the stretch of text that may hold a notice of ``n`` pairs.
+
+    It leaves room for some added words, but not for parts of other notices.
+    """
+    return n + F.floor(n / 4).cast("int") + 2
+
+
+def best_match(notice: Column, near: Column) -> Column:
+    """The pairs of a notice in the stretch of text that has most of them."""
+    length = _room(F.size(notice))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(near) - length + 1, F.lit(1)))
+    found = F.transform(starts, lambda at: let(
+        F.array_intersect(notice, F.slice(near, at, length)),
+        lambda pairs: F.struct(F.size(pairs).alias("n"), pairs.alias("pairs"))))
+    return F.array_max(found)["pairs"]
 
 
 def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, containment: float = 0.85,
@@ -66,9 +95,10 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
 
     Windows of eight word pairs cover every text and overlap by half.  Those
     that share a band key with a notice are checked exactly: ``containment``
-    of the notice's pairs must stand around the window.  Where several notices
-    pass, the fullest match counts.  ``notices`` is a short list of at most
-    some hundred; each needs two words or more.
+    of the notice's pairs must stand together around the window.  Every notice
+    that is there in full counts; one that is not gives way to a fuller match
+    that has the same words.  ``notices`` is a short list of at most some
+    hundred; each needs two words or more.
 
     Returns the id, ``licenses`` (sorted, without repeats) and ``places``, the
     numbers of the word pairs where matching windows start.  Null and empty
@@ -76,13 +106,14 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     """
     spark = docs.sparkSession
     table = stored(notice_table(spark, notices), "notices")
-    known = [r["key"] for r in table.select(F.explode("keys").alias("key")).distinct().collect()]
-    reach = table.agg(F.max(F.size("notice_pairs"))).first()[0]
+    keys = table.select(F.explode("keys").alias("key"), "short").distinct().collect()
+    known, marks = list({r["key"] for r in keys}), [r["key"] for r in keys if r["short"]]
+    reach = table.agg(F.max(_room(F.size("notice_pairs")))).first()[0]
 
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))
     starts = lambda pairs: F.sequence(F.lit(0), F.greatest(F.size(pairs) - 1, F.lit(0)), F.lit(STRIDE))
     found = let(pair_hashes(F.col("_text")), lambda pairs: F.transform(
-        F.filter(band_keys(pairs, starts(pairs)), lambda w: F.exists(w["keys"], lambda key: key.isin(known))),
+        F.filter(band_keys(pairs, starts(pairs), marks), lambda w: F.exists(w["keys"], lambda key: key.isin(known))),
         lambda w: F.struct(w["at"].alias("at"), w["keys"].alias("keys"), F.slice(
             pairs, F.greatest(w["at"] - reach, F.lit(0)) + 1, 2 * reach + WINDOW).alias("near"))))
     rows = stored(rows.select("_id", *row_key("_id", "_text"), found.alias("found")), "license-windows")
@@ -90,12 +121,26 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     near = rows.where(F.size("found") > 0).select("_key", "_key2", F.inline("found")).distinct()
     hits = near.select("*", F.explode("keys").alias("key")).join(
         table.select("license", "notice_pairs", F.explode("keys").alias("key")), "key")
-    share = F.size(F.array_intersect("notice_pairs", "near")) / F.size("notice_pairs")
-    best = (hits.withColumn("share", share).where(F.col("share") >= containment)
-            .groupBy("_key", "_key2", "at").agg(F.max(F.struct("share", "license")).alias("best"))
-            .groupBy("_key", "_key2").agg(
-                F.array_sort(F.collect_set("best.license")).alias("licenses"),
-                F.array_sort(F.collect_set("at")).alias("places")))
+    share = lambda pairs: F.size(pairs) / F.size("notice_pairs")
+    first = lambda before: F.greatest(F.col("at") - before, F.lit(0))
+    own = _room(F.size("notice_pairs"))
+    around = F.slice("near", first(own) - first(F.lit(reach)) + 1, 2 * own + WINDOW)
+    passed = (hits.drop("key", "keys").distinct().withColumn("near", around)
+              .where(share(F.array_intersect("notice_pairs", "near")) >= containment)
+              .withColumn("pairs", best_match(F.col("notice_pairs"), F.col("near")))
+              .withColumn("share", share(F.col("pairs"))).where(F.col("share") >= containment)
+              .groupBy("_key", "_key2", "share", "license", "pairs").agg(F.collect_set("at").alias("at"))
+              .groupBy("_key", "_key2").agg(F.collect_list(F.struct("share", "license", "pairs", "at")).alias("all")))
+
+    def stands(one: Column) -> Column:
+        fuller = lambda other: (F.struct(other["share"], other["license"]) > F.struct(one["share"], one["license"])) & (
+            F.size(F.array_except(one["pairs"], other["pairs"])) == 0)
+        return (one["share"] == 1) | ~F.exists("all", fuller)
+
+    best = passed.select("_key", "_key2", let(F.filter("all", stands), lambda kept: F.struct(
+        F.array_sort(F.array_distinct(kept["license"])).alias("licenses"),
+        F.array_sort(F.array_distinct(F.flatten(kept["at"]))).alias("places"))).alias("best")
+        ).select("_key", "_key2", "best.*")
     return rows.join(best, ["_key", "_key2"], "left").select(
         F.col("_id").alias(id_col), F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
         F.coalesce("places", F.array().cast("array<int>")).alias("places"))
