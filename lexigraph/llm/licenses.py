@@ -9,19 +9,88 @@ from pyspark.sql import functions as F
 
 from lexigraph.llm.scratch import let, row_key, stored
 
-#: Notices by licence, as they open files and pages.
-NOTICES = (
+_FREE = ("This {work} is free software{sign} you can redistribute it and/or modify it under the terms of the GNU "
+         "{kind}General Public License as published by the Free Software Foundation{tail}")
+_LATER = "{sign} either version {version} of the License, or (at your option) any later version."
+
+
+def _gnu_headers(name: str, kind: str, version: str, work: str = "program") -> list[tuple[str, str]]:
+    """The headers that the GNU licences ask for, and the usual short forms."""
+    full = f"GNU {kind}General Public License"
+    return [
+        (name, _FREE.format(work=work, sign=":", kind=kind, tail=_LATER.format(sign=",", version=version))),
+        (name, _FREE.format(work=work, sign=":", kind=kind, tail=f", version {version}.")),
+        (name, f"under the terms of the {full} version {version} as published by the Free Software Foundation"),
+        (name, f"This work is licensed under the {full}, version {version}."),
+        (name, f"Licensed under the {full} v{version}"),
+    ]
+
+
+def _creative_commons(name: str, terms: str, version: str) -> list[tuple[str, str]]:
+    """The notices that Creative Commons offers for pages."""
+    short = name.removesuffix(f"-{version}").replace("CC-", "CC ")
+    kind = "International" if version == "4.0" else "Unported"
+    return [
+        (name, f"Licensed under {short} {version}."),
+        (name, f"This work is licensed under a Creative Commons {terms} {version} {kind} License."),
+        (name, f"licensed under the Creative Commons {terms} {version} {kind} License"),
+        (name, f"available under the Creative Commons {terms} License {version}"),
+    ]
+
+
+_CC_TERMS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+             "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+_TEXTS = (
+    ("All-Rights-Reserved", "All rights reserved."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the "
+                   "License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
+    ("BSD", "Licensed under the BSD License"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                "software and accompanying documentation covered by this license"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                "rights to this work."),
+    ("CC0-1.0", "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide "
+                "under copyright law"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted"),
+    ("ISC", "Licensed under the ISC License"),
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in "
+                  "source code form or as a compiled binary"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software."),
+)
+
+#: Notices by licence: the headers of files and pages, and passages that open the licence texts.
+NOTICES = (
+    *_TEXTS,
+    *_gnu_headers("GPL-2.0", "", "2"), *_gnu_headers("GPL-3.0", "", "3"),
+    *_gnu_headers("LGPL-2.1", "Lesser ", "2.1", "library"), *_gnu_headers("LGPL-3.0", "Lesser ", "3", "library"),
+    *_gnu_headers("AGPL-3.0", "Affero ", "3"),
+    *[notice for version in ("3.0", "4.0") for short, terms in _CC_TERMS.items()
+      for notice in _creative_commons(f"CC-{short}-{version}", terms, version)],
+    *[(name, f"SPDX-License-Identifier: {name}") for name in (
+        "AGPL-3.0", "Apache-2.0", "BSD", "BSL-1.0", "CC0-1.0", "EPL-2.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1",
+        "LGPL-3.0", "MIT", "MPL-2.0", "Unlicense", "Zlib")],
 )
 
 #: Word pairs in a window, and how far apart windows start.
