@@ -16,37 +16,50 @@ from lexigraph.llm.mixing import in_mixed_order
 from lexigraph.llm.ngram_join import similar_documents
 from lexigraph.llm.quality import fit_quality, score_quality
 from lexigraph.llm.queries import LEAST_QUALITY, held_out, tokenizer_file
+from lexigraph.llm.scratch import row_key
 from lexigraph.llm.token_files import read_token_files, write_token_files
 from lexigraph.session import run_folder
 from lexigraph.tables import load
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id isn't listed; null counts as an id."""
-    ids = ids.select(F.col("doc_id").alias("_listed")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_listed")), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with ``_row``, which tells apart rows of different id or text.
+
+    It sorts by id, and rows without one come last.
+    """
+    return docs.withColumn("_row", F.struct(
+        F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), *row_key("text")))
+
+
+def _without(keyed: DataFrame, judged: DataFrame) -> DataFrame:
+    """The documents whose row isn't among those judged."""
+    return keyed.join(judged.select("_row").distinct(), "_row", "left_anti")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = fit_quality(docs, load(spark, folder, "labels").where(~held_out()))
-    return _without(docs, score_quality(docs, model).where(F.col("score") < LEAST_QUALITY))
+    keyed = _keyed(docs)
+    scores = score_quality(keyed, model, id_col="_row")
+    return _without(keyed, scores.where(F.col("score") < LEAST_QUALITY)).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near copies."""
-    groups = similar_documents(docs)
-    single = _without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    # Rows that repeat under one id are a group too.
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_listed"))
-    again = single.join(repeated, F.col("doc_id").eqNullSafe(F.col("_listed")), "left_semi")
-    return _without(single, repeated.withColumnRenamed("_listed", "doc_id")).union(
-        again.dropDuplicates(["doc_id", "text"]))
+    keyed = _keyed(docs)
+    groups = similar_documents(keyed, id_col="_row")
+    single = _without(keyed, groups.where(F.col("_row") != F.col("component_id")))
+    # Rows of the same id and text are a group too.
+    repeated = groups.groupBy("_row").count().where("count > 1")
+    again = single.join(repeated.select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return _without(single, repeated).unionByName(again).select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat benchmark passages."""
-    return _without(docs, contamination(docs, load(spark, folder, "benchmark")).where("contaminated"))
+    keyed = _keyed(docs)
+    found = contamination(keyed, load(spark, folder, "benchmark"), id_col="_row")
+    return _without(keyed, found.where("contaminated")).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
