@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.llm.scratch import discard, stored
 from lexigraph.llm.words import ALNUM, WHITE, slices, split_words
 from lexigraph.session import ship_package
 
@@ -164,8 +165,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, id_
     sample = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
               .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good"))
               .orderBy(F.xxhash64("id"), "good").limit(most_rows))
-    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .join(F.broadcast(sample), "id").select("good", "text"))
+    texts = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                   .join(F.broadcast(sample), "id").select("good", "text"), "labelled-texts")
     vectors = index_vectors()
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,6 +191,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, id_
                     ["good", "row"])
 
     got = texts.mapInArrow(pooled, "good int, row array<float>").toArrow()
+    discard(texts)
     rows = np.array(got["row"].combine_chunks().flatten(), np.float64).reshape(got.num_rows, 2 * WIDTH + 1)
     order = np.lexsort((rows.sum(1), rows[:, 0]))  # the same order whatever the partitions
     return fit_network(table, rows[order], np.asarray(got["good"], np.float64)[order])
