@@ -12,6 +12,7 @@ from lexigraph.llm.licenses import scan_licenses
 from lexigraph.llm.line_dedup import drop_repeated_lines
 from lexigraph.llm.mixing import mix_sources
 from lexigraph.llm.ngram_join import similar_documents
+from lexigraph.llm.passages import drop_repeated_passages
 from lexigraph.llm.quality import fit_quality, score_quality
 from lexigraph.llm.quality_rules import apply_rules
 from lexigraph.llm.sanitize import KINDS, sanitize
@@ -103,3 +104,9 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the lines that ten documents or more share."""
     kept = drop_repeated_lines(load(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the words of all 20-word passages that occur earlier in the corpus."""
+    kept = drop_repeated_passages(load(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -107,3 +107,18 @@ def similar_documents(docs):
                 a, b = sorted((root(i), root(other)))
                 top[b] = a
     return [(i, len(own), root(i)) for i, own in sets]
+
+
+def repeated_passages(docs, width=20):
+    seen, out = set(), []
+    for i, text in sorted(docs, key=lambda d: (d[0] is None, d[0] or 0, d[1] or "")):
+        own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        drop = set()
+        for a in range(len(own) - width + 1):
+            window = tuple(own[a:a + width])
+            if window in seen:
+                drop.update(range(a, a + width))
+            seen.add(window)
+        kept = " ".join(w for k, w in enumerate(own) if k not in drop)
+        out.append((i, len(own), len(drop), kept))
+    return out
