@@ -15,6 +15,7 @@ from lexigraph.llm.ngram_join import similar_documents
 from lexigraph.llm.passages import drop_repeated_passages
 from lexigraph.llm.quality import fit_quality, score_quality
 from lexigraph.llm.quality_rules import apply_rules
+from lexigraph.llm.ranked_search import build_index, search
 from lexigraph.llm.sanitize import KINDS, sanitize
 from lexigraph.llm.sharding import shard_documents
 from lexigraph.llm.token_files import read_token_files, write_token_files
@@ -110,3 +111,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the words of all 20-word passages that occur earlier in the corpus."""
     kept = drop_repeated_passages(load(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 50 documents that match each benchmark item best by its terms."""
+    found = search(build_index(load(spark, folder, "documents")), load(spark, folder, "benchmark"))
+    return found.withColumnsRenamed({"item": "item_id", "id": "doc_id"})

@@ -1,6 +1,7 @@
 """Plain Python versions of the corpus operators, one text at a time."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -122,3 +123,20 @@ def repeated_passages(docs, width=20):
         kept = " ".join(w for k, w in enumerate(own) if k not in drop)
         out.append((i, len(own), len(drop), kept))
     return out
+
+
+def ranked_search(docs, items, most=50):
+    terms = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(t or ""))
+    held = [(i, own, sum(own.values())) for i, own in ((i, Counter(terms(t))) for i, t in docs) if own]
+    total, among = sum(n for *_, n in held), Counter(w for _, own, _ in held for w in own)
+    out = []
+    for item, text in items:
+        weights = {w: math.floor(1000 * math.log((2 * len(held) + 2) / (2 * among[w] + 1))) for w in set(terms(text))}
+        scores = []
+        for i, own, n in held:
+            longness = 50 + 50 * n * len(held) // total
+            score = sum(x * (10**9 * own[w] // (1000 * own[w] + 20 * longness)) for w, x in weights.items() if own[w])
+            if score:
+                scores.append((-score, i is None, i))
+        out += [(item, rank, i, -score) for rank, (score, _, i) in enumerate(sorted(scores)[:most], 1)]
+    return out
