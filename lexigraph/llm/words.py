@@ -27,6 +27,8 @@ def _mask(separators: bytes) -> np.ndarray:
 NOT_WHITE = _mask(WHITE)
 #: Bytes of words made of ASCII letters and digits and all non-ASCII characters.
 ALNUM = _mask(bytes(b for b in range(128) if not chr(b).isalnum()))
+#: Bytes of ASCII letters and of characters from U+00C0 to U+00FF, if no others have continuation bytes.
+LATIN = _mask(bytes(b for b in range(256) if not (b < 128 and chr(b).isalpha() or b == 0xC3 or 0x80 <= b < 0xC0)))
 
 _random = np.random.default_rng(20)
 _CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)

@@ -140,3 +140,25 @@ def ranked_search(docs, items, most=50):
                 scores.append((-score, i is None, i))
         out += [(item, rank, i, -score) for rank, (score, _, i) in enumerate(sorted(scores)[:most], 1)]
     return out
+
+
+def spelling_variants(docs, min_chars=5, min_count=3):
+    runs = Counter(w for _, t in docs for w in re.findall("[A-Za-z\u00c0-\u00ff]+", ascii_lower(t or "")))
+    words = {w: n for w, n in runs.items() if len(w) >= min_chars and n >= min_count}
+    letters = {c for w in words for c in w}
+    near, form = {}, {}
+    for w in words:
+        cuts = [(w[:k], w[k:]) for k in range(len(w) + 1)]
+        edits = {a + b[1:] for a, b in cuts if b} | {a + c + b for a, b in cuts for c in letters}
+        edits |= {a + c + b[1:] for a, b in cuts if b for c in letters}
+        near[w] = (edits & words.keys()) - {w}
+        best = min(near[w], key=lambda x: (-words[x], x), default=w)
+        if words[best] >= 2 * words[w]:
+            form[w] = best
+    out = []
+    for w, n in words.items():
+        root = w
+        while root in form:
+            root = form[root]
+        out.append((w, form.get(w), root, n, len(near[w]), words.get(form.get(w))))
+    return out
