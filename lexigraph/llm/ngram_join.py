@@ -20,7 +20,10 @@ CELL_BITS = 24
 COUNT_TOKENS = 1 << 21
 #: Frequency level from which a token's documents are first met in several parts.
 HOT_LEVEL = 11
+#: Texts to read again, up to which their hashed ids (8 bytes each) are broadcast.
 MOST_BROADCAST_IDS = 1_000_000
+#: Members of a group, and sets that visit it, which one task compares.
+PART_SETS = 250
 
 
 def text_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -119,28 +122,14 @@ def _may_link(percent: int, *sides: str):
     return (100 + percent) * rest >= percent * (F.col(f"{a}n") + F.col(f"{b}n"))
 
 
-def sharing_prefixes(pairs: DataFrame, entered: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose prefixes share enough tokens for the sets to be similar.
+def token_sets(wanted: DataFrame, sets: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The wanted sets in full: (set, tokens).
 
-    All common tokens up to where one prefix ends lie in both prefixes, so the
-    overlap is at most their common tokens and the rest of that set.
+    One text of each set is read again, found by a hash of its id.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    own = (entered.where(F.col("prefix").isNotNull()).join(wanted, "set")
-           .dropDuplicates(["set"]).select("set", "n", "prefix"))
-    both = pairs.join(own.toDF("b", "n_b", "y"), "b").join(own.toDF("a", "n_a", "x"), "a")
-    most = F.size(F.array_intersect("x", "y")) + F.greatest(
-        F.col("n_a") - F.size("x"), F.col("n_b") - F.size("y"))
-    return both.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
-
-
-def verify(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets whose exact similarity reaches ``percent``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    ids = stored(sets.join(wanted, "set").groupBy("set").agg(F.min("id").alias("id"))
-                 .select(F.col("id").alias("of")), "join-ids")
+    ids = stored(sets.join(wanted, "set").groupBy("set").agg(F.min(F.xxhash64("id")).alias("of")).select("of"), "join-ids")
     small = ids.count() <= MOST_BROADCAST_IDS
-    chosen = texts.join(F.broadcast(ids) if small else ids, F.col("id").eqNullSafe(F.col("of")), "left_semi")
+    chosen = texts.withColumn("of", F.xxhash64("id")).join(F.broadcast(ids) if small else ids, "of", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,8 +139,15 @@ def verify(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, perce
                     [pa.array([_set_key(x) for x in own], pa.int64()),
                      pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))], ["set", "tokens"])
 
-    # Ids that repeat can give a set twice; that only repeats a pair.
-    tokens = stored(chosen.select("text").mapInArrow(run, "set long, tokens array<long>"), "join-sets")
+    # Ids that repeat can give a set twice; that only repeats a comparison.
+    out = stored(chosen.select("text").mapInArrow(run, "set long, tokens array<long>"), "join-sets")
+    discard(ids)
+    return out
+
+
+def verify(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets whose exact similarity reaches ``percent``."""
+    tokens = token_sets(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), sets, texts, size)
     left = tokens.select(F.col("set").alias("a"), F.col("tokens").alias("x"))
     right = tokens.select(F.col("set").alias("b"), F.col("tokens").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -162,6 +158,65 @@ def verify(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, perce
     return links
 
 
+def _lists(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A column of token lists as one array and each list's length."""
+    column = table.column("tokens")
+    flat = [chunk.flatten().to_numpy() for chunk in column.chunks]
+    return np.concatenate([np.empty(0, np.int64), *flat]), np.diff(
+        np.cumsum([0, *(n for chunk in column.chunks for n in chunk.value_lengths().to_pylist())]))
+
+
+def open_groups(opened: DataFrame, members: DataFrame, sets: DataFrame, texts: DataFrame,
+                size: int, percent: int) -> DataFrame:
+    """A link (a, b) for each set of one group that the other group has a similar set for.
+
+    ``opened`` has pairs of groups (g1, g2) and ``members`` their sets.  The
+    sets of the smaller group visit the larger one, which lists its members by
+    token, so that a visit counts all overlaps at once and no pair is written
+    out.  Both sides come in parts of bounded size.
+    """
+    tokens = token_sets(members.join(opened.select(F.explode(F.array("g1", "g2")).alias("group")).distinct(), "group")
+                        .select("set").distinct(), sets, texts, size)
+    counts = members.groupBy("group").count()
+    pairs = (opened.join(counts.toDF("g1", "n1"), "g1").join(counts.toDF("g2", "n2"), "g2"))
+    larger = F.col("n1") >= F.col("n2")
+    pairs = pairs.select(F.when(larger, F.col("g1")).otherwise(F.col("g2")).alias("host"),
+                         F.when(larger, F.col("g2")).otherwise(F.col("g1")).alias("group"),
+                         F.ceil(F.greatest("n1", "n2") / PART_SETS).cast("int").alias("parts"),
+                         F.least("n1", "n2").alias("n"))
+    hosts = pairs.groupBy("host", "parts").agg(F.ceil(F.sum("n") / PART_SETS).cast("int").alias("turns"))
+    parts = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    at_home = (hosts.join(members.withColumnRenamed("group", "host"), "host")
+               .select("host", F.pmod(F.xxhash64("set"), "parts").cast("int").alias("part"), parts("turns").alias("turn"), "set"))
+    visits = (pairs.join(hosts.select("host", "turns"), "host").join(members, "group")
+              .select("host", parts("parts").alias("part"), F.pmod(F.xxhash64("set"), "turns").cast("int").alias("turn"), "set"))
+
+    def meet(key: tuple[pa.Scalar, ...], home: pa.Table, guests: pa.Table) -> pa.Table:
+        values, sizes = _lists(home)
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+        wanted, lengths = _lists(guests)
+        low, high = np.searchsorted(values, wanted, "left"), np.searchsorted(values, wanted, "right")
+        links, end = [], np.cumsum(lengths)
+        for guest, (a, b) in enumerate(zip((end - lengths).tolist(), end.tolist())):
+            n = high[a:b] - low[a:b]
+            places = np.arange(n.sum()) + np.repeat(low[a:b] - (np.cumsum(n) - n), n)
+            shared = np.bincount(owner[places], minlength=len(sizes))
+            similar = np.flatnonzero((100 + percent) * shared >= percent * (sizes + b - a))
+            if len(similar):
+                links.append((guest, similar[0]))
+        guest, host = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": guests.column("set").take(pa.array(guest)), "b": home.column("set").take(pa.array(host))})
+
+    key = ["host", "part", "turn"]
+    # New names for the columns tell the two sides apart.
+    home, guests = (side.join(tokens, "set").select(*key, "set", "tokens").toDF(*key, "set", "tokens").groupBy(*key)
+                    for side in (at_home, visits))
+    links = stored(home.cogroup(guests).applyInArrow(meet, "a long, b long"), "join-links")
+    discard(tokens)
+    return links
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Group documents that links of at least ``percent`` similarity connect.
@@ -174,7 +229,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
        Verified links to centres form groups of similar documents.
     3. The token-group matrix has the union of each group's tokens, with the
        largest overlap that its members could still reach.  Groups whose
-       bounds allow a link are opened and their members compared.
+       bounds allow a link are opened, and the sets of one visit the other.
 
     Returns the id, ``n_shingles`` and ``component_id``, the smallest id that
     links reach.  Shorter texts are one run; null, empty and blank texts have
@@ -185,7 +240,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     levels = spark.sparkContext.broadcast(frequency_levels(texts, size))
     entered = stored(prefix_entries(texts, levels, size, percent), "join-entries")
-    sets = entered.select("id", "set", "n")
+    sets = stored(entered.select("id", "set", "n"), "join-ids")
 
     # Centres; the sets of a very common token meet in parts first.
     level = F.shiftrightunsigned("token", 58)
@@ -197,6 +252,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         rows.select("*", F.lead("set").over(under).isNotNull().alias("more"),
                     *[F.first(c).over(under).alias(f"c_{c}") for c in ("set", "n", "place")])
         .where((level >= HOT_LEVEL) | F.col("more") | (F.col("set") != F.col("c_set"))), "join-tokens")
+    discard(entered)
     top = Window.partitionBy("token").orderBy("place", "set")
     centres = (rows.where((level >= HOT_LEVEL) & (F.col("set") == F.col("c_set")))
                .select("token", "set", "n", "place",
@@ -223,19 +279,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     open_ = one.join(two, "token").where(
         (F.col("g1") < F.col("g2"))
         & ((100 + percent) * F.least("rest1", "rest2") >= percent * (F.col("n1") + F.col("n2")))
-    ).select("token", "g1", "g2")
-    x = members.select("token", F.col("group").alias("g1"), F.col("set").alias("x_set"),
-                       F.col("n").alias("x_n"), F.col("place").alias("x_place"))
-    y = members.select("token", F.col("group").alias("g2"), F.col("set").alias("y_set"),
-                       F.col("n").alias("y_n"), F.col("place").alias("y_place"))
-    pairs = stored(
-        open_.join(x, ["token", "g1"]).join(y, ["token", "g2"]).where(_may_link(percent, "x_", "y_"))
-        .select(F.least("x_set", "y_set").alias("a"), F.greatest("x_set", "y_set").alias("b")).distinct()
-        .join(tried, ["a", "b"], "left_anti"), "join-pairs")
-    pairs = stored(sharing_prefixes(pairs, entered, percent), "join-pairs")
+    ).select("g1", "g2")
     discard(rows)
+    opened = stored(open_.distinct(), "join-opened")
+    more = open_groups(opened, stored(members.select("set", "group").distinct(), "join-groups"), sets, texts, size, percent)
     discard(members)
-    more = verify(pairs, sets, texts, size, percent)
     merged = connected(links.union(more)).withColumnRenamed("node", "set")
 
     labelled = sets.join(merged, "set", "left").withColumn("component", F.coalesce("component", "set"))
@@ -243,5 +291,5 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     out = stored(labelled.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id")), "join-groups")
-    discard(entered)
+    discard(sets)
     return out
