@@ -15,8 +15,8 @@ from lexigraph.session import ship_package
 #: Difference covers by period: every difference modulo the period lies between two members.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 #: Text of the documents that one task handles together, and of those whose anchors meet in one.
-BLOCK_BYTES = 1 << 23
-BUCKET_BYTES = 1 << 26
+BLOCK_BYTES = 1 << 22
+BUCKET_BYTES = 1 << 25
 
 
 def period_of(width: int) -> int:
@@ -40,6 +40,14 @@ def runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return start[whole], keys[whole]
 
 
+def _among(ascending: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys an ascending array holds."""
+    at = np.searchsorted(ascending, keys)
+    found = at < len(ascending)
+    found[found] = ascending[at[found]] == keys[found]
+    return found
+
+
 def anchors(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of the runs that start at a cover position of their text.
 
@@ -125,8 +133,8 @@ def drop_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_
         lists = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
         every = np.sort(np.concatenate(lists))
         shared = np.unique(every[1:][every[1:] == every[:-1]])
-        return pa.table({"block": table.column("block"), "keys": pa.array(
-            [own[np.isin(own, shared)].tobytes() for own in lists], pa.binary())})
+        found = [own[_among(shared, own)].tobytes() for own in lists]
+        return pa.table({"block": table.column("block"), "keys": pa.array(found, pa.binary())})
 
     def extend(key: tuple[pa.Scalar, ...], table: pa.Table, found: pa.Table) -> pa.Table:
         table, _, _, words = _read(table)
