@@ -1,137 +1,134 @@
-"""Graph classifiers: pooled node features under logistic regression.
+"""What graph layers make of a document's terms, as features of a classifier.
 
 Graph layers without activations between them, followed by a mean pool,
 multiply each node's feature by one number: the share of it that reaches the
-pooled vector.  A document's features are thus one value per term, computed
-from its graph, and the classifier on top is Spark's logistic regression.
-Its weights are a table of one row per vocabulary term, so scoring is a
-broadcast join and one aggregate.
+pooled vector.  A document's features are thus one value per term (and per
+attention head), and :mod:`lexigraph.operators.training` classifies by those.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lexigraph.operators import metrics as mt
 from lexigraph.operators import vocab as vb
-from lexigraph.operators.history import walk_validation
+from lexigraph.operators.training import FEATURES
+from lexigraph.session import ship_package
 
-#: Layers of each kind: convolution, attention by edge weight, neighbour mean.
+#: Layers of each kind: convolution, attention, neighbour mean.
 LAYERS = {"gcn": 3, "gat": 2, "sage": 3}
-#: Penalties fall by this factor from one epoch to the next, from the first.
-FIRST_PENALTY, PENALTY_FACTOR = 0.005, 0.3
+SLOPE = 0.2
 
-FEATURES = "array<struct<term_id:int,value:double>>"
 
+def head_scores(term: np.ndarray, head: int, side: int) -> np.ndarray:
+    """A term's part in an attention head's scores, as source (0) or target (1).
 
-def _with(value: Column, body) -> Column:
-    """``body(value)`` where the value is computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), body), 0)
+    Every head has vectors of its own, drawn by hash from -2 to 2; the virtual
+    node (term -1) has 0.
+    """
+    key = (term.astype(np.uint64) * np.uint64(128) + np.uint64(2 * head + side + 1)) * np.uint64(0x9E3779B97F4A7C15)
+    key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.where(term < 0, 0.0, (key >> np.uint64(11)).astype(float) / 2 ** 51 - 2)
 
 
-def _unit(features: Column) -> Column:
-    """Features scaled to length 1; all-zero features stay."""
-    length = F.sqrt(F.aggregate(features, F.lit(0.0), lambda s, f: s + f["value"] * f["value"]))
-    return _with(F.struct(features.alias("f"), length.alias("n")), lambda v: F.transform(
-        v["f"], lambda f: F.struct(f["term_id"].alias("term_id"), F.when(v["n"] > 0, f["value"] / v["n"])
-                                   .otherwise(0.0).alias("value")))).cast(FEATURES)
+def layer_shares(kind: str, head: int, term: np.ndarray, src: np.ndarray, dst: np.ndarray, mult: np.ndarray,
+                 pooled: np.ndarray) -> np.ndarray:
+    """The share of each node's feature that all layers carry into ``pooled`` shares.
 
+    With r the shares behind a layer and d_i the weight of the rows into node
+    i, the shares before it are, for node j and its rows to i:
 
-def graph_features(nodes: DataFrame, edges: DataFrame, kind: str) -> DataFrame:
+    * gcn: r_j / d_j + sum of mult · r_i / sqrt(d_i d_j)
+    * gat: (loop_j · r_j) / d_j + sum of mult · e_ji · r_i / d_i, where e_ji =
+      exp(LeakyReLU(source_j + target_i)) and loop_j = e_jj
+    * sage: r_j + sum of mult · r_i / d_i
+
+    Loops count as one loop per node (none for sage).
+    """
+    size = len(term)
+    loop = np.full(size, 0.0 if kind == "sage" else 1.0)
+    if kind == "gat":
+        source, target = head_scores(term, head, 0), head_scores(term, head, 1)
+        leaky = lambda s: np.exp(np.where(s > 0, s, SLOPE * s))
+        loop, mult = leaky(source + target), mult * leaky(source[src] + target[dst])
+    into = loop + np.bincount(dst, mult, size)
+    kept = np.ones(size) if kind == "sage" else loop / into
+    moved = mult / (np.sqrt(into[src] * into[dst]) if kind == "gcn" else into[dst])
+    shares = pooled
+    for _ in range(LAYERS[kind]):
+        shares = kept * shares + np.bincount(src, moved * shares[dst], size)
+    return shares
+
+
+def graph_features(nodes: DataFrame, edges: DataFrame, kind: str, heads: int = 1) -> DataFrame:
     """``(doc_id, features)``: what each term adds to its graph's pooled vector.
 
     ``nodes`` and ``edges`` are those of
     :func:`lexigraph.operators.graphs.build_graphs`.  A row holds one graph,
     bounded by its document, so all layers run without another shuffle.  With
-    r the shares behind a layer and d_i the weight of the rows into node i, the
-    shares before it are, for node j and its rows to i:
-
-    * gcn: r_j / d_j + sum of mult · r_i / sqrt(d_i d_j)
-    * gat: r_j / d_j + sum of mult · exp(weight) · r_i / d_i
-    * sage: r_j + sum of mult · r_i / d_i
-
-    Loops count as one loop per node (none for sage).  Documents without a
-    known term are left out.
+    attention every head has features of its own.  Features have length 1;
+    documents without a known term are left out.
     """
-    weight = F.col("mult") * (F.exp("weight") if kind == "gat" else F.lit(1.0))
-    out_type = "struct<dst:int,w:double>"
-    ends = (edges.where("src <> dst").select("doc_id", "src", "dst", weight.alias("w"))
-            .select("doc_id", F.explode(F.array(
-                F.struct(F.col("src").alias("node"), F.lit(0.0).alias("into"),
-                         F.struct("dst", "w").cast(out_type).alias("out")),
-                F.struct(F.col("dst").alias("node"), F.col("w").alias("into"),
-                         F.lit(None).cast(out_type).alias("out")))).alias("e"))
-            .select("doc_id", "e.node", F.lit(None).cast("int").alias("term_id"),
-                    F.lit(None).cast("double").alias("x"), "e.into", "e.out"))
-    own = nodes.select("doc_id", "node", "term_id", "x", F.lit(0.0).alias("into"),
-                       F.lit(None).cast(out_type).alias("out"))
-    loop = 0.0 if kind == "sage" else 1.0
-    by_node = own.unionByName(ends).groupBy("doc_id", "node").agg(
-        F.max("term_id").alias("term_id"), F.max("x").alias("x"),
-        (F.sum("into") + loop).alias("d"), F.array_sort(F.collect_list("out")).alias("out"))
-    graphs = by_node.groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("node", "term_id", "x", "d", "out"))).alias("g"))
-
-    def before(shares: Column) -> Column:
-        """The shares before a layer, from those behind it."""
-        def share(node: Column, i: Column) -> Column:
-            def part(e: Column) -> Column:
-                d = F.get(F.col("g"), e["dst"])["d"]
-                return e["w"] * F.get(shares, e["dst"]) / (F.sqrt(d * node["d"]) if kind == "gcn" else d)
-            kept = F.get(shares, i) / (F.lit(1.0) if kind == "sage" else node["d"])
-            return kept + F.aggregate(node["out"], F.lit(0.0), lambda s, e: s + part(e))
-        return F.transform("g", share)
-
-    pooled = F.transform("g", lambda _: 1.0 / F.size("g"))
-    features = F.aggregate(
-        F.sequence(F.lit(1), F.lit(LAYERS[kind])), pooled, lambda r, _: before(r),
-        lambda r: F.array_sort(F.filter(F.zip_with("g", r, lambda n, s: F.struct(
-            n["term_id"].alias("term_id"), (n["x"] * s).alias("value"))), lambda f: f["term_id"].isNotNull())))
-    return (graphs.where(F.exists("g", lambda n: n["term_id"].isNotNull()))
-            .select("doc_id", _with(features, _unit).alias("features")))
-
-
-def bag_features(bags: DataFrame, vocab: DataFrame) -> DataFrame:
+    ship_package(nodes.sparkSession)
+    heads = heads if kind == "gat" else 1
+    node, edge = "struct<node:int,term_id:int,x:double>", "struct<src:int,dst:int,mult:int>"
+    rows = nodes.select("doc_id", F.struct("node", "term_id", "x").cast(node).alias("n"), F.lit(None).cast(edge).alias("e"))
+    links = edges.where("src <> dst").select(
+        "doc_id", F.lit(None).cast(node).alias("n"), F.struct("src", "dst", "mult").cast(edge).alias("e"))
+    graphs = rows.unionByName(links).groupBy("doc_id").agg(
+        F.array_sort(F.collect_list("n")).alias("nodes"), F.array_sort(F.collect_list("e")).alias("edges"))
+    graphs = graphs.where(F.exists("nodes", lambda n: n["term_id"].isNotNull()))
+    key = graphs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 1000):
+                part = batch.slice(low, 1000)
+                size = part.column("nodes").value_lengths().to_numpy().astype(np.int64)
+                links = part.column("edges").value_lengths().to_numpy()
+                nodes, edges = part.column("nodes").flatten(), part.column("edges").flatten()
+                first = np.cumsum(size) - size
+                base = np.repeat(first, links)
+                src, dst = (edges.field(c).to_numpy() + base for c in ("src", "dst"))
+                term = nodes.field("term_id").fill_null(-1).to_numpy().astype(np.int64)
+                x, doc = nodes.field("x").to_numpy(), np.repeat(np.arange(len(size)), size)
+                known = np.flatnonzero(term >= 0)
+                values = np.stack([x * layer_shares(kind, head, term, src, dst, edges.field("mult").to_numpy(), 1.0 / size[doc])
+                                   for head in range(heads)], 1)[known]
+                length = np.sqrt(np.bincount(doc[known], (values * values).sum(1), len(size)))[doc[known], None]
+                values = np.divide(values, length, out=np.zeros_like(values), where=length > 0)
+                features = pa.StructArray.from_arrays(
+                    [pa.array(np.repeat(term[known], heads).astype(np.int32)),
+                     pa.array(np.tile(np.arange(heads, dtype=np.int32), len(known))), pa.array(values.ravel())],
+                    ["term_id", "head", "value"])
+                ends = np.concatenate([[0], np.cumsum(np.bincount(doc[known], minlength=len(size)) * heads)])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), features)],
+                    ["doc_id", "features"])
+
+    return graphs.mapInArrow(run, f"doc_id {key}, features {FEATURES}")
+
+
+def bag_features(bags: DataFrame, vocab: DataFrame, heads: int = 1) -> DataFrame:
     """``(doc_id, features)`` of graphs of one node that holds a text's term counts.
 
     ``bags`` is ``(doc_id, term_id, n)``; counts are weighed by the terms' rarity,
-    as in the nodes of document graphs.
+    as in the nodes of document graphs.  All heads see a lone node alike.
     """
     known = F.broadcast(vb.real_terms(vocab).select("term_id", "freq"))
     value = F.col("n") * F.log(F.col("V").cast("double") / (F.col("freq") + 1))
-    rows = bags.join(known, "term_id").crossJoin(F.broadcast(vb.vocab_size(vocab)))
-    return (rows.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
-        "term_id", value.alias("value")))).cast(FEATURES).alias("features"))
-        .select("doc_id", _unit(F.col("features")).alias("features")))
-
-
-def log_probabilities(features: DataFrame, weights: DataFrame, n_classes: int) -> DataFrame:
-    """``(doc_id, log_probs)`` of documents with features.
-
-    ``weights`` is ``(term_id, w)``, bounded by the vocabulary's cap; the row
-    with a null term has the intercepts.
-    """
-    terms = F.broadcast(weights.where("term_id IS NOT NULL"))
-    base = F.broadcast(weights.where("term_id IS NULL").select(F.col("w").alias("b")))
-    rows = (features.select("doc_id", F.explode("features").alias("f")).select("doc_id", "f.term_id", "f.value")
-            .join(terms, "term_id", "left"))
-    sums = [F.coalesce(F.sum(F.col("value") * F.get("w", F.lit(c))), F.lit(0.0)) for c in range(n_classes)]
-    logits = F.zip_with("s", "b", lambda s, b: s + b)
-
-    def normal(v: Column) -> Column:
-        most = F.array_max(v)
-        total = F.log(F.aggregate(v, F.lit(0.0), lambda s, x: s + F.exp(x - most))) + most
-        return _with(F.struct(v.alias("v"), total.alias("t")), lambda p: F.transform(p["v"], lambda x: x - p["t"]))
-
-    return (rows.groupBy("doc_id").agg(F.array(*sums).alias("s")).crossJoin(base)
-            .select("doc_id", _with(logits, normal).alias("log_probs")))
+    rows = bags.join(known, "term_id").crossJoin(F.broadcast(vb.vocab_size(vocab))).withColumn("value", value)
+    sums = rows.groupBy("doc_id").agg(F.sqrt(heads * F.sum(value * value)).alias("length"), F.array_sort(
+        F.collect_list(F.struct("term_id", "value"))).alias("terms"))
+    scaled = lambda t, head: F.struct(t["term_id"].alias("term_id"), head.alias("head"), F.when(
+        F.col("length") > 0, t["value"] / F.col("length")).otherwise(0.0).alias("value"))
+    return sums.select("doc_id", F.flatten(F.transform("terms", lambda t: F.transform(
+        F.sequence(F.lit(0), F.lit(heads - 1)), lambda head: scaled(t, head)))).cast(FEATURES).alias("features"))
 
 
 def scored(rows: DataFrame) -> DataFrame:
@@ -147,65 +144,16 @@ def losses(rows: DataFrame, smoothing: float = 0.1) -> DataFrame:
     none = rows.select("run_id").distinct().withColumn("n_dropped", F.lit(0).cast("long"))
     return (mt.summary_metrics(rows, none).join(mt.log_loss(rows, smoothing).select("run_id", "loss"), "run_id")
             .select("run_id", "loss", "accuracy", "f1"))
+def scored(rows: DataFrame) -> DataFrame:
+    """Rows with ``probabilities`` as the evaluation operators read them."""
+    p = F.col("probabilities")
+    return rows.select("run_id", "doc_id", "label_id", p,
+                       (F.array_position(p, F.array_max(p)) - 1).cast("int").alias("pred_id"),
+                       F.array_max(p).alias("confidence"))
 
 
-@dataclass
-class Fit:
-    """The kept weights, their epoch and ``(epoch, split, loss, accuracy, f1)`` rows."""
-
-    weights: list[tuple]
-    epoch: int
-    history: list[tuple]
-
-
-def with_vectors(rows: DataFrame, width: int, path: str) -> DataFrame:
-    """Write ``rows`` and read them back with ``features`` as sparse ML vectors too."""
-    vector = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(width).alias("size"),
-                      F.transform("features", lambda f: f["term_id"]).alias("indices"),
-                      F.transform("features", lambda f: f["value"]).alias("values"))
-    rows = rows.withColumn("vector", vector)
-    rows.write.parquet(path)
-    fields = [T.StructField(f.name, VectorUDT() if f.name == "vector" else f.dataType) for f in rows.schema]
-    return rows.sparkSession.read.schema(T.StructType(fields)).parquet(path)
-
-
-def fit_classifier(rows: DataFrame, n_classes: int, epochs: int, patience: int) -> Fit:
-    """Fit on the 'train' rows of :func:`with_vectors`, choosing by the 'val' rows.
-
-    Every epoch fits with a smaller penalty than the one before.  Fitting
-    stops after ``patience`` epochs that improve neither loss, accuracy nor F1
-    on 'val', and the last epoch that improved is kept.  The weights, whose
-    size is bounded by the vocabulary's cap, are all that reaches the driver.
-    """
-    train = rows.where("split = 'train'").select(F.col("label_id").cast("double").alias("label"), "vector").persist()
-    judged = rows.where("split IN ('train', 'val')").persist()
-    kept, best, history = None, 0, []
-    try:
-        for epoch in range(1, epochs + 1):
-            model = LogisticRegression(
-                featuresCol="vector", family="multinomial", standardization=False, maxIter=30, tol=1e-4,
-                regParam=FIRST_PENALTY * PENALTY_FACTOR ** (epoch - 1)).fit(train)
-            # Classes after the last one in 'train' have no probability of their own.
-            seen = vector_to_array("probability")
-            unseen = F.array_repeat(F.lit(0.0), F.lit(n_classes) - F.size(seen))
-            found = model.transform(judged).select(
-                (F.col("split") == "val").cast("long").alias("run_id"), "doc_id", "label_id",
-                F.concat(seen, unseen).alias("probabilities"))
-            got = {r["run_id"]: r for r in losses(scored(found)).collect()}
-            for run, split in enumerate(("train", "val")):
-                if run in got:
-                    history.append((epoch, split, got[run]["loss"], got[run]["accuracy"], got[run]["f1"]))
-            walk = walk_validation([h[2:] for h in history if h[1] == "val"], patience)
-            if kept is None or (walk and walk[-1][0]):
-                kept, best = model, epoch
-            if not walk or walk[-1][2]:
-                break
-    finally:
-        train.unpersist()
-        judged.unpersist()
-    matrix = kept.coefficientMatrix.toArray()
-    missing = n_classes - matrix.shape[0]
-    weights = [(term, column + [0.0] * missing) for term, column in enumerate(matrix.T.tolist())]
-    # A single class in 'train' has an infinite intercept.
-    weights.append((None, kept.interceptVector.toArray().clip(-700, 700).tolist() + [-700.0] * missing))
-    return Fit(weights, best, history)
+def losses(rows: DataFrame, smoothing: float = 0.1) -> DataFrame:
+    """``(run_id, loss, accuracy, f1)`` of scored rows."""
+    none = rows.select("run_id").distinct().withColumn("n_dropped", F.lit(0).cast("long"))
+    return (mt.summary_metrics(rows, none).join(mt.log_loss(rows, smoothing).select("run_id", "loss"), "run_id")
+            .select("run_id", "loss", "accuracy", "f1"))

@@ -5,12 +5,14 @@ A run is one row of ``model_runs`` or ``planned_runs``: the corpus (``news`` or
 the corpus, fits vocabulary and PMI on the training documents, builds every
 document's graph, fits with early stopping on the validation split and scores
 the test split.  Each run's tables go to a folder of their own, which later
-jobs and sessions find as the run's current model.
+jobs and sessions find as the run's current model, as long as neither the
+run's settings nor its input files change.
 """
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+import hashlib
+from dataclasses import asdict, dataclass, fields, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from lexigraph.operators import graphs as gr
 from lexigraph.operators import history as hs
 from lexigraph.operators import labels as lb
 from lexigraph.operators import metrics as mt
+from lexigraph.operators import training as tr
 from lexigraph.operators import vocab as vb
 from lexigraph.plans.eval_jobs import TRAINING_CURVES_SQL
 from lexigraph.plans.inputs import BUDGET, MAX_SIZE, MIN_FREQ, MIN_PMI, TOP_K, WINDOW, Inputs
@@ -29,27 +32,33 @@ from lexigraph.sources import corpora, ingest
 from lexigraph.streaming import jobs as sj
 
 SPLIT_SEED = 42
+#: Epochs of a model that learns from all training documents, with none held back to choose by.
+FULL_EPOCHS = 12
 
 
 @dataclass(frozen=True)
-class RunConfig:
-    """The settings of a run that its graphs and its fit depend on."""
-
-    run_id: int
-    dataset: str
-    model_kind: str
-    max_epochs: int = 50
-    patience: int = 5
+class RunConfig(tr.Settings):
+    """The settings of a run: its corpus, its graphs and its training.
+
+    With ``validate`` false, no training document is held back.
+    """
+
+    run_id: int = 0
+    dataset: str = "news"
+    model_kind: str = "gcn"
+    num_heads: int = 1
     window: int = WINDOW
     min_freq: int = MIN_FREQ
     min_pmi: float = MIN_PMI
+    validate: bool = True
 
 
 def run_configs(runs: DataFrame, dataset: str | None = None) -> list[RunConfig]:
     """The runs of a table of a few rows per experiment, optionally of one corpus."""
-    names = list(RunConfig.__dataclass_fields__)
+    names = [f.name for f in fields(RunConfig) if f.name != "validate"]
     if dataset:
         runs = runs.where(F.col("dataset") == dataset)
+    runs = runs.withColumn("num_heads", F.coalesce("num_heads", F.lit(1)))
     return [RunConfig(**r.asDict()) for r in runs.select(*names).orderBy("run_id").collect()]
 
 
@@ -59,8 +68,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- corpora and graphs
 
-def labelled_corpus(inp: Inputs, dataset: str) -> DataFrame:
-    """``(doc_id, text, label, label_id, split)`` with train, val and test.
+def labelled_corpus(inp: Inputs, dataset: str, validate: bool = True) -> DataFrame:
+    """``(doc_id, text, label, label_id, split)`` with train, val (unless told not to) and test.
 
     Forum posts lose headers, signatures and quotes, so that no classifier
     learns from senders' names.  They keep their test subset and give a
@@ -77,13 +86,14 @@ def labelled_corpus(inp: Inputs, dataset: str) -> DataFrame:
         docs = docs.join(lb.stratified_split(docs, 0.2, 0.1, SPLIT_SEED).select("doc_id", "split"), "doc_id")
     else:
         raise ValueError(f"unknown dataset {dataset!r}")
-    return docs.select("doc_id", "text", "label", "label_id", "split")
+    split = F.col("split") if validate else F.when(F.col("split") == "val", "train").otherwise(F.col("split"))
+    return docs.select("doc_id", "text", "label", "label_id", split.alias("split"))
 
 
 def document_features(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, cfg: RunConfig) -> DataFrame:
     """``(doc_id, features)`` of all documents with a vocabulary term."""
     graph = gr.build_graphs(tokens, vocab, pmi, cfg.window, cfg.min_pmi, BUDGET, TOP_K, keep=session.reuse)
-    return gm.graph_features(*graph, cfg.model_kind)
+    return gm.graph_features(*graph, cfg.model_kind, cfg.num_heads)
 
 
 class Corpora(Inputs):
@@ -98,20 +108,32 @@ class Corpora(Inputs):
             self._made[key] = make()
         return self._made[key]
 
-    def labelled(self, dataset: str) -> DataFrame:
-        return self._once((dataset,), lambda: self.keep(labelled_corpus(self, dataset)))
+    def labelled(self, dataset: str, validate: bool = True) -> DataFrame:
+        return self._once((dataset, validate), lambda: self.keep(labelled_corpus(self, dataset, validate)))
+
+    def files(self, dataset: str) -> str:
+        """A fingerprint of the files behind a corpus: their names, sizes and times of change."""
+        def make():
+            total = []
+            for name in ("news_posts" if dataset == "news" else "review_rows", "stop_terms"):
+                file = [F.col(f"_metadata.file_{c}") for c in ("path", "size", "modification_time")]
+                total.append(self.table(name).select(F.xxhash64(*file).alias("h")).distinct().agg(
+                    F.sum(F.col("h").cast("decimal(20,0)"))).first()[0])
+            return str(total)
+        return self._once((dataset, "files"), make)
 
     def fitted(self, cfg: RunConfig):
         """``(vocab, pmi, nodes, edges)`` fitted on the run's training documents."""
         def make():
-            tokens = self.keep(vb.tokenize(self.labelled(cfg.dataset), self.stops, keep=("split",)))
+            docs = self.labelled(cfg.dataset, cfg.validate)
+            tokens = self.keep(vb.tokenize(docs, self.stops, keep=("split",)))
             train = tokens.where("split = 'train'")
             vocab = self.keep(vb.build_vocab(vb.term_counts(train), cfg.min_freq, MAX_SIZE))
             pmi = self.keep(vb.pmi(self.keep(vb.cooccurrence(train, vocab, cfg.window)), vocab))
             nodes, edges = gr.build_graphs(tokens, vocab, pmi, cfg.window, cfg.min_pmi, BUDGET, TOP_K,
                                            keep=session.reuse)
             return vocab, pmi, self.keep(nodes), self.keep(edges)
-        return self._once((cfg.dataset, cfg.window, cfg.min_freq, cfg.min_pmi), make)
+        return self._once((cfg.dataset, cfg.validate, cfg.window, cfg.min_freq, cfg.min_pmi), make)
 
 
 # ---------------------------------------------------------------- training
@@ -124,29 +146,30 @@ class StoredModel:
     vocab: DataFrame
     pmi: DataFrame
     classes: DataFrame
-    weights: DataFrame
-    n_classes: int
+    network: tr.Network
 
     def log_probs(self, features: DataFrame) -> DataFrame:
-        return gm.log_probabilities(features, self.weights, self.n_classes)
+        return tr.log_probabilities(features, self.network)
 
 
 def save_model(spark: SparkSession, folder: str, cfg: RunConfig, vocab: DataFrame, pmi: DataFrame,
-               classes: DataFrame, weights: list[tuple]) -> None:
+               classes: DataFrame, network: tr.Network) -> None:
     """Write vocabulary, PMI, classes, settings and weights as tables."""
     vocab.write.parquet(f"{folder}/vocab")
     pmi.write.parquet(f"{folder}/pmi")
     classes.select("label", "label_id").write.parquet(f"{folder}/classes")
-    spark.createDataFrame([asdict(cfg)], "dataset string, max_epochs int, min_freq int, min_pmi double, "
-                          "model_kind string, patience int, run_id long, window int").write.parquet(f"{folder}/config")
-    spark.createDataFrame(weights, "term_id int, w array<double>").write.parquet(f"{folder}/weights")
+    kinds = {"int": "long", "float": "double", "str": "string", "bool": "boolean"}
+    spark.createDataFrame([asdict(cfg)], ", ".join(f"{f.name} {kinds[f.type]}" for f in fields(cfg))).write.parquet(
+        f"{folder}/config")
+    spark.createDataFrame(tr.network_rows(network), "layer string, row int, values array<double>").write.parquet(
+        f"{folder}/weights")
 
 
 def load_model(spark: SparkSession, folder: str) -> StoredModel:
     """Read the tables that :func:`save_model` wrote."""
     read = lambda name: spark.read.parquet(f"{folder}/{name}")
     return StoredModel(RunConfig(**read("config").first().asDict()), read("vocab"), read("pmi"), read("classes"),
-                       read("weights"), read("classes").count())
+                       tr.read_network(read("weights")))
 
 
 def scored_documents(log_probs: DataFrame, docs: DataFrame, run_id: int) -> DataFrame:
@@ -168,13 +191,13 @@ def train_run(inp: Corpora, cfg: RunConfig) -> str:
     """Train one run end to end; returns the folder of its model and results."""
     spark = inp.spark
     folder = session.run_folder(spark, f"run-{cfg.run_id}")
-    docs = inp.labelled(cfg.dataset)
+    docs = inp.labelled(cfg.dataset, cfg.validate)
     vocab, pmi, nodes, edges = inp.fitted(cfg)
     classes = docs.select("label", "label_id").distinct()
-    features = gm.graph_features(nodes, edges, cfg.model_kind).join(docs.select("doc_id", "label_id", "split"), "doc_id")
-    rows = gm.with_vectors(features, vocab.count(), f"{folder}/features")
-    fit = gm.fit_classifier(rows, classes.count(), cfg.max_epochs, cfg.patience)
-    save_model(spark, f"{folder}/model", cfg, vocab, pmi, classes, fit.weights)
+    features = gm.graph_features(nodes, edges, cfg.model_kind, cfg.num_heads)
+    rows = ingest.write_table(features.join(docs.select("doc_id", "label_id", "split"), "doc_id"), f"{folder}/features")
+    fit = tr.fit_classifier(rows, classes.count(), cfg)
+    save_model(spark, f"{folder}/model", cfg, vocab, pmi, classes, fit.network)
 
     stored = load_model(spark, f"{folder}/model")
     test = rows.where("split = 'test'").select("doc_id", "features")
@@ -195,13 +218,19 @@ def train_run(inp: Corpora, cfg: RunConfig) -> str:
              "n_train", "n_val", "n_test", F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"),
              F.lit(fit.epoch).alias("selected_epoch"), "loss", "accuracy", "precision", "recall", "f1")
      .write.parquet(f"{folder}/metrics"))
-    session.publish(spark, f"model-{cfg.run_id}", inp.root, folder)
+    session.publish(spark, model_name(inp, cfg), inp.root, folder)
     return folder
 
 
+def model_name(inp: Corpora, cfg: RunConfig) -> str:
+    """The name of a run's model, which changes with its settings and input files."""
+    inputs = hashlib.sha256(f"{cfg} {inp.files(cfg.dataset)}".encode()).hexdigest()[:16]
+    return f"model-{cfg.run_id}-{inputs}"
+
+
 def trained_folder(inp: Corpora, cfg: RunConfig) -> str:
-    """The current folder of a run, which is trained if it never was."""
-    return session.published(inp.spark, f"model-{cfg.run_id}", inp.root) or train_run(inp, cfg)
+    """The current folder of a run, which is trained if it wasn't with these settings and files."""
+    return session.published(inp.spark, model_name(inp, cfg), inp.root) or train_run(inp, cfg)
 
 
 def _tables(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
@@ -308,15 +337,22 @@ def save_model_tables(spark: SparkSession, root: str) -> DataFrame:
 def class_scores(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Class log-probabilities of every forum post from a trained model of ``kind``.
 
-    The first such run of ``model_runs`` gives the model, else one with default
-    settings.  Posts without a vocabulary term get null.
+    The model learns from all posts outside the test subset.  Posts without a
+    vocabulary term get null.
     """
     inp = Corpora(spark, root)
+    cfg = scoring_config(inp, kind)
+    stored = load_model(spark, f"{trained_folder(inp, cfg)}/model")
+    docs = inp.labelled("news", cfg.validate)
+    features = gm.graph_features(*inp.fitted(cfg)[2:], kind, cfg.num_heads)
+    return docs.select("doc_id").join(stored.log_probs(features), "doc_id", "left")
+
+
+def scoring_config(inp: Inputs, kind: str) -> RunConfig:
+    """The first forum run of this kind in ``model_runs``, else default settings, on all training posts."""
     runs = [cfg for cfg in run_configs(inp.table("model_runs"), "news") if cfg.model_kind == kind]
-    default = RunConfig(-1 - sorted(gm.LAYERS).index(kind), "news", kind)
-    stored = load_model(spark, f"{trained_folder(inp, (runs or [default])[0])}/model")
-    docs = inp.labelled("news")
-    return docs.select("doc_id").join(score_texts(inp, docs, stored), "doc_id", "left")
+    default = RunConfig(run_id=-1 - sorted(gm.LAYERS).index(kind), model_kind=kind, num_heads=8 if kind == "gat" else 1)
+    return replace((runs or [default])[0], max_epochs=FULL_EPOCHS, validate=False)
 
 
 def score_gcn(spark: SparkSession, root: str) -> DataFrame:
@@ -342,7 +378,7 @@ def classify(requests: DataFrame, stored: StoredModel, stops, lemmas: DataFrame,
     texts = requests.select(F.col("request_id").alias("doc_id"), "text")
     lemmas = vb.lemmatize(texts, stops, lemmas).select("doc_id", F.col("lemmas").alias("tokens"))
     bags = vb.bag_of_words(vb.encode_tokens(lemmas, stored.vocab, max_length))
-    scores = stored.log_probs(gm.bag_features(bags, stored.vocab))
+    scores = stored.log_probs(gm.bag_features(bags, stored.vocab, stored.config.num_heads))
     return predictions(scores, stored.classes, texts).withColumnRenamed("doc_id", "request_id")
 
 

@@ -104,14 +104,14 @@ def test_training_monitor_matches_batch_curves(spark, tmp_path):
 
 def test_score_requests_classifies_each_request_once(spark, tmp_path):
     import numpy as np
+    from lexigraph.operators.training import Network
     from lexigraph.plans import model_jobs as mj
     vocab = spark.createDataFrame([("apple", 0, 5), ("pear", 1, 5), ("<PAD>", 2, 0), ("<UNK>", 3, 0)],
                                   "term string, term_id int, freq long")
     pmi = spark.createDataFrame([], "term_a int, term_b int, pmi double")
     classes = spark.createDataFrame([("fruit", 0), ("other", 1)], "label string, label_id int")
     cfg = mj.RunConfig(run_id=3, dataset="news", model_kind="gcn")
-    weights = [(0, [1.0, -1.0]), (1, [0.5, 0.0]), (None, [0.0, 0.1])]
-    mj.save_model(spark, str(tmp_path / "model"), cfg, vocab, pmi, classes, weights)
+    mj.save_model(spark, str(tmp_path / "model"), cfg, vocab, pmi, classes, Network.start(4, 2, seed=1))
     stored = mj.load_model(spark, str(tmp_path / "model"))
     lemmas = spark.createDataFrame([("apples", "apple")], "form string, lemma string")
     classify = mj.request_classifier({"news": stored}, ["the"], lemmas)
