@@ -285,6 +285,20 @@ def graph_preview(edges: DataFrame, nodes: DataFrame, vocab: DataFrame,
             .select("doc_id", "node_a", "node_b", "term_a", "term_b", "weight"))
 
 
+def linked_terms(nodes: DataFrame, edges: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``(doc_id, node_a, node_b, term_a, term_b, x_a, x_b)`` for each linked pair ``node_a <= node_b``.
+
+    ``nodes`` are those of :func:`build_graphs`; a virtual node has a null
+    term.  Loops count, and rows in both directions or side by side merge.
+    """
+    pairs = edges.select("doc_id", F.least("src", "dst").alias("node_a"), F.greatest("src", "dst").alias("node_b")).distinct()
+    named = nodes.join(F.broadcast(vocab.select("term_id", "term")), "term_id", "left")
+    for side in ("a", "b"):
+        pairs = pairs.join(named.select("doc_id", F.col("node").alias(f"node_{side}"), F.col("term").alias(f"term_{side}"),
+                                        F.col("x").alias(f"x_{side}")), ["doc_id", f"node_{side}"])
+    return pairs.select("doc_id", "node_a", "node_b", "term_a", "term_b", "x_a", "x_b")
+
+
 def _fallback_candidates(counts: DataFrame, k: int) -> DataFrame:
     """Softmaxed fallback rows of cliques too large to build whole.
 

@@ -51,10 +51,13 @@ class Settings:
 
 def inputs(features: pa.Array) -> np.ndarray:
     """The input vectors of a column of features."""
-    n = len(features)
-    doc = np.repeat(np.arange(n), features.value_lengths().fill_null(0).to_numpy())
+    doc = np.repeat(np.arange(len(features)), features.value_lengths().fill_null(0).to_numpy())
     flat = features.flatten()
-    term, head, value = (flat.field(c).to_numpy() for c in ("term_id", "head", "value"))
+    return place_inputs(len(features), doc, *(flat.field(c).to_numpy() for c in ("term_id", "head", "value")))
+
+
+def place_inputs(n: int, doc: np.ndarray, term: np.ndarray, head: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """The input vectors of ``n`` documents, from the features of each."""
     key = (term.astype(np.uint64) * np.uint64(64) + head.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     key = (key ^ (key >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
     key ^= key >> np.uint64(32)
