@@ -81,15 +81,17 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 TAIL = 1.9
 
 
-def limits(rows: DataFrame, spread: float, least_rows: int, most_times: float = 5.0) -> DataFrame:
+def limits(rows: DataFrame, spread: float, prior_rows: int, most_times: float = 5.0) -> DataFrame:
     """Upper limits of ``RATIOS`` per language and source, from quantile sketches.
 
     A limit is the median plus ``spread`` times the distance to the 90th
     percentile, so it follows the bulk of a group and spares groups without
     outliers.  The upper quartile tells that distance, as junk may fill the
-    last tenth.  Groups under ``least_rows`` take the limits of their language,
-    whose sketch merges those of its sources.  No group's limit exceeds
-    ``most_times`` that of its language, also where most of its texts are junk.
+    last tenth.  No group's own limit exceeds ``most_times`` that of its
+    language, whose sketch merges those of its sources, also where most of its
+    texts are junk.  The two are blended as if ``prior_rows`` texts spoke for the
+    language's limit (their weighted geometric mean), so a group that grows
+    moves from one to the other without a jump.
     """
     small = {"chars_per_word": 1.0, "symbols_per_word": 0.05, "dup_lines_per_word": 0.01, "repeat_share": 0.05}
     sketches = stored(rows.groupBy("lang", "source").agg(
@@ -105,15 +107,15 @@ def limits(rows: DataFrame, spread: float, least_rows: int, most_times: float =
             return middle + spread * F.greatest(TAIL * (upper - middle), F.lit(small[name]))
 
         whole = of(f"all_{name}")
-        return F.when(F.col("n") >= least_rows, F.least(of(name), most_times * whole)).otherwise(
-            whole).alias(f"most_{name}")
+        own = F.col("n") / (F.col("n") + prior_rows)
+        return (F.pow(F.least(of(name), most_times * whole), own) * F.pow(whole, 1 - own)).alias(f"most_{name}")
 
     return sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("all_lang"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[limit(r) for r in RATIOS])
 
 
 def apply_rules(docs: DataFrame, least_words: int = 50, most_repeats: float = 0.5,
-                spread: float = 5.0, least_rows: int = 200, id_col: str = "doc_id",
+                spread: float = 5.0, prior_rows: int = 50, id_col: str = "doc_id",
                 text_col: str = "text", lang_col: str = "lang",
                 source_col: str = "source") -> DataFrame:
     """Judge documents by fixed base rules and by limits fitted to their peers.
@@ -135,7 +137,7 @@ def apply_rules(docs: DataFrame, least_words: int = 50, most_repeats: float = 0.
         | (100 * F.col("n_repeat_words") > 100 * most_repeats * F.col("n_words")),
         "chars_per_word": F.col("word_chars") / words, "symbols_per_word": F.col("n_symbols") / words,
         "dup_lines_per_word": F.col("n_dup_lines") / words, "repeat_share": F.col("n_repeat_words") / words})
-    fitted = limits(rows.where(~F.col("base_failed")), spread, least_rows)
+    fitted = limits(rows.where(~F.col("base_failed")), spread, prior_rows)
     judged = rows.join(fitted, F.col("lang").eqNullSafe(F.col("of_lang"))
                        & F.col("source").eqNullSafe(F.col("of_source")), "left")
     within = F.lit(True)

@@ -94,7 +94,7 @@ def _near_words(text: Column, span: Column, reach: int) -> Column:
     return F.concat(moved(before, F.when(first == 0, -1).otherwise(first)), moved(after, span["end"]))
 
 
-def sanitize(docs: DataFrame, reach: int = 40, least_texts: int = 5, disclosure: float = 0.9,
+def sanitize(docs: DataFrame, reach: int = 40, disclosure: float = 0.9,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """List the spans of each document to remove or generalise.
 
@@ -106,10 +106,9 @@ def sanitize(docs: DataFrame, reach: int = 40, least_texts: int = 5, disclosure:
     gives away ``disclosure`` of that is a span of kind ``term`` wherever it
     stands near e.
 
-    Most entities are in a text or two.  Where fewer than ``least_texts`` texts
-    have word and entity together, the share n_et / n_t is smoothed by one more
-    text with the word.  That one counts as far as the word's other texts have
-    it near any entity of the same kind.  So a word that is nowhere else gives
+    Most entities are in a text or two, so the share n_et / n_t is smoothed by
+    one more text with the word.  That one counts as far as the word's other
+    texts have it near any entity of the same kind.  So a word that is nowhere else gives
     away its neighbour once there are about a thousand texts to single out
     one from, and a common word never does.
 
@@ -141,8 +140,7 @@ def sanitize(docs: DataFrame, reach: int = 40, least_texts: int = 5, disclosure:
     total = found.select("_key", "_key2").distinct().count()
     known = F.log(F.greatest(total / F.col("n_e"), F.lit(1.0001)))
     elsewhere = (F.col("n_kt") - F.col("n_et")) / (F.col("n_t") - F.col("n_et") + 1)
-    share = F.when(F.col("n_et") >= least_texts, F.col("n_et") / F.col("n_t")).otherwise(
-        (F.col("n_et") + elsewhere) / (F.col("n_t") + 1))
+    share = (F.col("n_et") + elsewhere) / (F.col("n_t") + 1)
     told = F.log(share * total / F.col("n_e"))
     telling = (together.join(of_kind.join(terms, "term"), ["rank", "term"]).join(entities, "entity")
                .where(told >= disclosure * known).select("entity", "term"))
