@@ -60,31 +60,34 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return stored(texts.mapInArrow(index, schema), "phrase-index")
 
 
-def phrase_blocks(items: DataFrame, id_col: str = "item_id", text_col: str = "text",
-                  block_words: int = 1_000_000) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
-    """Items in blocks of bounded size: names, word hashes and each item's first word.
+def item_words(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each item's word hashes in order: (name, words).  A null id reads as ''."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in slices(batch, "text"):
+                words = split_words(data, offsets, ALNUM, fold_case=True)
+                own = pa.ListArray.from_arrays(pa.array(words.bounds.astype(np.int32)), pa.array(words.keys.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([rows.column("name"), own], ["name", "words"])
+
+    named = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("name"), F.col(text_col).alias("text"))
+    return named.mapInArrow(split, "name string, words array<long>").where(F.size("words") > 0)
+
+
+def phrase_blocks(items: DataFrame, block_words: int = 1_000_000) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+    """Items of :func:`item_words` in blocks of bounded size: names, words and each item's first word.
 
-    An item longer than a block forms one alone.  A null id reads as ''.
+    An item longer than a block forms one alone.
     """
-    names, texts, size = [], [], 0
-
-    def block():
-        column = pa.array(texts, pa.large_string())
-        batch = pa.RecordBatch.from_arrays([column], ["text"])
-        _, data, offsets = next(slices(batch, "text", 1 << 62))
-        words = split_words(data, offsets, ALNUM, fold_case=True)
-        return names, words.keys, words.bounds
-
-    chosen = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), text_col)
-    for name, text in chosen.where(F.col(text_col).isNotNull()).toLocalIterator():
-        if texts and size + len(text) > 6 * block_words:
-            yield block()
-            names, texts, size = [], [], 0
+    names, words, size = [], [], 0
+    for name, own in items.toLocalIterator():
+        if names and size + len(own) > block_words:
+            yield names, np.concatenate(words), np.cumsum([0, *map(len, words)])
+            names, words, size = [], [], 0
         names.append(name)
-        texts.append(text)
-        size += len(text)
-    if texts:
-        yield block()
+        words.append(np.array(own, np.int64).view(np.uint64))
+        size += len(own)
+    if names:
+        yield names, np.concatenate(words), np.cumsum([0, *map(len, words)])
 
 
 def windows(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,11 +148,12 @@ def find_phrases(segment: dict, keys: np.ndarray, starts: np.ndarray, lengths: n
 
 def phrase_matches(index: DataFrame, items: DataFrame, width: int = 13, slop: int = 0,
                    item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Look up every window of ``width`` item words in the index.
+    """Look up every window of ``width`` item words in the index, and store what is found.
 
     Returns a row per indexed document: ``id``, ``n_words`` and ``matches``,
     the runs of words that an item's windows cover (item, start, end).  Items
-    are searched in blocks of bounded size, each against the whole index.
+    are searched in blocks of bounded size, each against the whole index; the
+    driver holds the word hashes of one block at a time.
     """
     kind = index.schema["ids"].dataType.elementType.simpleString()
     columns = f"segment long, row int, id {kind}, n_words int, matches {MATCHES}"
@@ -185,13 +189,13 @@ def phrase_matches(index: DataFrame, items: DataFrame, width: int = 13, slop: in
                         "matches": matches}, schema=arrow)
         return index.mapInArrow(run, columns)
 
-    blocks = [search(*block) for block in phrase_blocks(items, item_id, item_text)]
-    if not blocks:
-        blocks = [search([], np.empty(0, np.uint64), np.zeros(1, np.int64))]
-    out = blocks[0]
-    if len(blocks) > 1:
-        for block in blocks[1:]:
-            out = out.union(block)
+    parts = [stored(search(*block), "phrase-matches") for block in phrase_blocks(item_words(items, item_id, item_text))]
+    if not parts:
+        parts = [stored(search([], np.empty(0, np.uint64), np.zeros(1, np.int64)), "phrase-matches")]
+    out = parts[0]
+    if len(parts) > 1:
+        for part in parts[1:]:
+            out = out.union(part)
         out = out.groupBy("segment", "row").agg(
             F.first("id").alias("id"), F.first("n_words").alias("n_words"),
             F.flatten(F.collect_list("matches")).alias("matches"))
@@ -210,7 +214,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 13, one_in: in
     with a null or repeated id; items with a null id are searched under ''.
     """
     index = build_index(docs, id_col, text_col)
-    found = stored(phrase_matches(index, items, width, item_id=item_id, item_text=item_text), "phrase-matches")
+    found = phrase_matches(index, items, width, item_id=item_id, item_text=item_text)
     discard(index)
     places = F.flatten(F.transform("matches", lambda m: F.sequence(m["start"], m["end"] - 1)))
     hit = F.when(F.size("matches") > 0, F.size(F.array_distinct(places))).otherwise(0)

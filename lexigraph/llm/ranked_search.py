@@ -18,7 +18,7 @@ from lexigraph.session import ship_package
 #: Terms of the queries that are held and sent to the executors at once.
 BLOCK_TERMS = 1_000_000
 #: Terms of the queries that descend a grid together.
-GROUP_TERMS = 10_000
+GROUP_TERMS = 2_500
 #: Impacts that one step of a cell's stored maximum covers; no impact reaches 256 steps.
 STEP = 4096
 #: Set bits of each mask of a cell's quarters.
@@ -111,7 +111,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in slices(batch, "text"):
+            for rows, data, offsets in slices(batch, "text", 1 << 22):
                 words = split_words(data, offsets, ALNUM, fold_case=True)
                 if not len(words.keys):
                     continue

@@ -23,7 +23,7 @@ def test_scores_and_ranks(spark, odd_docs, odd_texts, monkeypatch, most):
 
 
 def test_ties_across_many_segments(spark, monkeypatch):
-    monkeypatch.setattr(ranked_search, "slices", lambda batch, column: slices(batch, column, 300))
+    monkeypatch.setattr(ranked_search, "slices", lambda batch, column, most=0: slices(batch, column, 300))
     rng = random.Random(4)
     texts = [" ".join(rng.choices("abcdefghij", [2 ** k for k in range(10)], k=rng.choice([3, 9, 40]))) for _ in range(400)]
     docs = [(i * 7 % 401, text) for i, text in enumerate(texts + texts[:80])] + [(None, "a b")] * 3
