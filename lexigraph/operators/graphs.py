@@ -2,10 +2,9 @@
 
 Edges are rows ``(doc_id, src, dst, kind, mult, weight)``: ``mult`` is how
 many identical entries the graph holds and ``weight`` the weight of one.
-Every step is keyed by ``doc_id``, so the shuffles it needs are by
-document (or document and node, which the document partitioning already
-satisfies); the only other shuffle is the join to the PMI table, keyed by
-the unordered term pair.  Vocabulary lookups are broadcast, as the
+Every step is keyed by ``doc_id``, so the shuffles it needs are by document,
+or by document and node; the only other shuffle is the join to the PMI table,
+keyed by the unordered term pair.  Vocabulary lookups are broadcast, as the
 vocabulary is capped.
 """
 
@@ -371,3 +370,41 @@ def build_graphs(tokens: DataFrame, vocab: DataFrame, pmi: DataFrame, w: int = 5
                      F.lit(0.0).alias("x")))
     all_nodes = feats.unionByName(virtual_nodes(counts)).unionByName(empty)
     return all_nodes, edges
+
+
+def pack_graphs(nodes: DataFrame, edges: DataFrame, placed: DataFrame) -> DataFrame:
+    """Join the graphs of each batch into one row of flat arrays.
+
+    ``placed`` is ``(doc_id, label_id, split, batch, place)``; documents without
+    an edge row must not be in it.  Returns ``(split, batch)`` with ``doc_ids``
+    and ``labels`` per document in order of place; ``graph`` (the place of the
+    node's document), ``term_ids`` and ``x`` per node; and ``src``, ``dst``,
+    ``mult`` and ``weight`` per edge row, with ends as places in the node arrays.
+    """
+    own = nodes.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("node", "term_id", "x"))).alias("n"))
+    links = edges.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("src", "dst", "mult", "weight"))).alias("e"))
+    before = Window.partitionBy("split", "batch").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    rows = placed.join(own, "doc_id").join(links, "doc_id").withColumn(
+        "first", F.coalesce(F.sum(F.size("n")).over(before), F.lit(0)).cast("int"))
+    batches = rows.groupBy("split", "batch").agg(F.array_sort(F.collect_list(F.struct(
+        "place", "doc_id", "label_id", "first", "n", "e"))).alias("g"))
+    each = lambda of: F.flatten(F.transform("g", of))
+    ends = lambda name: each(lambda g: F.transform(g["e"], lambda e: e[name] + g["first"])).alias(name)
+    return batches.select(
+        "split", "batch", F.col("g.doc_id").alias("doc_ids"), F.col("g.label_id").alias("labels"),
+        each(lambda g, i: F.transform(g["n"], lambda _: i)).alias("graph"),
+        each(lambda g: g["n"]["term_id"]).alias("term_ids"), each(lambda g: g["n"]["x"]).alias("x"),
+        ends("src"), ends("dst"), each(lambda g: g["e"]["mult"]).alias("mult"), each(lambda g: g["e"]["weight"]).alias("weight"))
+
+
+def unpack_graphs(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The node and edge rows, without the edges' kinds, that :func:`pack_graphs` joined."""
+    doc = lambda at: F.get("doc_ids", F.get("graph", at))
+    first = lambda at: F.array_position("graph", F.get("graph", at)).cast("int") - 1
+    rows = batches.select("*", F.posexplode(F.arrays_zip("term_ids", "x")).alias("at", "n"))
+    nodes = rows.select(doc(F.col("at")).alias("doc_id"), (F.col("at") - first(F.col("at"))).alias("node"), F.col("n.term_ids").alias("term_id"), "n.x")
+    rows = batches.select("*", F.explode(F.arrays_zip("src", "dst", "mult", "weight")).alias("e"))
+    start = first(F.col("e.src"))
+    edges = rows.select(doc(F.col("e.src")).alias("doc_id"), (F.col("e.src") - start).alias("src"),
+                        (F.col("e.dst") - start).alias("dst"), "e.mult", "e.weight")
+    return nodes, edges
