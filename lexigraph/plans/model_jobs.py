@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph import session
+from lexigraph.operators import baseline as bl
 from lexigraph.operators import graph_model as gm
 from lexigraph.operators import graphs as gr
 from lexigraph.operators import history as hs
@@ -370,6 +371,16 @@ def score_sage(spark: SparkSession, root: str) -> DataFrame:
     return class_scores(spark, root, "sage")
 
 
+def word_count_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Class and confidence of every forum test post by its word counts alone."""
+    inp = Corpora(spark, root)
+    tokens = inp.keep(vb.tokenize(inp.labelled("news", False), inp.stops, keep=("label_id", "split")))
+    train, test = (tokens.where(F.col("split") == split) for split in ("train", "test"))
+    vocab = inp.keep(vb.build_vocab(vb.term_counts(train), MIN_FREQ, MAX_SIZE))
+    found = bl.classify_word_counts(test, vocab, *bl.fit_word_counts(train, vocab))
+    return test.select("doc_id", "label_id").join(found, "doc_id")
+
+
 # ---------------------------------------------------------------- inference path
 
 def classify(requests: DataFrame, stored: StoredModel, stops, lemmas: DataFrame,
