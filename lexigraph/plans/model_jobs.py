@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph import session
+from lexigraph.functions import text as tx
 from lexigraph.operators import baseline as bl
 from lexigraph.operators import graph_model as gm
 from lexigraph.operators import graphs as gr
@@ -371,6 +372,34 @@ def score_sage(spark: SparkSession, root: str) -> DataFrame:
     return class_scores(spark, root, "sage")
 
 
+def polarity_file_results(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics of each planned review classifier on the labelled polarity files.
+
+    Lines whose normalised text is also a review are counted as known and not
+    tested.  The predictions are written to a folder of their own for each run.
+    """
+    inp = Corpora(spark, root)
+    text = tx.normalize(F.col("text")).alias("norm")
+    lines = inp.keep(ingest.ingest_polarity(inp.table("polarity_lines")).where("label IS NOT NULL").select(
+        "doc_id", "text", "label", text))
+    reviews = inp.table("review_rows").where("text IS NOT NULL").select(text).distinct()
+    docs = inp.keep(lines.join(reviews, "norm", "left_anti").drop("norm"))
+    n_docs = docs.count()
+    counts = {"n_known": lines.count() - n_docs, "n_docs": n_docs}
+    parts = []
+    for cfg in run_configs(inp.table("planned_runs"), "reviews"):
+        stored = load_model(spark, f"{trained_folder(inp, cfg)}/model")
+        labelled = docs.join(F.broadcast(stored.classes), "label")
+        found = ingest.write_table(scored_documents(score_texts(inp, docs, stored), labelled, cfg.run_id),
+                                   f"{session.run_folder(spark, f'polarity-{cfg.run_id}')}/scored")
+        run = spark.range(1).select(F.lit(cfg.run_id).cast("long").alias("run_id"), F.lit(cfg.model_kind).alias("model_kind"),
+                                    *[F.lit(n).cast("long").alias(name) for name, n in counts.items()])
+        totals = mt.summary_metrics(found, run.select("run_id", F.lit(0).alias("n_dropped"))).drop("n_dropped")
+        parts.append(run.join(totals, "run_id", "left").join(mt.log_loss(found).select("run_id", "loss"), "run_id", "left").select(
+            *run.columns, F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"), "loss", "accuracy", "precision", "recall", "f1"))
+    return _union(parts)
+
+
 def word_count_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Class and confidence of every forum test post by its word counts alone."""
     inp = Corpora(spark, root)

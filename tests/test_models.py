@@ -147,3 +147,27 @@ def test_review_runs_report_their_tests(spark, data_dir):
     for r in rows:
         assert r.n_train > r.n_test > r.n_val > 0 and r.n_scored <= r.n_test
         assert r.recall == pytest.approx(r.accuracy)
+
+
+def test_polarity_files_without_known_reviews(spark, data_dir, tmp_path):
+    root = str(tmp_path)
+    for name in ("review_rows", "stop_terms"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    runs = spark.read.parquet(f"{data_dir}/sf0.001/planned_runs.parquet").where("dataset = 'reviews' AND model_kind = 'gcn'")
+    runs.withColumns({"max_epochs": F.lit(2), "hidden_dim": F.lit(8)}).write.parquet(f"{root}/planned_runs.parquet")
+    reviews = spark.read.parquet(f"{root}/review_rows.parquet").where("label = 'positive' AND text RLIKE '^[ -~]{60,400}$'")
+    texts = [r.text.encode() for r in reviews.orderBy("row_id").limit(12).collect()]
+    # Made-up lines: two known reviews, ten changed ones, one without a label and one without a known word.
+    lines = [(f"polarity/pos/{k}.txt", 1, t if k < 2 else t + b" xyzzy") for k, t in enumerate(texts)]
+    lines += [("polarity/other.txt", 1, texts[3] + b" plugh"), ("polarity/neg/9.txt", 1, b"xyzzy")]
+    results = []
+    for swapped in (False, True):
+        swap = {"pos": "neg", "neg": "pos"} if swapped else {"pos": "pos", "neg": "neg"}
+        rows = [("/".join(swap.get(part, part) for part in path.split("/")), n, line) for path, n, line in lines]
+        spark.createDataFrame(rows, "file_path string, line_no int, line_bytes binary").write.mode("overwrite").parquet(
+            f"{root}/polarity_lines.parquet")
+        results.append(mj.polarity_file_results(spark, root).first())
+    first, second = results
+    assert (first.n_known, first.n_docs) == (2, 11)
+    assert 5 <= first.n_scored <= 10  # a text may lack the words that the few training reviews share
+    assert first.accuracy == pytest.approx(1 - second.accuracy) and first.recall == pytest.approx(first.accuracy)
