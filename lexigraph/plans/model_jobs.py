@@ -124,14 +124,20 @@ class Corpora(Inputs):
             return str(total)
         return self._once((dataset, "files"), make)
 
-    def fitted(self, cfg: RunConfig):
-        """``(vocab, pmi, nodes, edges)`` fitted on the run's training documents."""
+    def statistics(self, cfg: RunConfig) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """``(tokens, vocab, pmi)``: all documents' tokens, and what the run's training documents tell."""
         def make():
             docs = self.labelled(cfg.dataset, cfg.validate)
             tokens = self.keep(vb.tokenize(docs, self.stops, keep=("split",)))
             train = tokens.where("split = 'train'")
             vocab = self.keep(vb.build_vocab(vb.term_counts(train), cfg.min_freq, MAX_SIZE))
-            pmi = self.keep(vb.pmi(self.keep(vb.cooccurrence(train, vocab, cfg.window)), vocab))
+            return tokens, vocab, self.keep(vb.pmi(self.keep(vb.cooccurrence(train, vocab, cfg.window)), vocab))
+        return self._once(("statistics", cfg.dataset, cfg.validate, cfg.window, cfg.min_freq), make)
+
+    def fitted(self, cfg: RunConfig) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        """``(vocab, pmi, nodes, edges)`` with the graphs of all documents."""
+        def make():
+            tokens, vocab, pmi = self.statistics(cfg)
             nodes, edges = gr.build_graphs(tokens, vocab, pmi, cfg.window, cfg.min_pmi, BUDGET, TOP_K,
                                            keep=session.reuse)
             return vocab, pmi, self.keep(nodes), self.keep(edges)
