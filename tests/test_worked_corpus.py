@@ -117,3 +117,14 @@ def test_large_fallback_graphs_prune_as_if_built_whole(spark):
     small = gr.sparsify_edges(gr.prunable_edges(gr.node_counts(nodes), none, 20, 4), budget=20, k=4)
     rows = lambda df: sorted((*r[:5], round(r.weight, 12)) for r in df.collect())
     assert rows(small) == rows(whole)
+
+
+def test_linked_pairs_are_gathered_by_document_before_they_double(spark, fitted):
+    tokens, vocab, _, pmi = fitted
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables that are too large to broadcast
+    try:
+        edges = gr.softmax_edges(gr.pmi_edges(gr.graph_nodes(tokens, vocab), pmi, 2, 0.1))
+        plan = edges._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning")
