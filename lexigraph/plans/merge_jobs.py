@@ -25,11 +25,11 @@ def prediction_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def upsert_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Merge predictions day by day into a table of one current row per key."""
+    """Merge predictions day by day, oldest first, into a table of one current row per key."""
     preds = Inputs(spark, root).table("predictions")
     target = prediction_table(spark, f"{session.run_folder(spark, 'predictions')}/current")
     for i, day in enumerate(day_batches(preds, "scored_at")):
-        target.merge(preds.filter(day_filter("scored_at", day)).select(*PREDICTION_COLUMNS), i)
+        target.append(preds.filter(day_filter("scored_at", day)).select(*PREDICTION_COLUMNS), i)
     return target.current().select(*PREDICTION_COLUMNS)
 
 

@@ -65,6 +65,17 @@ def test_running_term_counts_count_rows_once(spark, tmp_path):
     assert got == {"alpha": (2, 2), "beta": (3, 2)}
 
 
+def test_appended_batches_give_the_merged_rows_without_reading_the_table(spark, tmp_path):
+    t = KeyedTable(spark, str(tmp_path / "k"), ["k"], ["v"], "max")
+    b0 = spark.createDataFrame([(1, 5), (1, 4), (2, 1)], "k int, v int")
+    b1 = spark.createDataFrame([(1, 3), (2, 9)], "k int, v int")
+    t._stored = None  # an append that reads stored rows fails
+    for batch, number in ((b0, 0), (b1, 1), (b0, 0)):
+        t.append(batch, number)
+    del t._stored
+    assert sorted(t.current().collect()) == [(1, 5), (2, 9)]
+
+
 def test_daily_term_counts_accept_late_rows(spark, tmp_path):
     src, ckpt = tmp_path / "in", str(tmp_path / "ckpt")
     d = dt.timedelta(days=1)
