@@ -39,8 +39,8 @@ def incremental_vocab_update(spark: SparkSession, root: str) -> DataFrame:
     rows = inp.table("review_rows")
     session.checkpoint_root(spark)
     target = RunningTermCounts(spark, f"{session.run_folder(spark, 'vocab-updates')}")
-    for day in day_batches(rows, "loaded_at"):
-        target.merge(rows.filter(day_filter("loaded_at", day)), str(day), inp.stops)
+    days = rows.where("loaded_at IS NOT NULL").withColumn("batch", F.to_date("loaded_at"))
+    target.merge_all(days, inp.stops)
     return target.current()
 
 

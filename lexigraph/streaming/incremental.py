@@ -42,21 +42,43 @@ class RunningTermCounts:
                                "row_id", "left_anti")
         fresh = fresh.checkpoint()
         fresh.select("row_id").write.mode("overwrite").parquet(f"{self.path}/seen/batch={batch}")
-        per_doc = (fresh.select("row_id", F.explode(tx.tokens(F.col("text"), stops)).alias("term"))
-                   .groupBy("term", "row_id").agg(F.count(F.lit(1)).alias("k")))
-        counts = per_doc.groupBy("term").agg(F.sum("k").alias("freq"),
-                                             F.count(F.lit(1)).alias("docs"))
-        counts.write.mode("overwrite").parquet(f"{self.path}/counts/batch={batch}")
+        _term_counts(fresh, stops, []).write.mode("overwrite").parquet(f"{self.path}/counts/batch={batch}")
+
+    def merge_all(self, rows: DataFrame, stops: Sequence[str] | None) -> None:
+        """Merge the rows ``(batch, row_id, text)`` of many batches in one pass.
+
+        The tables are as after merging the batches one by one in ascending
+        order, but the claimed row ids are read once, not once for each batch.
+        """
+        fresh = rows.select(F.col("batch").cast("string").alias("batch"), "row_id", "text")
+        seen = self._read("seen")
+        if seen is not None:
+            claims = seen.select("row_id", F.col("batch").cast("string").alias("_by"))
+            fresh = fresh.join(claims, "row_id", "left").where("_by IS NULL OR _by = batch")
+        fresh = (fresh.groupBy("row_id").agg(F.min(F.struct("batch", "text")).alias("r"))
+                 .select("row_id", "r.batch", "r.text").checkpoint())
+        for name, key, table in (("seen", "row_id", fresh.select("batch", "row_id")),
+                                 ("counts", "term", _term_counts(fresh, stops, ["batch"]))):
+            # By range, so that a batch is in few files, and a large one isn't left to one task.
+            (table.repartitionByRange("batch", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").parquet(f"{self.path}/{name}"))
 
     def current(self) -> DataFrame:
         """``(term, freq, docs)`` over all merged batches."""
-        counts = self._read("counts")
-        if counts is None:
+        try:
+            counts = self.spark.read.schema("term string, freq long, docs long").parquet(f"{self.path}/counts")
+        except AnalysisException:
             raise FileNotFoundError(f"nothing merged into {self.path}")
         return counts.groupBy("term").agg(F.sum("freq").cast("long").alias("freq"),
                                           F.sum("docs").cast("long").alias("docs"))
 
 
+def _term_counts(rows: DataFrame, stops: Sequence[str] | None, by: Sequence[str]) -> DataFrame:
+    per_doc = (rows.select(*by, "row_id", F.explode(tx.tokens(F.col("text"), stops)).alias("term"))
+               .groupBy(*by, "term", "row_id").agg(F.count(F.lit(1)).alias("k")))
+    return per_doc.groupBy(*by, "term").agg(F.sum("k").alias("freq"), F.count(F.lit(1)).alias("docs"))
+
+
 def day_batches(df: DataFrame, ts: str) -> list:
     """The UTC dates of ``ts`` present in ``df``, oldest first.
 

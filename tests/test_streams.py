@@ -76,6 +76,21 @@ def test_appended_batches_give_the_merged_rows_without_reading_the_table(spark,
     assert sorted(t.current().collect()) == [(1, 5), (2, 9)]
 
 
+def test_many_batches_merge_at_once_as_one_by_one(spark, tmp_path):
+    both = spark.createDataFrame([("d1", 1, "alpha beta"), ("d1", 2, "beta beta"), ("d2", 2, "beta beta"), ("d2", 3, None),
+                                  ("d2", 4, "alpha")], "batch string, row_id long, text string")
+    at_once, single = (RunningTermCounts(spark, str(tmp_path / name)) for name in ("a", "s"))
+    rows = lambda counts: sorted(map(tuple, counts.current().collect()))
+    for day in ("d1", "d2"):
+        single.merge(both.where(f"batch = '{day}'"), day, None)
+    at_once.merge_all(both, None)
+    assert rows(at_once) == rows(single) == [("alpha", 2, 2), ("beta", 3, 2)]
+    at_once.merge_all(both, None)
+    at_once.merge_all(both.where("batch = 'd2'"), None)
+    at_once.merge(both.where("batch = 'd2'"), "d2", None)
+    assert rows(at_once) == rows(single)
+
+
 def test_daily_term_counts_accept_late_rows(spark, tmp_path):
     src, ckpt = tmp_path / "in", str(tmp_path / "ckpt")
     d = dt.timedelta(days=1)
