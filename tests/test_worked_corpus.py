@@ -128,3 +128,14 @@ def test_linked_pairs_are_gathered_by_document_before_they_double(spark, fitted)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning")
+
+
+def test_document_pairs_are_counted_without_a_shuffle(spark):
+    """A task needs no more memory when it has more documents."""
+    tokens = spark.createDataFrame([(1, ["a", "b", "x", "a"]), (2, []), (None, ["b", "b"])], "doc_id long, tokens array<string>")
+    vocab = spark.createDataFrame([("a", 0, 2), ("b", 1, 3)], "term string, term_id int, freq long")
+    found = vb.doc_cooccurrence(tokens, vocab, 3)
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        (1, 0, 0, 2), (1, 0, 1, 2), (1, 1, 0, 2), (None, 1, 1, 2)]
+    plan = found._jdf.queryExecution().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
