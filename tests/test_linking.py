@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lexigraph import session
 from lexigraph.operators import graphs as gr
+from lexigraph.operators import linking as ln
 from lexigraph.operators import vocab as vb
 
 W, MIN_PMI, BUDGET, K = 3, 0.1, 40, 5
@@ -51,3 +52,20 @@ def test_kept_tables_take_little_room(spark):
     files = [f.removeprefix("file:") for f in kept.inputFiles()]
     assert files and sum(os.path.getsize("/" + f.lstrip("/")) for f in files) < 200_000
     assert kept.count() == 200_000
+
+
+def test_stored_edges_are_made_in_passes(spark, tmp_path, monkeypatch):
+    """Each pass writes the edges of its documents; together they are those of a single pass."""
+    tokens = spark.createDataFrame([(i, words(i), 8) for i in range(40)], "doc_id long, tokens array<string>, n_tokens int")
+    vocab = session.keep(vb.build_vocab(vb.term_counts(tokens), 1))
+    pmi = session.keep(vb.pmi(vb.cooccurrence(tokens, vocab), vocab))
+    nodes = gr.graph_nodes(tokens, vocab)
+    monkeypatch.setattr(ln, "PASS_PLACES", 100)
+    rows = lambda df: sorted(map(str, df.collect()))
+    stored = gr.layer_edges(nodes, pmi, path=f"{tmp_path}/edges")
+    assert rows(stored) == rows(gr.layer_edges(nodes, pmi)) and stored.count() == 40
+    assert len({os.path.basename(f).split("-")[2] for f in stored.inputFiles()}) > 1
+
+
+def words(i: int) -> list[str]:
+    return [f"w{(i * 7 + k * k) % 23}" for k in range(8)]
