@@ -117,6 +117,12 @@ def test_shards_are_averaged(spark, examples, monkeypatch):
     assert tr.fit_classifier(examples.where("split = 'train'"), 3, replace(SETTINGS, max_epochs=2)).epoch == 2
 
 
+def test_tasks_get_equal_numbers_of_shards(spark, examples, monkeypatch):
+    monkeypatch.setattr(tr, "SHARD_DOCS", 6)
+    found = [r["count"] for r in tr.sharded(examples).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(found) == min(20, 2 * spark.sparkContext.defaultParallelism) and max(found) - min(found) <= 1
+
+
 def test_forum_model_is_right_on_held_out_posts_and_found_again(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     scores = mj.score_gcn(spark, root)
