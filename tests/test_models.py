@@ -123,6 +123,21 @@ def test_tasks_get_equal_numbers_of_shards(spark, examples, monkeypatch):
     assert len(found) == min(20, 2 * spark.sparkContext.defaultParallelism) and max(found) - min(found) <= 1
 
 
+def test_steps_are_those_of_adamw():
+    rng = np.random.default_rng(2)
+    settings = tr.Settings(hidden_dim=3, dropout=0.0, batch_size=4)
+    net = tr.Network.start(3, 2, 1)
+    x, labels, rate = rng.normal(size=(4, tr.INPUTS)), np.array([0, 1, 1, 0]), 0.01
+    moments = np.stack([rng.normal(size=len(net.values)), rng.random(len(net.values))]) * 0.01
+    got = tr.learn(net, moments, np.float64(6), x, labels, settings, rate, rng)
+    gradient = net.gradient(x, labels, np.ones((4, 3)))
+    gradient /= max(1, np.linalg.norm(gradient))
+    mean, square = 0.9 * moments[0] + 0.1 * gradient, 0.999 * moments[1] + 0.001 * gradient ** 2
+    change = mean / (1 - 0.9 ** 7) / (np.sqrt(square / (1 - 0.999 ** 7)) + 1e-8)
+    values = net.values - rate * (change + tr.DECAY * net.values)
+    assert got == pytest.approx(np.concatenate([values, mean, square, [7]]), abs=2e-6)
+
+
 def test_forum_model_is_right_on_held_out_posts_and_found_again(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     scores = mj.score_gcn(spark, root)
