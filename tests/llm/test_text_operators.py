@@ -248,6 +248,28 @@ def test_mix_of_very_many_sources(spark, monkeypatch):
         assert got.select("slot", "place", "row_hash").distinct().count() == 240
 
 
+@pytest.mark.parametrize("weights", [None, {"s0": 5.0, "s1": 5.0, "s2": 3.0, "s3": 2.0, "s4": 1.0, "s5": 1.0, "s6": 1.0}])
+def test_the_smallest_of_many_sources_keep_their_own_weights(spark, monkeypatch, weights):
+    monkeypatch.setattr(mixing, "MOST_SOURCES", 3)
+    size = {"s0": 900, "s1": 800, "s2": 300, "s3": 200, "s4": 150, "s5": 100, "s6": 50}
+    docs = [(f"{s}-{k}", "x" * 10, s) for s, n in size.items() for k in range(n)]
+    rows = mixing.mix_sources(spark.createDataFrame(docs, "doc_id string, text string, source string"), weights,
+                              block_bytes=100).orderBy("slot", "place", "row_hash").collect()
+    assert len(rows) == len(docs)
+    share = weights or {s: (10 * n) ** 0.5 for s, n in size.items()}
+    # Each source goes at its own weight until it runs out; then the others go on by theirs.
+    done, time = dict.fromkeys(size, 0.0), 0.0
+    for n, row in enumerate(rows, 1):
+        done[row.source] += 1
+        while sum(min(size[s], share[s] * time) for s in size) < n - 1e-6:
+            left = {s: share[s] for s in size if share[s] * time < size[s] - 1e-9}
+            step = (n - sum(min(size[s], share[s] * time) for s in size)) / sum(left.values())
+            time += min(step, *((size[s] - share[s] * time) / share[s] for s in left)) + 1e-12
+        assert all(abs(done[s] - min(size[s], share[s] * time)) <= 25 for s in size)  # two blocks and a half
+    first_out = min(max(r.slot for r in rows if r.source == s) for s in size)
+    assert all(r.on_target == (r.slot <= first_out) for r in rows)
+
+
 def test_quality_on_held_out_texts(spark):
     rng = np.random.default_rng(3)
     names = [f"w{k}" for k in range(400)]
