@@ -69,3 +69,23 @@ def test_stored_edges_are_made_in_passes(spark, tmp_path, monkeypatch):
 
 def words(i: int) -> list[str]:
     return [f"w{(i * 7 + k * k) % 23}" for k in range(8)]
+
+
+def test_only_posts_without_linked_neighbours_have_all_pairs_looked_up(spark, monkeypatch):
+    from lexigraph.operators import graphs
+    from lexigraph.plans.graph_jobs import GraphInputs
+    places = {1: [(0, 0), (1, 1)], 2: [(0, 0), (1, 3)], 3: [(2, 0), (3, 1)]}  # term and place of each node
+    inp = GraphInputs(spark, "")
+    inp.nodes = spark.createDataFrame([(d, i, t, [p], 1, 4) for d, own in places.items() for i, (t, p) in enumerate(own)],
+                                      "doc_id long, node int, term_id int, positions array<int>, count int, n_tokens int")
+    inp.pmi = spark.createDataFrame([(0, 1, 2.0), (1, 0, 2.0)], "term_a int, term_b int, pmi double")
+    seen, count = [], graphs.link_counts
+
+    def counted(nodes, *rest):
+        seen.append(sorted(r.doc_id for r in nodes.select("doc_id").distinct().collect()))
+        return count(nodes, *rest)
+
+    monkeypatch.setattr(graphs, "link_counts", counted)
+    found = sorted((r.doc_id, r.src, r.dst, r.weight) for r in inp.fallback.collect())
+    assert found == [(3, 0, 0, 1.0), (3, 0, 1, 0.0), (3, 1, 0, 0.0), (3, 1, 1, 1.0)]
+    assert seen == [[1, 2, 3], [2, 3]]
